@@ -27,7 +27,11 @@ SEGMENTATION_COLUMNS = (
     "total_rx",
     "hcp_segment",
 )
-REVENUE_ORDER = (F.col("total_revenue").desc(), F.col("hcp_id").asc())
+
+
+def revenue_order() -> list:
+    """Total revenue descending, then hcp_id ascending: the tiering order."""
+    return [F.col("total_revenue").desc(), F.col("hcp_id").asc()]
 
 
 def doctor_totals(hcps: DataFrame, priced: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def assign_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFr
     every run and every partitioning. When the count is not a multiple of the number
     of tiers, the first tiers take one more doctor.
     """
-    tiled = equal_count_tiles(doctors, REVENUE_ORDER, rules.tiles, name="tile")
+    tiled = equal_count_tiles(doctors, revenue_order(), rules.tiles, name="tile")
     return tiled.withColumn("hcp_segment", label_for_tile(F.col("tile"), rules.labels))
 
 
@@ -139,7 +143,7 @@ def top_doctors_per_territory(seg: DataFrame, k: int = 10) -> DataFrame:
     only the top ``k`` of each territory inside every map task before the shuffle,
     so a territory holding a large share of the doctors does not pile into one task.
     """
-    w = Window.partitionBy("territory").orderBy(*REVENUE_ORDER)
+    w = Window.partitionBy("territory").orderBy(*revenue_order())
     ranked = seg.withColumn("revenue_rank", F.row_number().over(w).cast("long"))
     return ranked.filter(F.col("revenue_rank") <= k).select(
         "territory", "revenue_rank", "hcp_id", "total_revenue", "hcp_segment"
@@ -153,7 +157,7 @@ def doctor_revenue_pareto(seg: DataFrame, thresholds: tuple[int, ...] = (50, 80,
     (no single-task window); each threshold's answer is the smallest rank whose
     running revenue reaches it.
     """
-    ordered = running_totals(seg.select("hcp_id", "total_revenue"), REVENUE_ORDER, ["total_revenue"])
+    ordered = running_totals(seg.select("hcp_id", "total_revenue"), revenue_order(), ["total_revenue"])
     reached = [
         F.min(
             F.when(
