@@ -30,16 +30,17 @@ def read_keyed(spark: SparkSession, table_path: str) -> DataFrame | None:
     return stored.select(*KEYED_COLUMNS)
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str) -> None:
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str) -> list[str]:
     """Merge a batch of prescription deliveries into the keyed table at ``table_path``.
 
     Only the months present in the batch are read and rewritten; the list of months
-    is a handful of values, so it becomes a literal partition filter.
+    is a handful of values (bounded by the calendar), so it becomes a literal
+    partition filter. Returns the months that were rewritten.
     """
     batch = current_prescriptions(deliveries.select(*KEYED_COLUMNS))
-    months = [r["month"] for r in batch.select("month").distinct().collect()]
+    months = sorted(r["month"] for r in batch.select("month").distinct().collect())
     if not months:
-        return
+        return []
     stored = read_keyed(spark, table_path)
     combined = batch if stored is None else stored.filter(F.col("month").isin(months)).unionByName(batch)
     # Materialise the merge before overwriting the partitions it was read from.
@@ -51,6 +52,7 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str
         .partitionBy("month")
         .parquet(table_path)
     )
+    return months
 
 
 def upsert_prescriptions(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:

@@ -14,8 +14,10 @@ from fieldforce.plans import jobs
 from tests.conftest import assert_rows_equal, data_root, duck_views
 
 LIBRARY = Path(jobs.__file__).resolve().parents[1]
-SQL_FILES = sorted((LIBRARY / "operators").glob("*.sql"))
-NAMES = [p.stem for p in SQL_FILES]
+# Every query with reference SQL: the SQL file lives beside the query's code.
+SQL_FILES = {p.stem: p for p in sorted((LIBRARY / "operators").glob("*.sql"))}
+SQL_FILES["upsert_prescriptions"] = LIBRARY / "plans" / "upsert_prescriptions.sql"
+NAMES = sorted(SQL_FILES)
 DATASETS = ("sf0.001", "odd")
 
 
@@ -31,7 +33,7 @@ def dataset(request):
 def test_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     df = getattr(jobs, name)(spark, str(folder))
-    sql = (LIBRARY / "operators" / f"{name}.sql").read_text()
+    sql = SQL_FILES[name].read_text()
     cursor = con.execute(sql)
     expected_cols = [d[0] for d in cursor.description]
     expected = cursor.fetchall()
