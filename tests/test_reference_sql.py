@@ -16,7 +16,13 @@ from tests.conftest import assert_rows_equal, data_root, duck_views
 LIBRARY = Path(jobs.__file__).resolve().parents[1]
 # Every query with reference SQL: the SQL file lives beside the query's code.
 SQL_FILES = {p.stem: p for p in sorted((LIBRARY / "operators").glob("*.sql"))}
-SQL_FILES["upsert_prescriptions"] = LIBRARY / "plans" / "upsert_prescriptions.sql"
+for folder, names in {
+    "plans": ("upsert_prescriptions", "prepare_commercial_tables", "publish_results", "refresh_dashboard_tables"),
+    "sources": ("load_raw_feeds", "replace_named_table"),
+}.items():
+    for name in names:
+        SQL_FILES[name] = LIBRARY / folder / f"{name}.sql"
+SQL_FILES["run_sql_file"] = LIBRARY / "plans" / "territory_specialty_revenue.sql"
 NAMES = sorted(SQL_FILES)
 DATASETS = ("sf0.001", "odd")
 
