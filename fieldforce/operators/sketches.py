@@ -84,16 +84,20 @@ def approx_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS, sample_si
     return base.withColumn("hcp_segment", label_for_tile(tile, rules.labels))
 
 
-def approx_distinct_doctors_called(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct doctors each rep visited per month (HyperLogLog++).
+def approx_distinct_doctors_called(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct doctors each rep visited per month (DataSketches HLL).
 
     Copies of a call add the same doctor again, which the sketch ignores, so no
-    de-duplication shuffle is needed.
+    de-duplication shuffle is needed. Small groups stay in the sketch's list mode and
+    come out exact; large ones have about 0.8% relative standard error at
+    ``lg_config_k = 14``. The per-task sketches are merged in the shuffle, and the
+    same sketches could be kept to roll months up into quarters.
     """
+    sketch = F.hll_sketch_agg("hcp_id", lg_config_k)
     return (
         calls.filter(F.col("rep_id").isNotNull() & F.col("call_date").isNotNull())
         .groupBy("rep_id", month_of(F.col("call_date")).alias("month"))
-        .agg(F.approx_count_distinct("hcp_id", rsd).cast("long").alias("doctors_called_approx"))
+        .agg(F.hll_sketch_estimate(sketch).cast("long").alias("doctors_called_approx"))
     )
 
 
