@@ -41,6 +41,13 @@ def attach_call_counts(doctors: DataFrame, counts: DataFrame) -> DataFrame:
     ).drop("call_count")
 
 
+def recommended_calls(df: DataFrame, per_tier: tuple[int, ...] = DEFAULT_CALL_PLAN.per_tier) -> DataFrame:
+    """Add ``recommended_annual_calls``: the yearly visit target of each row's ``tile``."""
+    return df.withColumn(
+        "recommended_annual_calls", value_for_tile(F.col("tile"), list(per_tier)).cast("long")
+    )
+
+
 def call_gap_action(df: DataFrame, rules: CallPlanRules = DEFAULT_CALL_PLAN) -> DataFrame:
     """Add ``call_gap`` and ``call_plan_action`` from actual and recommended calls.
 
@@ -65,10 +72,7 @@ def plan_doctors(
 ) -> DataFrame:
     """The shared tiering with visits, target, gap and action; keeps every tier column."""
     with_calls = attach_call_counts(tiers, calls_per_hcp(calls))
-    recommended = value_for_tile(F.col("tile"), list(rules.per_tier)).cast("long")
-    planned = with_calls.withColumn("recommended_annual_calls", recommended).withColumn(
-        "segment", F.col("hcp_segment")
-    )
+    planned = recommended_calls(with_calls, rules.per_tier).withColumn("segment", F.col("hcp_segment"))
     return call_gap_action(planned, rules)
 
 
@@ -76,6 +80,22 @@ def call_planning_view(planned: DataFrame) -> DataFrame:
     return planned.select(*PLAN_COLUMNS)
 
 
+def call_planning(
+    hcps: DataFrame,
+    prescriptions: DataFrame,
+    products: DataFrame,
+    calls: DataFrame,
+    tier_rules: TierRules = DEFAULT_TIERS,
+    rules: CallPlanRules = DEFAULT_CALL_PLAN,
+) -> DataFrame:
+    """Recommended against actual visits of every doctor, by value tier."""
+    from fieldforce.operators.pricing import price_prescriptions
+    from fieldforce.operators.segmentation import segment_doctors
+
+    tiers = segment_doctors(hcps, price_prescriptions(prescriptions, products), tier_rules)
+    return call_planning_view(plan_doctors(tiers, calls, tier_rules, rules))
+
+
 def under_called(plan: DataFrame, rules: CallPlanRules = DEFAULT_CALL_PLAN) -> DataFrame:
     """Plan rows whose action marks an under-call, in every tier."""
     return plan.filter(F.col("call_plan_action").contains(rules.under_marker))
@@ -89,8 +109,12 @@ def high_value_under_called(
 
 
 def action_distribution(plan: DataFrame) -> DataFrame:
-    """Doctors per call-plan action; the report lists the most frequent first."""
-    return plan.groupBy("call_plan_action").agg(F.count("*").alias("hcp_count"))
+    """Doctors per call-plan action, most frequent first (ties by action text).
+
+    At most a handful of rows, so the final ordering is cheap.
+    """
+    counts = plan.groupBy("call_plan_action").agg(F.count("*").alias("hcp_count"))
+    return counts.orderBy(F.col("hcp_count").desc(), F.col("call_plan_action").asc())
 
 
 def tier_action_matrix(plan: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from fieldforce.operators.call_plan import calls_per_hcp
 from fieldforce.rules import DEFAULT_ACTIVITY, DEFAULT_WEIGHTS, ActivityRules, ScoreWeights
 
 
-def potential_score(hcps: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
+def potential_score(
+    hcps: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS, noise_col: str | None = None
+) -> DataFrame:
     """Prescribing-potential score on ``[low, high]`` for every doctor.
 
     volume / (largest volume) x w1 + affiliated x w2 + years / experience_years x w3,
-    clipped. The largest volume is a one-row aggregate used as a scalar subquery.
-    NULL when any input is NULL or the largest volume is NULL or 0.
+    plus the optional ``noise_col`` of ``hcps``, clipped. The largest volume is a
+    one-row aggregate used as a scalar subquery. NULL when any input is NULL or the
+    largest volume is NULL or 0.
     """
     top_volume = hcps.agg(F.max("patient_volume_monthly")).scalar()
     raw = (
@@ -22,6 +25,8 @@ def potential_score(hcps: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS) ->
         + F.col("hospital_affiliated").cast("double") * F.lit(weights.affiliation)
         + F.col("years_in_practice").cast("double") / F.lit(weights.experience_years) * F.lit(weights.experience)
     )
+    if noise_col is not None:
+        raw = raw + F.col(noise_col).cast("double")
     usable = (
         F.col("patient_volume_monthly").isNotNull()
         & F.col("hospital_affiliated").isNotNull()

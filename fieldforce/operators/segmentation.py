@@ -48,6 +48,21 @@ def doctor_totals(hcps: DataFrame, priced: DataFrame) -> DataFrame:
     )
 
 
+def hcp_revenue(hcps: DataFrame, prescriptions: DataFrame, products: DataFrame) -> DataFrame:
+    """Every doctor with revenue and prescriptions of current priced rows (0 when none)."""
+    return doctor_totals(hcps, price_prescriptions(prescriptions, products))
+
+
+def revenue_ntile(doctors: DataFrame, n: int = 3) -> DataFrame:
+    """Add ``tile``: equal-count tiles by revenue, highest first, ties by hcp_id."""
+    return equal_count_tiles(doctors, revenue_order(), n, name="tile")
+
+
+def tier_label(df: DataFrame, labels: tuple[str, ...] = DEFAULT_TIERS.labels) -> DataFrame:
+    """Add ``hcp_segment``: the label of each row's ``tile``."""
+    return df.withColumn("hcp_segment", label_for_tile(F.col("tile"), labels))
+
+
 def assign_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:
     """Add ``tile`` and ``hcp_segment``: equal-count tiles by revenue, highest first.
 
@@ -55,8 +70,7 @@ def assign_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFr
     every run and every partitioning. When the count is not a multiple of the number
     of tiers, the first tiers take one more doctor.
     """
-    tiled = equal_count_tiles(doctors, revenue_order(), rules.tiles, name="tile")
-    return tiled.withColumn("hcp_segment", label_for_tile(F.col("tile"), rules.labels))
+    return tier_label(revenue_ntile(doctors, rules.tiles), rules.labels)
 
 
 def segment_doctors(hcps: DataFrame, priced: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:

@@ -215,3 +215,20 @@ def test_results_survive_repartitioning(spark):
     base = sorted(CommercialAnalysis(f).segmentation.collect())
     shuffled = type(f)(**{k: v.repartition(7) for k, v in f.as_dict().items()})
     assert sorted(CommercialAnalysis(shuffled).segmentation.collect()) == base
+
+
+def test_report_order_and_potential_noise(spark):
+    from fieldforce.operators.ordering import report_order
+
+    plan = spark.createDataFrame(
+        [("H2", "Tier 1 - High Value", -3), ("H1", "Tier 1 - High Value", -3), ("H3", "Tier 2 - Medium Value", -9)],
+        "hcp_id string, segment string, call_gap long",
+    )
+    assert [r.hcp_id for r in report_order(plan, "call_planning").collect()] == ["H1", "H2", "H3"]
+    hcps = spark.createDataFrame(
+        [("H1", "x", "t", 35, 1000, 1, 0.0), ("H2", "x", "t", 35, 1000, 1, 20.0), ("H3", "x", "t", 35, 1000, 1, -90.0)],
+        "hcp_id string, specialty string, territory string, years_in_practice long, "
+        "patient_volume_monthly long, hospital_affiliated long, noise double",
+    )
+    got = {r.hcp_id: r.rx_potential_score for r in potential_score(hcps, noise_col="noise").collect()}
+    assert got == pytest.approx({"H1": 85.0, "H2": 100.0, "H3": 0.0})
