@@ -157,3 +157,16 @@ def inactive_doctors(hcps: DataFrame, calls: DataFrame, priced: DataFrame) -> Da
         )
     )
     return flagged.filter(~(F.col("has_calls") & F.col("has_prescriptions")))
+
+
+def call_frequency_by_specialty(planned: DataFrame, rules: CallPlanRules = DEFAULT_CALL_PLAN) -> DataFrame:
+    """Visits per doctor by specialty (exact text) and tier, with the under-called count.
+
+    Shows whether one visit target per tier fits every specialty.
+    """
+    return planned.groupBy("specialty", "segment").agg(
+        F.count("*").alias("hcp_count"),
+        F.sum("actual_calls").alias("total_calls"),
+        F.avg("actual_calls").alias("avg_calls"),
+        F.count_if(F.col("call_plan_action").contains(rules.under_marker)).alias("under_called"),
+    )

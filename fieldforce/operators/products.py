@@ -201,3 +201,29 @@ def product_detailing_vs_rx(calls: DataFrame, prescriptions: DataFrame, products
         F.coalesce("total_rx", F.lit(0)).cast("long").alias("total_rx"),
         F.coalesce("prescribers", F.lit(0)).cast("long").alias("prescribers"),
     )
+
+
+def detailing_conversion(calls: DataFrame, current: DataFrame, products: DataFrame) -> DataFrame:
+    """Per known product: doctors it was detailed to, and how many of them prescribe it.
+
+    A doctor converts when a current prescription row of the product has a positive
+    count. Both sides are reduced to distinct (product, doctor) pairs before the join.
+    """
+    known = bounded_broadcast(products.select("product_id"))
+    detailed = (
+        calls.filter(F.col("product_discussed").isNotNull())
+        .select(F.col("product_discussed").alias("product_id"), "hcp_id")
+        .distinct()
+        .join(known, "product_id", "left_semi")
+    )
+    prescribing = (
+        current.filter(F.col("rx_count") > 0)
+        .select("product_id", "hcp_id")
+        .distinct()
+        .withColumn("_converted", F.lit(True))
+    )
+    flagged = detailed.join(prescribing, ["product_id", "hcp_id"], "left")
+    counts = flagged.groupBy("product_id").agg(
+        F.count("*").alias("detailed_doctors"), F.count_if(F.col("_converted")).alias("converted_doctors")
+    )
+    return counts.withColumn("conversion_pct", pct_half_up(F.col("converted_doctors"), F.col("detailed_doctors")))

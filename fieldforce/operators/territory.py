@@ -93,3 +93,19 @@ def territory_summary(planned: DataFrame, reps: DataFrame, top_label: str, under
         "tier1_under_called",
     )
 
+
+
+def rep_coverage_gap(tiers: DataFrame, assignments: DataFrame, reps: DataFrame) -> DataFrame:
+    """Alignments of known doctors to known reps of another territory, with doctor value.
+
+    Territories compare as exact text, and a NULL territory differs from any other
+    value. High-revenue doctors served from outside their territory are the first
+    candidates for realignment.
+    """
+    pairs = assignments.select("hcp_id", "rep_id").distinct()
+    staff = reps.select("rep_id", F.col("territory").alias("rep_territory"))
+    doctors = tiers.select("hcp_id", F.col("territory").alias("hcp_territory"), "total_revenue", "hcp_segment")
+    joined = pairs.join(doctors, "hcp_id").join(staff, "rep_id")
+    return joined.filter(~F.col("hcp_territory").eqNullSafe(F.col("rep_territory"))).select(
+        "hcp_id", "hcp_territory", "rep_id", "rep_territory", "total_revenue", "hcp_segment"
+    )

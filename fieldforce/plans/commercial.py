@@ -8,9 +8,12 @@ so every result that reads it sees the same tiers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from fieldforce.operators import call_plan, incentives, pricing, products, segmentation
@@ -33,6 +36,21 @@ class CommercialAnalysis:
     call_rules: CallPlanRules = field(default=DEFAULT_CALL_PLAN)
     pay_plan: PayPlan = field(default=DEFAULT_PAY_PLAN)
 
+    @contextmanager
+    def shared_facts(self) -> Iterator[CommercialAnalysis]:
+        """Keep the priced current prescriptions cached while several results are written.
+
+        The facts are the one large input every result starts from; caching them
+        (memory, spilling to disk) lets one scan and one de-duplication feed all
+        results. A lost cached block is recomputed from its lineage, which is
+        deterministic. The cache is released on exit.
+        """
+        named = self.named.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            named.unpersist()
+
     @cached_property
     def current(self) -> DataFrame:
         """Latest delivery of every (doctor, product, month)."""

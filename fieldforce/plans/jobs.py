@@ -150,6 +150,11 @@ def inactive_doctors(spark: SparkSession, folder: str) -> DataFrame:
     return call_plan.inactive_doctors(a.feeds.hcps, a.feeds.calls, a.priced)
 
 
+def call_frequency_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per doctor by specialty and tier."""
+    return call_plan.call_frequency_by_specialty(_analysis(spark, folder).planned)
+
+
 def calls_per_hcp(spark: SparkSession, folder: str) -> DataFrame:
     return call_plan.calls_per_hcp(load_feeds(spark, folder).calls)
 
@@ -230,9 +235,21 @@ def product_detailing_vs_rx(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_detailing_vs_rx(f.calls, f.prescriptions, f.products)
 
 
+def detailing_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors detailed per product and how many of them prescribe it."""
+    a = _analysis(spark, folder)
+    return products.detailing_conversion(a.feeds.calls, a.current, a.feeds.products)
+
+
 # Territory reports -------------------------------------------------------------
 
 
+def rep_coverage_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors aligned to a rep of another territory, with their value."""
+    a = _analysis(spark, folder)
+    return territory.rep_coverage_gap(a.tiers, a.feeds.assignments, a.feeds.reps)
+
+
 def assign_reps(spark: SparkSession, folder: str) -> DataFrame:
     f = load_feeds(spark, folder)
     return territory.assign_reps(f.hcps, f.reps)
