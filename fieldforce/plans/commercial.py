@@ -8,12 +8,9 @@ so every result that reads it sees the same tiers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from fieldforce.operators import call_plan, incentives, pricing, products, segmentation
@@ -26,6 +23,7 @@ from fieldforce.rules import (
     PayPlan,
     TierRules,
 )
+from fieldforce.session import reliable_checkpoint
 from fieldforce.sources.feeds import Feeds
 
 
@@ -35,21 +33,9 @@ class CommercialAnalysis:
     tier_rules: TierRules = field(default=DEFAULT_TIERS)
     call_rules: CallPlanRules = field(default=DEFAULT_CALL_PLAN)
     pay_plan: PayPlan = field(default=DEFAULT_PAY_PLAN)
-
-    @contextmanager
-    def shared_facts(self) -> Iterator[CommercialAnalysis]:
-        """Keep the priced current prescriptions cached while several results are written.
-
-        The facts are the one large input every result starts from; caching them
-        (memory, spilling to disk) lets one scan and one de-duplication feed all
-        results. A lost cached block is recomputed from its lineage, which is
-        deterministic. The cache is released on exit.
-        """
-        named = self.named.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            yield self
-        finally:
-            named.unpersist()
+    # Materialise the priced current prescriptions once, in the shared checkpoint
+    # folder, when several results will read them.
+    reuse_facts: bool = False
 
     @cached_property
     def current(self) -> DataFrame:
@@ -58,8 +44,15 @@ class CommercialAnalysis:
 
     @cached_property
     def named(self) -> DataFrame:
-        """Current rows of known products with name, area, price and revenue."""
-        return products.attach_products(self.current, self.feeds.products)
+        """Current rows of known products with name, area, price and revenue.
+
+        With ``reuse_facts`` the rows are written once to the shared checkpoint
+        folder: every later result reads that copy in parallel instead of scanning
+        and de-duplicating the raw feed again, and a lost executor does not force a
+        recomputation from the feed.
+        """
+        named = products.attach_products(self.current, self.feeds.products)
+        return reliable_checkpoint(named) if self.reuse_facts else named
 
     @cached_property
     def priced(self) -> DataFrame:

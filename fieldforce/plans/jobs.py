@@ -37,8 +37,9 @@ from fieldforce.sources.feeds import load_feeds
 SAMPLE_REPORT_SQL = Path(__file__).with_name("territory_specialty_revenue.sql")
 
 
-def _analysis(spark: SparkSession, folder: str) -> CommercialAnalysis:
-    return CommercialAnalysis(load_feeds(spark, folder))
+def _analysis(spark: SparkSession, folder: str, reuse_facts: bool = False) -> CommercialAnalysis:
+    """The analyses over ``folder``; ``reuse_facts`` when a job reads the facts several times."""
+    return CommercialAnalysis(load_feeds(spark, folder), reuse_facts=reuse_facts)
 
 
 # Core analyses -------------------------------------------------------------
@@ -76,7 +77,7 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_insights(spark: SparkSession, folder: str) -> DataFrame:
     """One headline row: under-called top-tier doctors, total payout, top product."""
-    a = _analysis(spark, folder)
+    a = _analysis(spark, folder, reuse_facts=True)
     return reports.key_insights(a.call_planning, a.incentive_compensation, a.marketing)
 
 
@@ -117,7 +118,7 @@ def hcp_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
-    a = _analysis(spark, folder)
+    a = _analysis(spark, folder, reuse_facts=True)
     return segmentation.tier_migration(a.feeds.hcps, a.priced)
 
 
@@ -322,7 +323,7 @@ def quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    a = _analysis(spark, folder)
+    a = _analysis(spark, folder, reuse_facts=True)
     return reports.revenue_reconciliation(
         a.priced, a.marketing, a.segment_summary, a.feeds.hcps, a.feeds.assignments, a.attainment
     )
@@ -383,11 +384,11 @@ def prepare_commercial_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_results(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.publish_results(_analysis(spark, folder), work_dir(spark, "results"))
+    return publish.publish_results(_analysis(spark, folder, reuse_facts=True), work_dir(spark, "results"))
 
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.refresh_dashboard_tables(_analysis(spark, folder), work_dir(spark, "dashboard"))
+    return publish.refresh_dashboard_tables(_analysis(spark, folder, reuse_facts=True), work_dir(spark, "dashboard"))
 
 
 def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:

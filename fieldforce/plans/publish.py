@@ -53,17 +53,15 @@ def written_counts(spark: SparkSession, out_dir: str, names: tuple[str, ...]) ->
 def publish_results(analysis: CommercialAnalysis, out_dir: str) -> DataFrame:
     """Write the five result tables, all from one tiering, and return their row counts."""
     spark = analysis.feeds.hcps.sparkSession
-    with analysis.shared_facts():
-        # Built inside the block: the tiering's checkpoint already reads the cache.
-        results = {
-            "hcp_segmentation": analysis.segmentation,
-            "call_planning": analysis.call_planning,
-            "incentive_compensation": analysis.incentive_compensation,
-            "marketing_analytics": analysis.marketing,
-            "segment_summary": analysis.segment_summary,
-        }
-        for name, df in results.items():
-            write_table(df.select(*schemas.RESULTS[name].fieldNames()), f"{out_dir}/{name}")
+    results = {
+        "hcp_segmentation": analysis.segmentation,
+        "call_planning": analysis.call_planning,
+        "incentive_compensation": analysis.incentive_compensation,
+        "marketing_analytics": analysis.marketing,
+        "segment_summary": analysis.segment_summary,
+    }
+    for name, df in results.items():
+        write_table(df.select(*schemas.RESULTS[name].fieldNames()), f"{out_dir}/{name}")
     return written_counts(spark, out_dir, RESULT_NAMES)
 
 
@@ -114,7 +112,7 @@ def prepare_commercial_tables(feeds: Feeds, out_dir: str) -> DataFrame:
     credited sales and attainment.
     """
     spark = feeds.hcps.sparkSession
-    analysis = CommercialAnalysis(feeds)
+    analysis = CommercialAnalysis(feeds, reuse_facts=True)
     scored = feeds.hcps.join(potential_score(feeds.hcps), "hcp_id", "left")
     tables = {
         "products": feeds.products,
@@ -123,7 +121,6 @@ def prepare_commercial_tables(feeds: Feeds, out_dir: str) -> DataFrame:
         "calls": dedupe_calls(feeds.calls),
         "prescriptions": analysis.priced,
     }
-    with analysis.shared_facts():
-        for name, df in tables.items():
-            write_table(df, f"{out_dir}/{name}")
+    for name, df in tables.items():
+        write_table(df, f"{out_dir}/{name}")
     return written_counts(spark, out_dir, tuple(tables))
