@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldforce.functions.columns import value_for_tile
 from fieldforce.operators.cleaning import alignment_pairs, distinct_call_ids
+from fieldforce.operators.ranking import rank_within_groups
 from fieldforce.rules import DEFAULT_CALL_PLAN, DEFAULT_TIERS, CallPlanRules, TierRules
 
 PLAN_COLUMNS = (
@@ -125,19 +126,17 @@ def tier_action_matrix(plan: DataFrame) -> DataFrame:
 def rep_call_worklist(high_value: DataFrame, assignments: DataFrame, reps: DataFrame) -> DataFrame:
     """Each rep's aligned under-called top-tier doctors, biggest shortfall first.
 
-    A shared doctor appears on each aligned rep's list. The rank window is per rep,
-    over that rep's worklist only.
+    A shared doctor appears on each aligned rep's list. The rank inside a rep's list
+    comes from the distributed group ranking, so a rep aligned to a very large share
+    of the doctors does not put a whole list into one task.
     """
     pairs = alignment_pairs(assignments).join(reps.select("rep_id"), "rep_id", "left_semi")
     rows = pairs.join(high_value.select("hcp_id", "territory", "actual_calls", "call_gap"), "hcp_id")
-    w = Window.partitionBy("rep_id").orderBy(F.col("call_gap").asc(), F.col("hcp_id").asc())
-    return rows.select(
-        "rep_id",
-        "hcp_id",
-        "territory",
-        "actual_calls",
-        "call_gap",
-        F.row_number().over(w).cast("long").alias("worklist_rank"),
+    ranked = rank_within_groups(
+        rows, ["rep_id"], [F.col("call_gap").asc(), F.col("hcp_id").asc()], name="worklist_rank"
+    )
+    return ranked.select(
+        "rep_id", "hcp_id", "territory", "actual_calls", "call_gap", F.col("worklist_rank").cast("long")
     )
 
 

@@ -113,3 +113,20 @@ def running_totals(df: DataFrame, order: Sequence[Column], columns: Sequence[str
             f"_cum_{c}", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))
         )
     return ranked.drop("_pos", "_part", "_row", "_offset", *[f"_off_{c}" for c in columns])
+
+
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add ``name``: 1, 2, 3... inside each group along ``order`` (distinct, no gaps).
+
+    Equivalent to ``row_number()`` over a window partitioned by ``groups``, but the
+    ranking is one distributed range sort on (groups, order): a group holding a large
+    share of the rows is spread over many sort partitions instead of one window task.
+    A row's rank is its global rank minus the first global rank of its group; the
+    per-group first ranks are a partial aggregate.
+    """
+    ranked = global_rank(df, [F.col(g).asc_nulls_first() for g in groups] + list(order))
+    firsts = ranked.groupBy(*groups).agg(F.min("_rank").alias("_first"))
+    joined = ranked.join(firsts, [ranked[g].eqNullSafe(firsts[g]) for g in groups])
+    for g in groups:
+        joined = joined.drop(firsts[g])
+    return joined.withColumn(name, F.col("_rank") - F.col("_first") + F.lit(1)).drop("_rank", "_total", "_first")

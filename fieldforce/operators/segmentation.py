@@ -198,12 +198,16 @@ def doctor_revenue_pareto(seg: DataFrame, thresholds: tuple[int, ...] = (50, 80,
 
 
 def hcp_monthly_revenue(hcps: DataFrame, priced: DataFrame) -> DataFrame:
-    """Revenue and prescriptions per known doctor and month."""
-    known = priced.join(hcps.select("hcp_id"), "hcp_id", "left_semi")
-    return known.groupBy("hcp_id", "month").agg(
+    """Revenue and prescriptions per known doctor and month.
+
+    Summed per (doctor, month) first, so the check against ``hcps`` moves one row per
+    doctor and month rather than every prescription row.
+    """
+    sums = priced.groupBy("hcp_id", "month").agg(
         F.coalesce(F.sum("rx_count"), F.lit(0)).cast("long").alias("total_rx"),
         F.coalesce(F.sum("revenue_usd"), F.lit(0)).cast("long").alias("total_revenue"),
     )
+    return sums.join(hcps.select("hcp_id"), "hcp_id", "left_semi")
 
 
 def tier_migration(

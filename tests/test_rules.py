@@ -232,3 +232,17 @@ def test_report_order_and_potential_noise(spark):
     )
     got = {r.hcp_id: r.rx_potential_score for r in potential_score(hcps, noise_col="noise").collect()}
     assert got == pytest.approx({"H1": 85.0, "H2": 100.0, "H3": 0.0})
+
+
+def test_rank_within_groups_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from fieldforce.operators.ranking import rank_within_groups
+
+    rows = [(None if i % 11 == 0 else f"G{i % 3}", i % 4, f"K{i:03d}") for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, v long, k string").repartition(4)
+    order = [F.col("v").desc(), F.col("k").asc()]
+    got = {r.k: r.rank for r in rank_within_groups(df, ["g"], order).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {r.k: r.rn for r in df.select("k", F.row_number().over(w).alias("rn")).collect()}
+    assert got == want
