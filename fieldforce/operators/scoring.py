@@ -107,13 +107,15 @@ def call_rx_response(seg: DataFrame, hcps: DataFrame, calls: DataFrame, weights:
     return least_squares_plane(obs, "y", "x1", "x2")
 
 
-def hcp_value_clusters(seg: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 30) -> DataFrame:
+def hcp_value_clusters(
+    seg: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 30, tol: float = 1e-4
+) -> DataFrame:
     """Value clusters of doctors on revenue and patient volume, by k-means.
 
     Both features are log-scaled (revenue and volume have long right tails) and
     standardised, then Spark ML's distributed k-means groups them. Clusters are
     numbered 1..k by their mean revenue, highest first. Doctors without a volume
-    get no cluster.
+    get no cluster. ``tol`` is the centre movement at which the iterations stop.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -128,7 +130,7 @@ def hcp_value_clusters(seg: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(
         assembled
     ).transform(assembled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="_c").fit(scaled)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="_c").fit(scaled)
     assigned = model.transform(scaled).select("hcp_id", "_c")
     labelled = base.join(assigned, "hcp_id", "left")
     # One row per cluster: a bounded table.

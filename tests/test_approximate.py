@@ -157,3 +157,23 @@ def test_value_clusters_cover_every_doctor(spark, dataset):
             means[r.value_cluster].append(r.total_revenue)
     avg = [np.mean(means[k]) for k in sorted(means)]
     assert avg == sorted(avg, reverse=True)
+
+
+def test_value_clusters_are_a_lloyd_fixed_point(spark, dataset):
+    """Brute force: run to convergence, every doctor sits with the nearest cluster mean."""
+    from fieldforce.operators.scoring import hcp_value_clusters
+
+    folder, _con, _seg = dataset
+    seg = jobs.hcp_segmentation(spark, folder)
+    clusters = hcp_value_clusters(seg, max_iter=500, tol=0.0)
+    rows = [r for r in clusters.collect() if r.value_cluster is not None]
+    feats = np.array(
+        [[np.log1p(max(r.total_revenue, 0)), np.log1p(max(r.patient_volume_monthly, 0))] for r in rows], dtype=float
+    )
+    feats = (feats - feats.mean(axis=0)) / feats.std(axis=0, ddof=1)
+    labels = np.array([r.value_cluster for r in rows])
+    centres = {k: feats[labels == k].mean(axis=0) for k in set(labels)}
+    keys = sorted(centres)
+    dist = np.stack([((feats - centres[k]) ** 2).sum(axis=1) for k in keys], axis=1)
+    own = dist[np.arange(len(rows)), [keys.index(k) for k in labels]]
+    assert np.all(own <= dist.min(axis=1) + 1e-6)
