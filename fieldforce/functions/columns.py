@@ -71,14 +71,6 @@ def label_for_tile(tile: Column, labels: Sequence[str]) -> Column:
     return last if expr is None else expr.otherwise(last)
 
 
-def tile_number(label: Column, labels: Sequence[str]) -> Column:
-    """1-based tile of a label, NULL for an unknown label."""
-    expr = None
-    for index, text in enumerate(labels, start=1):
-        expr = F.when(label == text, index) if expr is None else expr.when(label == text, index)
-    return expr
-
-
 def value_for_tile(tile: Column, values: Sequence) -> Column:
     """Pick ``values[tile - 1]``; tiles past the end take the last value."""
     expr = None

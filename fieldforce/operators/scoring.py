@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldforce.operators.call_plan import calls_per_hcp
@@ -133,11 +133,10 @@ def hcp_value_clusters(
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="_c").fit(scaled)
     assigned = model.transform(scaled).select("hcp_id", "_c")
     labelled = base.join(assigned, "hcp_id", "left")
-    # One row per cluster: a bounded table.
-    order = labelled.filter(F.col("_c").isNotNull()).groupBy("_c").agg(F.avg("total_revenue").alias("_m"))
-    from pyspark.sql import Window
-
-    order = order.select("_c", F.row_number().over(Window.orderBy(F.col("_m").desc(), "_c")).cast("long").alias("value_cluster"))
+    # One row per cluster: a bounded table, numbered by mean revenue.
+    means = labelled.filter(F.col("_c").isNotNull()).groupBy("_c").agg(F.avg("total_revenue").alias("_m"))
+    by_value = Window.orderBy(F.col("_m").desc(), "_c")
+    order = means.select("_c", F.row_number().over(by_value).cast("long").alias("value_cluster"))
     return labelled.join(F.broadcast(order), "_c", "left").select(
         "hcp_id", "total_revenue", "patient_volume_monthly", "hcp_segment", "value_cluster"
     )

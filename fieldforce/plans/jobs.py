@@ -10,7 +10,6 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldforce import schemas
 from fieldforce.operators import (

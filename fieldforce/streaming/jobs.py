@@ -26,21 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldforce import schemas
 from fieldforce.functions.columns import floor_div
 from fieldforce.operators.activity import MICROS_PER_DAY, call_delay_micros
-from fieldforce.operators.call_plan import call_gap_action, PLAN_COLUMNS
+from fieldforce.operators.call_plan import PLAN_COLUMNS, call_gap_action, recommended_calls
 from fieldforce.operators.cleaning import current_prescriptions
 from fieldforce.operators.pricing import price_current
 from fieldforce.operators.products import MARKETING_COLUMNS, attach_products, marketing_from_named
-from fieldforce.operators.segmentation import SEGMENTATION_COLUMNS, assign_tiers, doctor_totals
-from fieldforce.functions.columns import value_for_tile
+from fieldforce.operators.segmentation import HCP_COLUMNS, SEGMENTATION_COLUMNS, assign_tiers, doctor_totals
 from fieldforce.plans.upsert import KEYED_COLUMNS, merge_deliveries, read_keyed
-from fieldforce.rules import (
-    DEFAULT_CALL_PLAN,
-    DEFAULT_FEED_RULES,
-    DEFAULT_TIERS,
-    CallPlanRules,
-    FeedRules,
-    TierRules,
-)
+from fieldforce.rules import DEFAULT_CALL_PLAN, DEFAULT_FEED_RULES, DEFAULT_TIERS, CallPlanRules, FeedRules, TierRules
 from fieldforce.session import reliable_checkpoint
 from fieldforce.streaming.keyed import read_latest, write_batch_rows
 from fieldforce.streaming.sources import feed_stream
@@ -92,9 +84,7 @@ def stream_call_counts(spark: SparkSession, landing_dir: str, out_dir: str) -> D
 
 
 def _plan_rows(tiers: DataFrame, counts: DataFrame, rules: CallPlanRules) -> DataFrame:
-    with_counts = tiers.join(counts, "hcp_id").withColumn(
-        "recommended_annual_calls", value_for_tile(F.col("tile"), list(rules.per_tier)).cast("long")
-    )
+    with_counts = recommended_calls(tiers.join(counts, "hcp_id"), rules.per_tier)
     return call_gap_action(with_counts.withColumnRenamed("hcp_segment", "segment"), rules).select(*PLAN_COLUMNS)
 
 
@@ -320,8 +310,6 @@ def stream_tier_refresh(
 
 def doctor_totals_from(hcps: DataFrame, totals: DataFrame) -> DataFrame:
     """Every doctor of ``hcps`` with stored totals, 0 when it has none."""
-    from fieldforce.operators.segmentation import HCP_COLUMNS
-
     return hcps.select(*HCP_COLUMNS).join(totals, "hcp_id", "left").select(
         *HCP_COLUMNS,
         F.coalesce("total_revenue", F.lit(0)).cast("long").alias("total_revenue"),

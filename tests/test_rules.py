@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,7 +101,10 @@ def _plan_feeds(spark):
 
 
 def test_facts_are_counted_once(spark):
-    a = CommercialAnalysis(_plan_feeds(spark))
+    f = _plan_feeds(spark)
+    a = CommercialAnalysis(f)
+    revenue = {r.hcp_id: r.total_revenue for r in segmentation.hcp_revenue(f.hcps, f.prescriptions, f.products).collect()}
+    assert revenue == {"H1": 9000, "H2": 3000, "H3": 2500, "H4": 0}
     seg = {r.hcp_id: r for r in a.segmentation.collect()}
     assert seg["H1"].total_revenue == 9000 and seg["H1"].total_rx == 90
     assert seg["H2"].total_revenue == 3000
