@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldforce.session import reliable_checkpoint
+from fieldforce.session import bounded_broadcast, reliable_checkpoint
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -125,7 +125,8 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     per-group first ranks are a partial aggregate.
     """
     ranked = global_rank(df, [F.col(g).asc_nulls_first() for g in groups] + list(order))
-    firsts = ranked.groupBy(*groups).agg(F.min("_rank").alias("_first"))
+    # One row per group: broadcast when the count of groups is small enough.
+    firsts = bounded_broadcast(ranked.groupBy(*groups).agg(F.min("_rank").alias("_first")))
     joined = ranked.join(firsts, [ranked[g].eqNullSafe(firsts[g]) for g in groups])
     for g in groups:
         joined = joined.drop(firsts[g])

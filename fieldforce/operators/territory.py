@@ -41,23 +41,21 @@ def assign_reps(hcps: DataFrame, reps: DataFrame) -> DataFrame:
     count_all = all_reps.agg(F.count("*")).scalar()
     h = doctor_hash(F.col("hcp_id"))
     doctors = hcps.select("hcp_id", "territory").join(sizes.select("territory", "_count"), "territory", "left")
-    doctors = doctors.select(
-        "hcp_id",
-        "territory",
-        F.col("_count").isNull().alias("assigned_by_fallback"),
-        F.when(F.col("_count").isNotNull(), F.pmod(h, F.col("_count"))).alias("_n"),
-        F.when(F.col("_count").isNull() & (count_all > 0), F.pmod(h, count_all)).alias("_n_all"),
-    )
-    local = doctors.join(numbered, ["territory", "_n"], "left").select(
-        "hcp_id", "assigned_by_fallback", "_n_all", F.col("rep_id").alias("_local_rep")
+    # Doctors with a staffed territory and fallback doctors are joined separately, so
+    # neither join carries a mass of NULL keys into one shuffle partition.
+    local = (
+        doctors.filter(F.col("_count").isNotNull())
+        .withColumn("_n", F.pmod(h, F.col("_count")))
+        .join(numbered, ["territory", "_n"])
+        .select("hcp_id", "rep_id", F.lit(False).alias("assigned_by_fallback"))
     )
-    fallback = local.join(overall.select("_n_all", F.col("rep_id").alias("_any_rep")), "_n_all", "left")
-    return fallback.select(
-        "hcp_id",
-        F.coalesce("_local_rep", "_any_rep").alias("rep_id"),
-        "assigned_by_fallback",
+    fallback = (
+        doctors.filter(F.col("_count").isNull())
+        .withColumn("_n_all", F.when(count_all > 0, F.pmod(h, count_all)))
+        .join(overall.select("_n_all", "rep_id"), "_n_all", "left")
+        .select("hcp_id", "rep_id", F.lit(True).alias("assigned_by_fallback"))
     )
-
+    return local.unionByName(fallback)
 
 def territory_coverage(hcps: DataFrame, reps: DataFrame) -> DataFrame:
     """Per doctor territory (exact text, NULL its own row): doctors, reps, has reps."""
