@@ -227,3 +227,70 @@ def detailing_conversion(calls: DataFrame, current: DataFrame, products: DataFra
         F.count("*").alias("detailed_doctors"), F.count_if(F.col("_converted")).alias("converted_doctors")
     )
     return counts.withColumn("conversion_pct", pct_half_up(F.col("converted_doctors"), F.col("detailed_doctors")))
+
+
+def sample_effectiveness(calls: DataFrame, current: DataFrame, products: DataFrame, months_after: int = 3) -> DataFrame:
+    """Prescriptions in the months after a detailing visit, with and without samples.
+
+    For each known product and visit month, doctors detailed on the product are split
+    into those who received samples in that month and those who did not. Each group's
+    prescriptions of the product over the next ``months_after`` calendar months are
+    summed. Each (product, doctor, month) visit fans out to exactly ``months_after``
+    target months, so the join with prescriptions is an equi-join with no pairing of
+    all months against all months.
+    """
+    known = bounded_broadcast(products.select("product_id"))
+    visits = (
+        calls.filter(F.col("product_discussed").isNotNull() & F.col("call_date").isNotNull())
+        .select(
+            "call_id",
+            F.col("product_discussed").alias("product_id"),
+            "hcp_id",
+            month_of(F.col("call_date")).alias("month"),
+            (F.coalesce(F.col("samples_dropped"), F.lit(0)) > 0).alias("sampled"),
+        )
+        .distinct()
+        .join(known, "product_id", "left_semi")
+        .groupBy("product_id", "hcp_id", "month")
+        .agg(F.bool_or("sampled").alias("sampled"))
+    )
+    first_day = F.to_date(F.concat(F.col("month"), F.lit("-01")))
+    ahead = visits.select(
+        "product_id",
+        "hcp_id",
+        "month",
+        "sampled",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.lit(months_after)),
+                lambda k: F.date_format(F.add_months(first_day, k), "yyyy-MM"),
+            )
+        ).alias("rx_month"),
+    )
+    rx = current.groupBy("product_id", "hcp_id", F.col("month").alias("rx_month")).agg(
+        F.sum("rx_count").alias("rx")
+    )
+    per_doctor = (
+        ahead.join(rx, ["product_id", "hcp_id", "rx_month"], "left")
+        .groupBy("product_id", "month", "hcp_id", "sampled")
+        .agg(F.coalesce(F.sum("rx"), F.lit(0)).alias("rx_after"))
+    )
+    per_group = per_doctor.groupBy("product_id", "month").agg(
+        F.count_if(F.col("sampled")).alias("sampled_doctors"),
+        F.coalesce(F.sum(F.when(F.col("sampled"), F.col("rx_after"))), F.lit(0)).alias("sampled_rx_after"),
+        F.count_if(~F.col("sampled")).alias("unsampled_doctors"),
+        F.coalesce(F.sum(F.when(~F.col("sampled"), F.col("rx_after"))), F.lit(0)).alias("unsampled_rx_after"),
+    )
+    def per_doc(rx_col: str, n_col: str) -> F.Column:
+        return F.when(F.col(n_col) > 0, F.col(rx_col) / F.col(n_col))
+
+    return per_group.select(
+        "product_id",
+        "month",
+        F.col("sampled_doctors").cast("long"),
+        F.col("sampled_rx_after").cast("long"),
+        F.col("unsampled_doctors").cast("long"),
+        F.col("unsampled_rx_after").cast("long"),
+        per_doc("sampled_rx_after", "sampled_doctors").alias("rx_per_sampled_doctor"),
+        per_doc("unsampled_rx_after", "unsampled_doctors").alias("rx_per_unsampled_doctor"),
+    )

@@ -241,6 +241,12 @@ def detailing_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return products.detailing_conversion(a.feeds.calls, a.current, a.feeds.products)
 
 
+def sample_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Prescriptions after detailing visits, with against without samples."""
+    a = _analysis(spark, folder)
+    return products.sample_effectiveness(a.feeds.calls, a.current, a.feeds.products)
+
+
 # Territory reports -------------------------------------------------------------
 
 
