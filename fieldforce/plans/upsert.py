@@ -30,29 +30,32 @@ def read_keyed(spark: SparkSession, table_path: str) -> DataFrame | None:
     return stored.select(*KEYED_COLUMNS)
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str) -> list[str]:
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame | None:
     """Merge a batch of prescription deliveries into the keyed table at ``table_path``.
 
-    Only the months present in the batch are read and rewritten; the list of months
-    is a handful of values (bounded by the calendar), so it becomes a literal
-    partition filter. Returns the months that were rewritten.
+    Only the month partitions present in the batch are read and rewritten: the
+    stored table is semi-joined with the batch's months, which Spark turns into
+    dynamic partition pruning. Returns the merged rows of those months (already
+    written), or None for an empty batch.
     """
     batch = current_prescriptions(deliveries.select(*KEYED_COLUMNS))
-    months = sorted(r["month"] for r in batch.select("month").distinct().collect())
-    if not months:
-        return []
+    if batch.isEmpty():
+        return None
     stored = read_keyed(spark, table_path)
-    combined = batch if stored is None else stored.filter(F.col("month").isin(months)).unionByName(batch)
+    if stored is None:
+        combined = batch
+    else:
+        months = batch.select("month").distinct()
+        combined = stored.join(months, "month", "left_semi").select(*KEYED_COLUMNS).unionByName(batch)
     # Materialise the merge before overwriting the partitions it was read from.
-    merged = reliable_checkpoint(current_prescriptions(combined))
+    merged = reliable_checkpoint(current_prescriptions(combined).select(*KEYED_COLUMNS))
     (
-        merged.select(*KEYED_COLUMNS)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(table_path)
     )
-    return months
+    return merged
 
 
 def upsert_prescriptions(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:

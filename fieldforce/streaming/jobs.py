@@ -176,12 +176,11 @@ def stream_product_month_revenue(
     result = f"{out_dir}/product_month"
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        session = batch.sparkSession
-        months = merge_deliveries(session, batch, table)
-        if not months:
+        merged = merge_deliveries(batch.sparkSession, batch, table)
+        if merged is None:
             return
-        current = read_keyed(session, table).filter(F.col("month").isin(months))
-        rows = marketing_from_named(attach_products(current, products))
+        # The merged rows are every current row of the months this batch touched.
+        rows = marketing_from_named(attach_products(merged, products))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
