@@ -92,3 +92,25 @@ def test_streamed_counts_survive_a_restart(spark, tmp_path):
     assert got == {"H1": 2, "H2": 2, "H3": 1}
     again = {r.hcp_id: r.call_count for r in streaming.stream_call_counts(spark, landing, out).collect()}
     assert again == got
+
+
+def test_streamed_revenue_and_tiers_survive_a_restart(spark, tmp_path):
+    # Made-up deliveries in two rounds: the second restates a count and carries a late,
+    # older delivery that must not win.
+    products_df = frame(spark, "products", [("P1", "Cardiozen", "Cardiology", 10), ("P2", "Dermalux", None, 5)])
+    hcps_df = frame(spark, "hcps", [(f"H{i}", "x", "North", 5, 100, 1) for i in range(1, 5)])
+    first = [rx("H1", "P1", "2025-01", 10), rx("H2", "P1", "2025-01", 4), rx("H3", "P2", "2025-02", 6)]
+    second = [rx("H2", "P1", "2025-01", 40, days_late=9), rx("H1", "P1", "2025-01", 1, days_late=-3),
+              rx("H4", "P2", "2025-02", 2)]
+    landing = str(tmp_path / "landing")
+    out_rev, out_tiers = str(tmp_path / "rev"), str(tmp_path / "tiers")
+    frame(spark, "prescriptions", first).coalesce(1).write.mode("append").parquet(landing)
+    streaming.stream_product_month_revenue(spark, landing, products_df, out_rev).collect()
+    streaming.stream_tier_refresh(spark, landing, hcps_df, products_df, out_tiers).collect()
+    frame(spark, "prescriptions", second).coalesce(1).write.mode("append").parquet(landing)
+    revenue = streaming.stream_product_month_revenue(spark, landing, products_df, out_rev)
+    got = {(r.product_name, r.month): (r.total_rx, r.total_revenue) for r in revenue.collect()}
+    assert got == {("Cardiozen", "2025-01"): (50, 500), ("Dermalux", "2025-02"): (8, 40)}
+    tiers = streaming.stream_tier_refresh(spark, landing, hcps_df, products_df, out_tiers)
+    got = {r.hcp_id: (r.total_revenue, r.hcp_segment[:6]) for r in tiers.collect()}
+    assert got == {"H2": (400, "Tier 1"), "H1": (100, "Tier 1"), "H3": (30, "Tier 2"), "H4": (10, "Tier 3")}
