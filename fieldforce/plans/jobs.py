@@ -84,39 +84,48 @@ def key_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_vs_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per doctor: patient volume against revenue, with specialty and tier."""
     return segmentation.volume_vs_revenue(_analysis(spark, folder).segmentation)
 
 
 def segment_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tier's revenue and its share of all doctor revenue."""
     return segmentation.segment_revenue_share(_analysis(spark, folder).segment_summary)
 
 
 def segmentation_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One headline row: doctors, revenue and top-tier doctors."""
     return segmentation.segmentation_kpis(_analysis(spark, folder).segmentation)
 
 
 def specialty_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors and revenue per specialty and tier."""
     return segmentation.specialty_tier_mix(_analysis(spark, folder).segmentation)
 
 
 def top_doctors_per_territory(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-revenue doctors of each territory."""
     return segmentation.top_doctors_per_territory(_analysis(spark, folder).segmentation)
 
 
 def doctor_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """How few top doctors hold 50, 80 and 90 percent of revenue."""
     return segmentation.doctor_revenue_pareto(_analysis(spark, folder).segmentation)
 
 
 def territory_revenue_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each territory's revenue and share of the total."""
     return segmentation.territory_revenue_contribution(_analysis(spark, folder).segmentation)
 
 
 def hcp_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and prescriptions per doctor and month."""
     a = _analysis(spark, folder)
     return segmentation.hcp_monthly_revenue(a.feeds.hcps, a.priced)
 
 
 def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each doctor's tier in the first against the second half of the year."""
     a = _analysis(spark, folder, reuse_facts=True)
     return segmentation.tier_migration(a.feeds.hcps, a.priced)
 
@@ -125,27 +134,33 @@ def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def under_called_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-plan rows of doctors visited less than their tier recommends."""
     return _analysis(spark, folder).under_called
 
 
 def high_value_under_called(spark: SparkSession, folder: str) -> DataFrame:
+    """Under-called doctors of the top tier."""
     return _analysis(spark, folder).high_value_under_called
 
 
 def action_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors per call-plan action, most frequent first."""
     return call_plan.action_distribution(_analysis(spark, folder).call_planning)
 
 
 def tier_action_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors per combination of tier and call-plan action."""
     return call_plan.tier_action_matrix(_analysis(spark, folder).call_planning)
 
 
 def rep_call_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's aligned under-called top-tier doctors, biggest shortfall first."""
     a = _analysis(spark, folder)
     return call_plan.rep_call_worklist(a.high_value_under_called, a.feeds.assignments, a.feeds.reps)
 
 
 def inactive_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors without visits, without prescriptions, or both."""
     a = _analysis(spark, folder)
     return call_plan.inactive_doctors(a.feeds.hcps, a.feeds.calls, a.priced)
 
@@ -156,6 +171,7 @@ def call_frequency_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calls_per_hcp(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visits per doctor id of the call log."""
     return call_plan.calls_per_hcp(load_feeds(spark, folder).calls)
 
 
@@ -163,33 +179,40 @@ def calls_per_hcp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incentive_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One headline row: total payout and reps at or above target."""
     return incentives.incentive_kpis(_analysis(spark, folder).incentive_compensation)
 
 
 def rep_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Reps ranked by attainment, with payout and band."""
     return incentives.rep_leaderboard(_analysis(spark, folder).incentive_compensation)
 
 
 def pay_plan_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """What-if payouts over alternative thresholds and accelerator rates."""
     return incentives.pay_plan_scenarios(_analysis(spark, folder).attainment)
 
 
 def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rep: alignment size, calls, credited sales, attainment and pay."""
     a = _analysis(spark, folder)
     return incentives.rep_scorecard(a.feeds.reps, a.feeds.assignments, a.feeds.calls, a.incentive_compensation)
 
 
 def sales_per_rep(spark: SparkSession, folder: str) -> DataFrame:
+    """Credited revenue per rep id."""
     a = _analysis(spark, folder)
     return a.sales
 
 
 def credit_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced prescriptions once per rep aligned to the doctor."""
     a = _analysis(spark, folder)
     return pricing.credit_prescriptions(a.priced, a.feeds.assignments)
 
 
 def price_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current prescriptions of known products with price and revenue."""
     return _analysis(spark, folder).priced
 
 
@@ -197,40 +220,49 @@ def price_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product name over all months."""
     return products.product_revenue(_analysis(spark, folder).marketing)
 
 
 def top_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The product name with the most revenue."""
     return products.top_product(_analysis(spark, folder).marketing)
 
 
 def monthly_product_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month and product name."""
     return products.monthly_product_trend(_analysis(spark, folder).marketing)
 
 
 def area_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per therapeutic area."""
     return products.area_revenue(_analysis(spark, folder).marketing)
 
 
 def product_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month revenue change per product group."""
     return products.product_month_over_month(_analysis(spark, folder).marketing)
 
 
 def product_ytd_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date revenue per product group and month."""
     return products.product_ytd_revenue(_analysis(spark, folder).marketing)
 
 
 def monthly_product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of each product name within its month by revenue."""
     trend = products.monthly_product_trend(_analysis(spark, folder).marketing)
     return products.monthly_product_rank(trend)
 
 
 def new_prescribers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors first prescribing each product name, per month."""
     f = load_feeds(spark, folder)
     return products.new_prescribers_by_month(f.prescriptions, f.products)
 
 
 def product_detailing_vs_rx(spark: SparkSession, folder: str) -> DataFrame:
+    """Detailing calls and samples next to prescriptions per product and month."""
     f = load_feeds(spark, folder)
     return products.product_detailing_vs_rx(f.calls, f.prescriptions, f.products)
 
@@ -257,16 +289,19 @@ def rep_coverage_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_reps(spark: SparkSession, folder: str) -> DataFrame:
+    """One rep per doctor from its territory, or any rep as a fallback."""
     f = load_feeds(spark, folder)
     return territory.assign_reps(f.hcps, f.reps)
 
 
 def territory_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors and reps per doctor territory."""
     f = load_feeds(spark, folder)
     return territory.territory_coverage(f.hcps, f.reps)
 
 
 def territory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per territory: doctors, reps, revenue, visits and under-called top-tier doctors."""
     a = _analysis(spark, folder)
     return territory.territory_summary(
         a.planned, a.feeds.reps, a.tier_rules.top_label, a.call_rules.under_marker
@@ -277,22 +312,27 @@ def territory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_call_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rep and month: calls, doctors, samples and mean call length."""
     return activity.monthly_call_activity(load_feeds(spark, folder).calls)
 
 
 def call_duration_by_rep(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count, mean, median and maximum call length per rep."""
     return activity.call_duration_by_rep(load_feeds(spark, folder).calls)
 
 
 def late_calls_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per visit month that reached the feed late, and the worst delay."""
     return activity.late_calls_by_month(load_feeds(spark, folder).calls)
 
 
 def rep_product_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's calls per product detailed, with the share."""
     return activity.rep_product_mix(load_feeds(spark, folder).calls)
 
 
 def call_rep_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls by a rep not aligned to the visited doctor."""
     f = load_feeds(spark, folder)
     return activity.call_rep_mismatch(f.calls, f.assignments)
 
@@ -301,19 +341,23 @@ def call_rep_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The call log with each visit once."""
     return cleaning.dedupe_calls(load_feeds(spark, folder).calls)
 
 
 def current_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pairs of known doctors and reps, flagging shared doctors."""
     f = load_feeds(spark, folder)
     return cleaning.current_alignment(f.assignments, f.hcps, f.reps)
 
 
 def validate_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Referential check of every foreign id column."""
     return quality.validate_references(load_feeds(spark, folder).as_dict())
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each feed as given."""
     return quality.table_row_counts(load_feeds(spark, folder).as_dict())
 
 
@@ -328,6 +372,7 @@ def quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """One row reconciling revenue by price list, tier, product-month and rep."""
     a = _analysis(spark, folder, reuse_facts=True)
     return reports.revenue_reconciliation(
         a.priced, a.marketing, a.segment_summary, a.feeds.hcps, a.feeds.assignments, a.attainment
@@ -338,42 +383,51 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def potential_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Prescribing-potential score of every doctor."""
     return scoring.potential_score(load_feeds(spark, folder).hcps)
 
 
 def expected_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected calls and prescription baseline per doctor."""
     f = load_feeds(spark, folder)
     return scoring.expected_activity(f.hcps, f.calls)
 
 
 def call_rx_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares response of prescriptions to calls and potential score."""
     a = _analysis(spark, folder)
     return scoring.call_rx_response(a.segmentation, a.feeds.hcps, a.feeds.calls)
 
 
 def hcp_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means value clusters on revenue and patient volume."""
     return scoring.hcp_value_clusters(_analysis(spark, folder).segmentation)
 
 
 def approx_revenue_tier_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate revenue at the tier boundaries."""
     return sketches.approx_revenue_tier_cuts(_analysis(spark, folder).segmentation)
 
 
 def approx_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Value tiers from approximate cut points."""
     a = _analysis(spark, folder)
     doctors = segmentation.doctor_totals(a.feeds.hcps, a.priced)
     return sketches.approx_tiers(doctors)
 
 
 def approx_distinct_doctors_called(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct doctors per rep and month."""
     return sketches.approx_distinct_doctors_called(load_feeds(spark, folder).calls)
 
 
 def approx_call_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of call length per rep."""
     return sketches.approx_call_duration_quantiles(load_feeds(spark, folder).calls)
 
 
 def approx_top_prescribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors writing at least 1% of a product's prescriptions."""
     return sketches.approx_top_prescribers(load_feeds(spark, folder).prescriptions)
 
 
@@ -381,18 +435,22 @@ def approx_top_prescribers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the six feeds with declared schemas; report rows read, loaded and rejected."""
     return raw.load_raw_feeds(spark, folder, work_dir(spark, "landing"))
 
 
 def prepare_commercial_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned analysis tables; report rows written."""
     return publish.prepare_commercial_tables(load_feeds(spark, folder), work_dir(spark, "prepared"))
 
 
 def publish_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five result tables; report their rows."""
     return publish.publish_results(_analysis(spark, folder, reuse_facts=True), work_dir(spark, "results"))
 
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the results, write the dashboard tables; report their rows."""
     return publish.refresh_dashboard_tables(_analysis(spark, folder, reuse_facts=True), work_dir(spark, "dashboard"))
 
 
