@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,7 +192,7 @@ def stream_product_month_revenue(
     run(_start(feed_stream(spark, landing_dir, "prescriptions"), out_dir, "append", apply))
     try:
         return spark.read.schema(schemas.MARKETING_ANALYTICS).parquet(result).select(*MARKETING_COLUMNS)
-    except Exception:  # nothing was delivered
+    except AnalysisException:  # nothing was delivered
         return spark.createDataFrame([], schemas.MARKETING_ANALYTICS)
 
 
@@ -272,23 +273,22 @@ def stream_tier_refresh(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
         fresh = current_prescriptions(batch.select(*KEYED_COLUMNS)).withColumn("bucket", _bucket())
-        buckets = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
-        if not buckets:
+        if fresh.isEmpty():
             return
         try:
-            stored = session.read.parquet(rows_path).filter(F.col("bucket").isin(buckets))
-            combined = stored.select(*KEYED_COLUMNS, "bucket").unionByName(fresh)
-        except Exception:  # first batch: no stored rows yet
-            combined = fresh
-        merged = reliable_checkpoint(
-            current_prescriptions(combined.select(*KEYED_COLUMNS)).withColumn("bucket", _bucket())
-        )
+            stored = session.read.parquet(rows_path)
+            touched = stored.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
+            combined = touched.select(*KEYED_COLUMNS).unionByName(fresh.select(*KEYED_COLUMNS))
+        except AnalysisException:  # first batch: nothing stored yet
+            combined = fresh.select(*KEYED_COLUMNS)
+        # Every current row of the touched buckets, materialised before those
+        # partitions are overwritten.
+        merged = reliable_checkpoint(current_prescriptions(combined).withColumn("bucket", _bucket()))
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(rows_path)
-        touched = session.read.parquet(rows_path).filter(F.col("bucket").isin(buckets))
         totals = (
-            price_current(touched.select(*KEYED_COLUMNS), products)
+            price_current(merged.select(*KEYED_COLUMNS), products)
             .groupBy("hcp_id")
             .agg(F.sum("revenue_usd").alias("total_revenue"), F.sum("rx_count").alias("total_rx"))
             .withColumn("bucket", _bucket())
@@ -303,7 +303,7 @@ def stream_tier_refresh(
     run(_start(feed_stream(spark, landing_dir, "prescriptions"), out_dir, "append", apply))
     try:
         return spark.read.schema(schemas.HCP_SEGMENTATION).parquet(published)
-    except Exception:  # nothing delivered yet: every doctor at zero
+    except AnalysisException:  # nothing delivered yet: every doctor at zero
         return assign_tiers(doctor_totals(hcps, _empty_priced(spark)), rules).select(*SEGMENTATION_COLUMNS)
 
 
