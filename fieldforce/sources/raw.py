@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldforce import schemas
 from fieldforce.sources.feeds import FEED_NAMES, feed_path, read_feed
+from fieldforce.sources.tables import replace_table
 
 MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
@@ -24,28 +25,30 @@ def rejection_reason(name: str) -> F.Column:
     return reason
 
 
-def land_feed(spark: SparkSession, name: str, source: str, out_dir: str) -> tuple[str, str]:
-    """Write the loadable rows of one feed as a table and its rejects to quarantine.
+def land_feed(spark: SparkSession, name: str, source: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land one feed as the named table ``landed_<name>`` and its rejects as ``quarantine_<name>``.
 
-    Returns the folders of the landed table and of the quarantined rows. Both writes
-    replace an earlier load, so a rerun or a restart after a stop ends in the same state.
+    The tables' files live under ``out_dir``. Both writes replace an earlier load, so
+    a rerun or a restart after a stop ends in the same state. Rejected rows keep
+    their values as JSON text next to the reason. Returns scans of both tables.
     """
     raw = read_feed(spark, source, name)
     flagged = raw.withColumn("_reason", rejection_reason(name))
-    landed = f"{out_dir}/{name}"
-    rejected = f"{out_dir}/quarantine/{name}"
-    flagged.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(landed)
-    (
-        flagged.filter(F.col("_reason").isNotNull())
-        .select(F.to_json(F.struct(*schemas.FEEDS[name].fieldNames())).alias("row"), F.col("_reason").alias("reason"))
-        .write.mode("overwrite")
-        .parquet(rejected)
+    landed = replace_table(
+        flagged.filter(F.col("_reason").isNull()).drop("_reason"), f"landed_{name}", f"{out_dir}/{name}"
+    )
+    rejected = replace_table(
+        flagged.filter(F.col("_reason").isNotNull()).select(
+            F.to_json(F.struct(*schemas.FEEDS[name].fieldNames())).alias("row"), F.col("_reason").alias("reason")
+        ),
+        f"quarantine_{name}",
+        f"{out_dir}/quarantine/{name}",
     )
     return landed, rejected
 
 
 def load_raw_feeds(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Land all six feeds of ``folder`` under ``out_dir`` and report the counts.
+    """Land all six feeds of ``folder`` as named tables under ``out_dir``; report the counts.
 
     One row per feed: rows read, rows loaded (rows in the landed table) and rows
     rejected (rows in its quarantine); nothing is trimmed, re-cased or de-duplicated.
@@ -53,8 +56,8 @@ def load_raw_feeds(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     parts = []
     for name in FEED_NAMES:
         landed, rejected = land_feed(spark, name, feed_path(folder, name), out_dir)
-        loaded = spark.read.schema(schemas.FEEDS[name]).parquet(landed).agg(F.count("*").alias("rows_loaded"))
-        bad = spark.read.parquet(rejected).agg(F.count("*")).scalar()
+        loaded = landed.agg(F.count("*").alias("rows_loaded"))
+        bad = rejected.agg(F.count("*")).scalar()
         parts.append(
             loaded.select(
                 F.lit(name).alias("table_name"),

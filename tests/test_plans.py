@@ -114,3 +114,17 @@ def test_streamed_revenue_and_tiers_survive_a_restart(spark, tmp_path):
     tiers = streaming.stream_tier_refresh(spark, landing, hcps_df, products_df, out_tiers)
     got = {r.hcp_id: (r.total_revenue, r.hcp_segment[:6]) for r in tiers.collect()}
     assert got == {"H2": (400, "Tier 1"), "H1": (100, "Tier 1"), "H3": (30, "Tier 2"), "H4": (10, "Tier 3")}
+
+
+def test_landed_feeds_are_named_tables_with_a_quarantine(spark, tmp_path):
+    from fieldforce.sources.raw import load_raw_feeds
+
+    folder = str(data_root() / "odd")
+    counts = {r.table_name: r for r in load_raw_feeds(spark, folder, str(tmp_path / "landing")).collect()}
+    for name, row in counts.items():
+        assert spark.table(f"landed_{name}").count() == row.rows_loaded
+        assert spark.table(f"quarantine_{name}").count() == row.rows_rejected
+    reasons = {r.reason for r in spark.table("quarantine_calls").select("reason").distinct().collect()}
+    assert reasons <= {"missing call_id", "missing hcp_id", "missing received_at"}
+    month = dict(spark.table("landed_prescriptions").dtypes)["month"]
+    assert month == "string"
