@@ -177,3 +177,26 @@ def test_value_clusters_are_a_lloyd_fixed_point(spark, dataset):
     dist = np.stack([((feats - centres[k]) ** 2).sum(axis=1) for k in keys], axis=1)
     own = dist[np.arange(len(rows)), [keys.index(k) for k in labels]]
     assert np.all(own <= dist.min(axis=1) + 1e-6)
+
+
+def test_approx_tiers_split_a_huge_tie_by_sample(spark):
+    """Two thirds of the doctors tied at zero revenue straddle a boundary (made-up data)."""
+    from pyspark.sql import functions as F
+
+    from fieldforce.operators.sketches import approx_tiers
+
+    n = 30_000
+    doctors = spark.range(n).select(
+        F.format_string("H%06d", F.col("id")).alias("hcp_id"),
+        F.when(F.col("id") % 3 != 0, F.lit(0)).otherwise(F.col("id") * 7 % 1000 + 1).cast("long").alias("total_revenue"),
+    )
+    got = approx_tiers(doctors, sample_size=5_000).collect()
+    order = sorted(got, key=lambda r: (-r.total_revenue, r.hcp_id))
+    q, m = divmod(n, 3)
+    bounds = [q + (1 if m > 0 else 0), 2 * q + min(m, 2)]
+    for pos, r in enumerate(order, start=1):
+        exact = 1 if pos <= bounds[0] else 2 if pos <= bounds[1] else 3
+        if int(r.hcp_segment[5]) != exact:
+            assert min(abs(pos - n / 3), abs(pos - 2 * n / 3)) <= 0.01 * n
+    sizes = [sum(1 for r in got if r.hcp_segment.startswith(f"Tier {t}")) for t in (1, 2, 3)]
+    assert all(abs(s - n / 3) <= 0.01 * n + 1 for s in sizes)
