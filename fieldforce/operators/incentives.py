@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldforce.functions.columns import round_half_even_1dp
+from fieldforce.functions.columns import pct_half_up, round_half_even_1dp
 from fieldforce.operators.cleaning import distinct_call_ids
 from fieldforce.operators.ranking import global_rank
 from fieldforce.rules import DEFAULT_PAY_PLAN, PayPlan
@@ -202,3 +202,40 @@ def rep_scorecard(reps: DataFrame, assignments: DataFrame, calls: DataFrame, ic:
             "ic_tier",
         )
     )
+
+
+def rep_workload(planned: DataFrame, assignments: DataFrame, reps: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per rep: visits the plan asks for across the aligned doctors against visits made.
+
+    ``recommended_visits`` sums the yearly targets of the rep's aligned known doctors
+    (a shared doctor counts in full for each of its reps); ``visits_made`` counts the
+    rep's distinct calls, and ``visits_to_aligned`` those to aligned doctors. A rep
+    far below its recommendation is overloaded or under-active.
+    """
+    pairs = assignments.select("hcp_id", "rep_id").distinct()
+    load = (
+        pairs.join(planned.select("hcp_id", "recommended_annual_calls"), "hcp_id")
+        .groupBy("rep_id")
+        .agg(
+            F.count("*").alias("aligned_doctors"),
+            F.sum("recommended_annual_calls").alias("recommended_visits"),
+        )
+    )
+    visits = distinct_call_ids(calls.filter(F.col("rep_id").isNotNull()), "hcp_id", "rep_id")
+    aligned_flag = pairs.withColumn("_aligned", F.lit(True))
+    made = (
+        visits.join(aligned_flag, ["hcp_id", "rep_id"], "left")
+        .groupBy("rep_id")
+        .agg(F.count("*").alias("visits_made"), F.count_if(F.col("_aligned").isNotNull()).alias("visits_to_aligned"))
+    )
+    joined = reps.select("rep_id").join(load, "rep_id", "left").join(made, "rep_id", "left")
+    recommended = F.coalesce("recommended_visits", F.lit(0)).cast("long")
+    done = F.coalesce("visits_to_aligned", F.lit(0)).cast("long")
+    return joined.select(
+        "rep_id",
+        F.coalesce("aligned_doctors", F.lit(0)).cast("long").alias("aligned_doctors"),
+        recommended.alias("recommended_visits"),
+        F.coalesce("visits_made", F.lit(0)).cast("long").alias("visits_made"),
+        done.alias("visits_to_aligned"),
+        F.when(recommended > 0, pct_half_up(done, recommended)).alias("pct_of_recommended"),
+    )

@@ -199,6 +199,12 @@ def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return incentives.rep_scorecard(a.feeds.reps, a.feeds.assignments, a.feeds.calls, a.incentive_compensation)
 
 
+def rep_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rep: recommended visits of the aligned doctors against visits made."""
+    a = _analysis(spark, folder)
+    return incentives.rep_workload(a.planned, a.feeds.assignments, a.feeds.reps, a.feeds.calls)
+
+
 def sales_per_rep(spark: SparkSession, folder: str) -> DataFrame:
     """Credited revenue per rep id."""
     a = _analysis(spark, folder)
