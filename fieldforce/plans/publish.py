@@ -105,11 +105,35 @@ def refresh_dashboard_tables(analysis: CommercialAnalysis, out_dir: str) -> Data
     return written_counts(spark, dashboard_dir, DASHBOARD_NAMES)
 
 
-def prepare_commercial_tables(feeds: Feeds, out_dir: str) -> DataFrame:
+# Prepared tables keyed by doctor; bucketing them on hcp_id co-locates their joins
+# and per-doctor aggregates.
+DOCTOR_KEYED = ("hcps", "calls", "prescriptions")
+
+
+def write_named_table(df: DataFrame, name: str, path: str, buckets: int | None = None) -> None:
+    """Replace the named Parquet table ``name`` stored at ``path``.
+
+    With ``buckets`` the rows are hash-bucketed and sorted on ``hcp_id``: Spark then
+    reads the table already partitioned by doctor, so grouping by doctor or joining
+    two tables bucketed the same way needs no shuffle.
+    """
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    if buckets:
+        writer = writer.bucketBy(buckets, "hcp_id").sortBy("hcp_id")
+    writer.saveAsTable(name)
+
+
+def prepare_commercial_tables(
+    feeds: Feeds, out_dir: str, table_prefix: str | None = None, doctor_buckets: int | None = None
+) -> DataFrame:
     """Write the analysis tables from the raw feeds and return rows written per table.
 
     Calls once per visit, current priced prescriptions, scored doctors, and reps with
-    credited sales and attainment.
+    credited sales and attainment. With ``table_prefix`` the tables are also named
+    (``<prefix><table>``), and with ``doctor_buckets`` the doctor-keyed ones are
+    bucketed on ``hcp_id``: the feeds are then de-duplicated and shuffled once, and
+    analyses run on the prepared tables (the operators take them directly) without
+    shuffling the facts again.
     """
     spark = feeds.hcps.sparkSession
     analysis = CommercialAnalysis(feeds, reuse_facts=True)
@@ -122,5 +146,10 @@ def prepare_commercial_tables(feeds: Feeds, out_dir: str) -> DataFrame:
         "prescriptions": analysis.priced,
     }
     for name, df in tables.items():
-        write_table(df, f"{out_dir}/{name}")
+        path = f"{out_dir}/{name}"
+        if table_prefix is None:
+            write_table(df, path)
+        else:
+            buckets = doctor_buckets if name in DOCTOR_KEYED else None
+            write_named_table(df, f"{table_prefix}{name}", path, buckets)
     return written_counts(spark, out_dir, tuple(tables))

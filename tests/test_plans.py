@@ -128,3 +128,20 @@ def test_landed_feeds_are_named_tables_with_a_quarantine(spark, tmp_path):
     assert reasons <= {"missing call_id", "missing hcp_id", "missing received_at"}
     month = dict(spark.table("landed_prescriptions").dtypes)["month"]
     assert month == "string"
+
+
+def test_bucketed_prepared_tables_need_no_shuffle_per_doctor(spark, folder, tmp_path, capsys):
+    from fieldforce.operators.pricing import revenue_per_doctor
+    from fieldforce.operators.segmentation import doctor_totals
+    from fieldforce.plans.publish import prepare_commercial_tables
+
+    counts = prepare_commercial_tables(load_feeds(spark, folder), str(tmp_path / "prepared"), "prep_", 8).collect()
+    assert {r.table_name for r in counts} == {"products", "reps", "hcps", "calls", "prescriptions"}
+    priced = spark.table("prep_prescriptions")
+    hcps = spark.table("prep_hcps").drop("rx_potential_score")
+    text = plan_text(revenue_per_doctor(priced), capsys)
+    assert "Exchange" not in text
+    # The same doctor totals as from the raw feeds, without shuffling the facts.
+    raw = CommercialAnalysis(load_feeds(spark, folder))
+    expected = sorted(doctor_totals(raw.feeds.hcps, raw.priced).collect())
+    assert sorted(doctor_totals(hcps, priced).collect()) == expected
