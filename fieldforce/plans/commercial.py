@@ -110,3 +110,66 @@ class CommercialAnalysis:
     @cached_property
     def high_value_under_called(self) -> DataFrame:
         return call_plan.high_value_under_called(self.call_planning, self.tier_rules, self.call_rules)
+
+
+@dataclass
+class PreparedAnalysis(CommercialAnalysis):
+    """The same analyses over tables written by ``prepare_commercial_tables``.
+
+    The prescriptions are already current and priced, and the reps already carry
+    credited sales and attainment, so nothing re-reads or re-shuffles the raw feeds.
+    When the prepared doctor-keyed tables are bucketed on ``hcp_id``, per-doctor
+    aggregates and joins read co-located data.
+    """
+
+    prepared_prescriptions: DataFrame | None = None
+    prepared_reps: DataFrame | None = None
+
+    @classmethod
+    def from_tables(
+        cls, spark, prefix: str, assignments: DataFrame | None = None, **rules
+    ) -> PreparedAnalysis:
+        """Analyses over the named tables ``<prefix>products``, ``reps``, ``hcps``,
+        ``calls`` and ``prescriptions``; ``assignments`` is only needed by reports
+        that look at the alignment itself."""
+        from fieldforce import schemas
+
+        def base(name: str) -> DataFrame:
+            return spark.table(f"{prefix}{name}").select(*schemas.FEEDS[name].fieldNames())
+
+        empty_rx = spark.createDataFrame([], schemas.PRESCRIPTIONS)
+        feeds = Feeds(
+            products=base("products"),
+            reps=base("reps"),
+            hcps=base("hcps"),
+            assignments=assignments if assignments is not None else spark.createDataFrame([], schemas.ASSIGNMENTS),
+            calls=base("calls"),
+            prescriptions=empty_rx,
+        )
+        return cls(
+            feeds,
+            prepared_prescriptions=spark.table(f"{prefix}prescriptions"),
+            prepared_reps=spark.table(f"{prefix}reps"),
+            **rules,
+        )
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return self.prepared_prescriptions.select("hcp_id", "product_id", "month", "rx_count")
+
+    @cached_property
+    def named(self) -> DataFrame:
+        names = products.catalogue(self.feeds.products).select("product_id", "product_name", "therapeutic_area")
+        return self.prepared_prescriptions.join(names, "product_id")
+
+    @cached_property
+    def priced(self) -> DataFrame:
+        return self.prepared_prescriptions.select(
+            "hcp_id", "product_id", "month", "rx_count", "list_price_usd", "revenue_usd"
+        )
+
+    @cached_property
+    def attainment(self) -> DataFrame:
+        return self.prepared_reps.select(
+            "rep_id", "rep_name", "territory", "tenure_years", "annual_target_usd", "actual_sales_usd", "attainment_pct"
+        )

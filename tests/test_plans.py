@@ -145,3 +145,18 @@ def test_bucketed_prepared_tables_need_no_shuffle_per_doctor(spark, folder, tmp_
     raw = CommercialAnalysis(load_feeds(spark, folder))
     expected = sorted(doctor_totals(raw.feeds.hcps, raw.priced).collect())
     assert sorted(doctor_totals(hcps, priced).collect()) == expected
+
+
+def test_publishing_from_prepared_tables_matches_the_feeds(spark, folder, tmp_path):
+    from fieldforce.plans.commercial import PreparedAnalysis
+    from fieldforce.plans.publish import prepare_commercial_tables
+
+    feeds = load_feeds(spark, folder)
+    prepare_commercial_tables(feeds, str(tmp_path / "prepared"), "prepd_", 4)
+    raw_out, prep_out = str(tmp_path / "raw"), str(tmp_path / "prep")
+    publish.publish_results(CommercialAnalysis(feeds), raw_out)
+    publish.publish_results(PreparedAnalysis.from_tables(spark, "prepd_"), prep_out)
+    for name in publish.RESULT_NAMES:
+        a = sorted(spark.read.parquet(f"{raw_out}/{name}").collect())
+        b = sorted(spark.read.parquet(f"{prep_out}/{name}").collect())
+        assert a == b, name
