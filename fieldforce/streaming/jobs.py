@@ -40,6 +40,9 @@ from fieldforce.streaming.sources import feed_stream
 
 BatchFn = Callable[[DataFrame, int], None]
 
+# Keyed results get a new base snapshot every this many micro-batches.
+COMPACT_EVERY = 50
+
 
 def run(query: StreamingQuery) -> None:
     """Wait until the query has processed everything available, then surface errors."""
@@ -69,7 +72,9 @@ def distinct_visits(calls: DataFrame) -> DataFrame:
 CALL_COUNTS = T.StructType([T.StructField("hcp_id", T.StringType()), T.StructField("call_count", T.LongType())])
 
 
-def stream_call_counts(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+def stream_call_counts(
+    spark: SparkSession, landing_dir: str, out_dir: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Per-doctor distinct call counts kept current as the call log streams in."""
     table = f"{out_dir}/call_counts"
     counts = (
@@ -77,7 +82,10 @@ def stream_call_counts(spark: SparkSession, landing_dir: str, out_dir: str) -> D
         .groupBy("hcp_id")
         .agg(F.count("*").alias("call_count"))
     )
-    run(_start(counts, out_dir, "update", lambda batch, batch_id: write_batch_rows(batch, batch_id, table)))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch_rows(batch, batch_id, table, ["hcp_id"], compact_every)
+
+    run(_start(counts, out_dir, "update", apply))
     return read_latest(spark, table, ["hcp_id"], CALL_COUNTS)
 
 
@@ -115,7 +123,7 @@ def stream_call_plan_status(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_rows(_plan_rows(fixed, batch, rules), batch_id, table)
+        write_batch_rows(_plan_rows(fixed, batch, rules), batch_id, table, ["hcp_id"], COMPACT_EVERY)
 
     run(_start(counts, out_dir, "update", apply))
     return read_latest(spark, table, ["hcp_id"], schemas.CALL_PLANNING)
@@ -235,7 +243,7 @@ def stream_rep_weekly_calls(
             F.col("calls").cast("long"),
             F.size("_doctors").cast("long").alias("doctors_called"),
         )
-        write_batch_rows(rows, batch_id, table)
+        write_batch_rows(rows, batch_id, table, ["rep_id", "week_start"], COMPACT_EVERY)
 
     run(_start(weekly, out_dir, "update", apply))
     return read_latest(spark, table, ["rep_id", "week_start"], WEEKLY)

@@ -3,6 +3,12 @@
 Each micro-batch writes its changed rows into its own ``batch_id`` partition with
 dynamic partition overwrite, so a replayed batch replaces its own earlier attempt
 and never adds rows twice. Reading keeps, per key, the row of the highest batch.
+
+Every ``compact_every`` batches the current rows are written as a new base snapshot
+(``<table>_base/v=<batch>``). Readers take the newest snapshot plus only the batch
+partitions after it, so reads stop growing with the number of batches. Snapshots
+are versioned rather than replaced: a replayed batch or compaction rewrites only its
+own version, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -14,11 +20,71 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldforce.session import reliable_checkpoint
+
 BATCH_COLUMN = "batch_id"
+VERSION_COLUMN = "v"
+
+
+def _base_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_base"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.schema  # resolves the path
+    except AnalysisException:
+        return None
+    return df
+
 
+def _stored_rows(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Newest snapshot plus the batch partitions written after it (with ``batch_id``)."""
+    deltas = _read(spark, table_path)
+    base = _read(spark, _base_path(table_path))
+    if base is None:
+        return deltas
+    newest = base.agg(F.max(VERSION_COLUMN)).first()[0]  # one number per table
+    snapshot = base.filter(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
+    if deltas is None:
+        return snapshot
+    return snapshot.unionByName(deltas.filter(F.col(BATCH_COLUMN) > newest))
 
-def write_batch_rows(rows: DataFrame, batch_id: int, table_path: str) -> None:
-    """Replace this batch's partition of the keyed table with ``rows``."""
+
+def _latest(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the highest batch (a key changes at most once per batch)."""
+    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+    return stored.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
+
+
+def compact(spark: SparkSession, table_path: str, keys: Sequence[str], batch_id: int) -> None:
+    """Write the current rows as snapshot ``v=batch_id`` of the table."""
+    stored = _stored_rows(spark, table_path)
+    if stored is None:
+        return
+    current = reliable_checkpoint(_latest(stored, keys))
+    (
+        current.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(VERSION_COLUMN)
+        .parquet(_base_path(table_path))
+    )
+
+
+def write_batch_rows(
+    rows: DataFrame,
+    batch_id: int,
+    table_path: str,
+    keys: Sequence[str] = (),
+    compact_every: int = 0,
+) -> None:
+    """Replace this batch's partition of the keyed table with ``rows``.
+
+    With ``compact_every`` and ``keys``, every ``compact_every``-th batch also writes
+    a new base snapshot.
+    """
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -26,22 +92,14 @@ def write_batch_rows(rows: DataFrame, batch_id: int, table_path: str) -> None:
         .partitionBy(BATCH_COLUMN)
         .parquet(table_path)
     )
+    if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
+        compact(rows.sparkSession, table_path, keys, batch_id)
 
 
 def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Current rows of the keyed table: per key, the row written by the latest batch.
-
-    The window is per key, and a key changes at most once per batch.
-    """
+    """Current rows of the keyed table: per key, the row written by the latest batch."""
     columns = [f.name for f in schema.fields]
-    try:
-        stored = spark.read.parquet(table_path)
-        stored.schema  # resolves the path
-    except AnalysisException:
+    stored = _stored_rows(spark, table_path)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        stored.withColumn("_n", F.row_number().over(latest))
-        .filter(F.col("_n") == 1)
-        .select(*[F.col(c).cast(schema[c].dataType) for c in columns])
-    )
+    return _latest(stored, keys).select(*[F.col(c).cast(schema[c].dataType) for c in columns])

@@ -160,3 +160,23 @@ def test_publishing_from_prepared_tables_matches_the_feeds(spark, folder, tmp_pa
         a = sorted(spark.read.parquet(f"{raw_out}/{name}").collect())
         b = sorted(spark.read.parquet(f"{prep_out}/{name}").collect())
         assert a == b, name
+
+
+def test_keyed_results_compact_and_replay_safely(spark, tmp_path):
+    # Made-up call deliveries in three rounds, compacting after every second batch.
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    rounds = [
+        [call("C1", "H1"), call("C2", "H2")],
+        [call("C3", "H1"), call("C1", "H1")],
+        [call("C4", "H3"), call("C5", "H1")],
+    ]
+    for rows in rounds:
+        frame(spark, "calls", rows).coalesce(1).write.mode("append").parquet(landing)
+        got = streaming.stream_call_counts(spark, landing, out, compact_every=2)
+    assert {r.hcp_id: r.call_count for r in got.collect()} == {"H1": 3, "H2": 1, "H3": 1}
+    from fieldforce.streaming.keyed import compact, read_latest
+
+    compact(spark, f"{out}/call_counts", ["hcp_id"], 2)  # a replayed compaction changes nothing
+    again = read_latest(spark, f"{out}/call_counts", ["hcp_id"], streaming.CALL_COUNTS)
+    assert sorted(again.collect()) == sorted(got.collect())
+    assert spark.read.parquet(f"{out}/call_counts_base").select("v").distinct().count() >= 1
