@@ -43,17 +43,29 @@ def tile_of_rank(rank: str, total: str, tiles: int) -> Column:
     )
 
 
+def sorted_layout(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` range-sorted on ``order``, materialised, with ``_part`` and ``_row``.
+
+    ``_part`` is the sort partition and ``_row`` the position inside it; both come
+    from ``monotonically_increasing_id`` taken right after the sort, and the
+    checkpoint fixes them for every later pass.
+    """
+    tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    layout = reliable_checkpoint(tagged)
+    return (
+        layout.withColumn("_part", F.shiftright("_pos", _ROW_BITS))
+        .withColumn("_row", F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+        .drop("_pos")
+    )
+
+
 def global_rank(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add ``_rank`` (1..N, distinct) and ``_total`` (N) following ``order``.
 
     ``order`` must be a total order. Only the per-partition counts (one row per sort
     partition) pass through a single task.
     """
-    tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-    layout = reliable_checkpoint(tagged)
-    layout = layout.withColumn("_part", F.shiftright("_pos", _ROW_BITS)).withColumn(
-        "_row", F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    )
+    layout = sorted_layout(df, order)
     counts = layout.groupBy("_part").agg(F.count("*").alias("_n"))
     ordered_parts = Window.orderBy("_part")
     offsets = counts.select(
@@ -66,7 +78,7 @@ def global_rank(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     # One row per sort partition: a bounded table, safe to broadcast.
     ranked = layout.join(F.broadcast(offsets), "_part")
     return ranked.withColumn("_rank", F.col("_offset") + F.col("_row") + F.lit(1)).drop(
-        "_pos", "_part", "_row", "_offset"
+        "_part", "_row", "_offset"
     )
 
 
@@ -89,11 +101,7 @@ def running_totals(df: DataFrame, order: Sequence[Column], columns: Sequence[str
     Running sums inside a sort partition use a window over that partition only; the
     sums of earlier partitions come from the bounded per-partition table.
     """
-    tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-    layout = reliable_checkpoint(tagged)
-    layout = layout.withColumn("_part", F.shiftright("_pos", _ROW_BITS)).withColumn(
-        "_row", F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    )
+    layout = sorted_layout(df, order)
     aggs = [F.count("*").alias("_n")] + [F.coalesce(F.sum(c), F.lit(0)).alias(f"_s_{c}") for c in columns]
     per_part = layout.groupBy("_part").agg(*aggs)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,7 +120,7 @@ def running_totals(df: DataFrame, order: Sequence[Column], columns: Sequence[str
         ranked = ranked.withColumn(
             f"_cum_{c}", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))
         )
-    return ranked.drop("_pos", "_part", "_row", "_offset", *[f"_off_{c}" for c in columns])
+    return ranked.drop("_part", "_row", "_offset", *[f"_off_{c}" for c in columns])
 
 
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
