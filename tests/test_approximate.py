@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from fieldforce.plans import jobs
 from tests.conftest import data_root, duck_views
 
 
-@pytest.fixture(scope="module", params=("sf0.001", "odd"))
+@pytest.fixture(scope="module", params=tuple(os.environ.get("APPROX_SETS", "sf0.001,odd").split(",")))
 def dataset(request, spark):
     folder = data_root() / request.param
     seg = jobs.hcp_segmentation(spark, str(folder)).collect()
