@@ -17,6 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def _context(spark: SparkSession):
+    """The driver-side SparkContext, or None under Spark Connect (which has none)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions raise here
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -24,22 +32,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only a local-mode session without one gets a private temporary folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    context = _context(spark)
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if context is not None and context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current is not None:
-        return current
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if context is not None and context.getCheckpointDir() is not None:
+        return context.getCheckpointDir()
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
+    if context is None or not (master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
         )
     folder = tempfile.mkdtemp(prefix="fieldforce-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
