@@ -8,6 +8,7 @@ without repeated rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,19 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> None:
+    """Write independent tables concurrently, each to ``<out_dir>/<name>``.
+
+    Each write is its own Spark job; submitting several at once lets the scheduler
+    fill the cluster while one job is in a narrow stage. A failure in any write is
+    raised once all have finished or failed.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_table, df, f"{out_dir}/{name}") for name, df in tables.items()]
+        for future in futures:
+            future.result()
+
+
 def written_counts(spark: SparkSession, out_dir: str, names: tuple[str, ...]) -> DataFrame:
     """``table_name, row_count`` of tables already written under ``out_dir``, in order."""
     parts = [
@@ -60,8 +74,7 @@ def publish_results(analysis: CommercialAnalysis, out_dir: str) -> DataFrame:
         "marketing_analytics": analysis.marketing,
         "segment_summary": analysis.segment_summary,
     }
-    for name, df in results.items():
-        write_table(df.select(*schemas.RESULTS[name].fieldNames()), f"{out_dir}/{name}")
+    write_tables({name: df.select(*schemas.RESULTS[name].fieldNames()) for name, df in results.items()}, out_dir)
     return written_counts(spark, out_dir, RESULT_NAMES)
 
 
@@ -100,8 +113,7 @@ def refresh_dashboard_tables(analysis: CommercialAnalysis, out_dir: str) -> Data
     publish_results(analysis, published_dir)
     tables = dashboard_tables(read_results(spark, published_dir))
     dashboard_dir = f"{out_dir}/dashboard"
-    for name in DASHBOARD_NAMES:
-        write_table(tables[name], f"{dashboard_dir}/{name}")
+    write_tables({name: tables[name] for name in DASHBOARD_NAMES}, dashboard_dir)
     return written_counts(spark, dashboard_dir, DASHBOARD_NAMES)
 
 
@@ -145,11 +157,10 @@ def prepare_commercial_tables(
         "calls": dedupe_calls(feeds.calls),
         "prescriptions": analysis.priced,
     }
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        if table_prefix is None:
-            write_table(df, path)
-        else:
+    if table_prefix is None:
+        write_tables(tables, out_dir)
+    else:
+        for name, df in tables.items():
             buckets = doctor_buckets if name in DOCTOR_KEYED else None
-            write_named_table(df, f"{table_prefix}{name}", path, buckets)
+            write_named_table(df, f"{table_prefix}{name}", f"{out_dir}/{name}", buckets)
     return written_counts(spark, out_dir, tuple(tables))
