@@ -1,7 +1,7 @@
 """Run one job over a folder of feeds and write its result.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m fieldforce \\
-        hcp_segmentation <feeds folder> <output folder> [--format parquet|csv]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files fieldforce.zip \\
+        fieldforce/__main__.py hcp_segmentation <feeds folder> <output folder> [--format csv]
 
 ``python -m fieldforce --list`` prints the available jobs.
 """
