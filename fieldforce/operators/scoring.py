@@ -93,7 +93,11 @@ def least_squares_plane(obs: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
 
 
 def call_rx_response(seg: DataFrame, hcps: DataFrame, calls: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Least-squares response of each doctor's yearly prescriptions to calls and score."""
+    """Least-squares response of each doctor's yearly prescriptions to calls and score.
+
+    ``seg`` needs ``hcp_id`` and ``total_rx`` per doctor (segmentation rows or plain
+    doctor totals).
+    """
     scored = potential_score(hcps, weights).filter(F.col("rx_potential_score").isNotNull())
     obs = (
         scored.join(seg.select("hcp_id", "total_rx"), "hcp_id")

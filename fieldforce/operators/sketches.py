@@ -9,7 +9,7 @@ from fieldforce.functions.columns import label_for_tile, month_of
 from fieldforce.operators.activity import timed_calls
 from fieldforce.operators.cleaning import current_prescriptions
 from fieldforce.rules import DEFAULT_TIERS, TierRules
-from fieldforce.session import bounded_broadcast
+from fieldforce.session import bounded_broadcast, reliable_checkpoint
 
 # Rank accuracy of percentile_approx: rank error at most N / ACCURACY.
 ACCURACY = 10_000
@@ -39,7 +39,8 @@ def approx_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS, sample_si
     Doctors strictly between cuts get their tier without any ordering work.
     """
     tiles = rules.tiles
-    base = doctors.select("hcp_id", "total_revenue")
+    # Doctor totals are read by every pass below; materialise them once.
+    base = reliable_checkpoint(doctors.select("hcp_id", "total_revenue"))
     quantiles = [1.0 - b / tiles for b in range(1, tiles)]
     cuts = base.agg(F.percentile_approx("total_revenue", quantiles, ACCURACY).alias("q")).first()["q"]
     if not cuts:

@@ -402,7 +402,8 @@ def expected_activity(spark: SparkSession, folder: str) -> DataFrame:
 def call_rx_response(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares response of prescriptions to calls and potential score."""
     a = _analysis(spark, folder)
-    return scoring.call_rx_response(a.segmentation, a.feeds.hcps, a.feeds.calls)
+    totals = segmentation.doctor_totals(a.feeds.hcps, a.priced)  # the fit needs no tiers
+    return scoring.call_rx_response(totals, a.feeds.hcps, a.feeds.calls)
 
 
 def hcp_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,7 +413,8 @@ def hcp_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_revenue_tier_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate revenue at the tier boundaries."""
-    return sketches.approx_revenue_tier_cuts(_analysis(spark, folder).segmentation)
+    a = _analysis(spark, folder)
+    return sketches.approx_revenue_tier_cuts(segmentation.doctor_totals(a.feeds.hcps, a.priced))
 
 
 def approx_tiers(spark: SparkSession, folder: str) -> DataFrame:
