@@ -110,12 +110,14 @@ def top_doctors_per_territory(spark: SparkSession, folder: str) -> DataFrame:
 
 def doctor_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """How few top doctors hold 50, 80 and 90 percent of revenue."""
-    return segmentation.doctor_revenue_pareto(_analysis(spark, folder).segmentation)
+    a = _analysis(spark, folder)
+    return segmentation.doctor_revenue_pareto(segmentation.doctor_totals(a.feeds.hcps, a.priced))
 
 
 def territory_revenue_contribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each territory's revenue and share of the total."""
-    return segmentation.territory_revenue_contribution(_analysis(spark, folder).segmentation)
+    a = _analysis(spark, folder)
+    return segmentation.territory_revenue_contribution(segmentation.doctor_totals(a.feeds.hcps, a.priced))
 
 
 def hcp_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
