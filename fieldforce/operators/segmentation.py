@@ -182,19 +182,18 @@ def doctor_revenue_pareto(seg: DataFrame, thresholds: tuple[int, ...] = (50, 80,
         for t in thresholds
     ]
     stats = ordered.agg(F.max("_total").alias("n"), F.max("_all_total_revenue").alias("rev"), *reached)
-    n_doctors = seg.agg(F.count("*")).scalar()
     rows = []
     for t in thresholds:
         needed = F.when(F.coalesce(F.col("rev"), F.lit(0)) == 0, F.lit(0)).otherwise(F.col(f"t{t}"))
         rows.append(
-            F.struct(F.lit(t).cast("long").alias("threshold_pct"), needed.cast("long").alias("doctors_needed"))
+            F.struct(
+                F.lit(t).cast("long").alias("threshold_pct"),
+                needed.cast("long").alias("doctors_needed"),
+                pct_half_up(needed, F.col("n")).alias("pct_of_doctors"),
+            )
         )
-    exploded = stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-    return exploded.select(
-        "threshold_pct",
-        "doctors_needed",
-        pct_half_up(F.col("doctors_needed"), n_doctors).alias("pct_of_doctors"),
-    )
+    # n is NULL without doctors, which leaves the percentage NULL.
+    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def hcp_monthly_revenue(hcps: DataFrame, priced: DataFrame) -> DataFrame:

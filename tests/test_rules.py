@@ -247,3 +247,15 @@ def test_rank_within_groups_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = {r.k: r.rn for r in df.select("k", F.row_number().over(w).alias("rn")).collect()}
     assert got == want
+
+
+def test_pareto_on_no_doctors_and_on_zero_revenue(spark):
+    empty = spark.createDataFrame([], "hcp_id string, total_revenue long")
+    rows = sorted(segmentation.doctor_revenue_pareto(empty).collect())
+    assert [(r.threshold_pct, r.doctors_needed, r.pct_of_doctors) for r in rows] == [
+        (50, 0, None), (80, 0, None), (90, 0, None)]
+    zero = spark.createDataFrame([("H1", 0), ("H2", 0)], "hcp_id string, total_revenue long")
+    assert {r.doctors_needed for r in segmentation.doctor_revenue_pareto(zero).collect()} == {0}
+    some = spark.createDataFrame([("H1", 50), ("H2", 30), ("H3", 20), ("H4", 0)], "hcp_id string, total_revenue long")
+    got = {r.threshold_pct: (r.doctors_needed, r.pct_of_doctors) for r in segmentation.doctor_revenue_pareto(some).collect()}
+    assert got == {50: (1, 25.0), 80: (2, 50.0), 90: (3, 75.0)}
