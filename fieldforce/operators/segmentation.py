@@ -140,8 +140,9 @@ def territory_revenue_contribution(seg: DataFrame) -> DataFrame:
     per_territory = seg.groupBy("territory").agg(
         F.count("*").alias("hcp_count"), F.sum("total_revenue").alias("total_revenue")
     )
-    # One row per territory; the grand total is a one-row aggregate used as a scalar.
-    grand = seg.agg(F.sum("total_revenue")).scalar()
+    # One row per territory: the grand total is a window over that small table, so
+    # the doctor totals are computed once.
+    grand = F.sum("total_revenue").over(Window.partitionBy())
     return per_territory.select(
         "territory",
         "hcp_count",
@@ -149,7 +150,6 @@ def territory_revenue_contribution(seg: DataFrame) -> DataFrame:
         pct_half_up(F.col("total_revenue"), grand).alias("pct_of_revenue"),
     )
 
-
 def top_doctors_per_territory(seg: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue doctors of each territory (null territory included).
 
