@@ -150,6 +150,7 @@ def territory_revenue_contribution(seg: DataFrame) -> DataFrame:
         pct_half_up(F.col("total_revenue"), grand).alias("pct_of_revenue"),
     )
 
+
 def top_doctors_per_territory(seg: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue doctors of each territory (null territory included).
 

@@ -57,6 +57,7 @@ def assign_reps(hcps: DataFrame, reps: DataFrame) -> DataFrame:
     )
     return local.unionByName(fallback)
 
+
 def territory_coverage(hcps: DataFrame, reps: DataFrame) -> DataFrame:
     """Per doctor territory (exact text, NULL its own row): doctors, reps, has reps."""
     doctors = hcps.groupBy("territory").agg(F.count("*").alias("hcp_count"))
