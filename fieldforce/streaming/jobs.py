@@ -62,9 +62,17 @@ def _start(df: DataFrame, out_dir: str, mode: str, batch_fn: BatchFn) -> Streami
     )
 
 
-def distinct_visits(calls: DataFrame) -> DataFrame:
-    """Streamed calls with each ``call_id`` once, however late a copy arrives."""
-    return calls.dropDuplicates(["call_id"])
+def distinct_visits(calls: DataFrame, copy_window: str | None = None) -> DataFrame:
+    """Streamed calls with each ``call_id`` once.
+
+    By default every ``call_id`` seen is kept as state, so a copy is dropped however
+    late it arrives. With ``copy_window`` (such as ``"30 days"``) re-sent copies are
+    assumed to arrive within that time of the first delivery (by ``received_at``);
+    state older than the window is dropped, which bounds it on very long streams.
+    """
+    if copy_window is None:
+        return calls.dropDuplicates(["call_id"])
+    return calls.withWatermark("received_at_ts", copy_window).dropDuplicatesWithinWatermark(["call_id"])
 
 
 # Call counts ---------------------------------------------------------------------
@@ -73,12 +81,19 @@ CALL_COUNTS = T.StructType([T.StructField("hcp_id", T.StringType()), T.StructFie
 
 
 def stream_call_counts(
-    spark: SparkSession, landing_dir: str, out_dir: str, compact_every: int = COMPACT_EVERY
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    compact_every: int = COMPACT_EVERY,
+    copy_window: str | None = None,
 ) -> DataFrame:
     """Per-doctor distinct call counts kept current as the call log streams in."""
     table = f"{out_dir}/call_counts"
+    calls = feed_stream(spark, landing_dir, "calls").select(
+        "call_id", "hcp_id", F.col("received_at").cast("timestamp").alias("received_at_ts")
+    )
     counts = (
-        distinct_visits(feed_stream(spark, landing_dir, "calls").select("call_id", "hcp_id"))
+        distinct_visits(calls, copy_window)
         .groupBy("hcp_id")
         .agg(F.count("*").alias("call_count"))
     )

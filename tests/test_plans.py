@@ -180,3 +180,16 @@ def test_keyed_results_compact_and_replay_safely(spark, tmp_path):
     again = read_latest(spark, f"{out}/call_counts", ["hcp_id"], streaming.CALL_COUNTS)
     assert sorted(again.collect()) == sorted(got.collect())
     assert spark.read.parquet(f"{out}/call_counts_base").select("v").distinct().count() >= 1
+
+
+def test_call_counts_with_a_bounded_copy_window(spark, tmp_path):
+    # Made-up deliveries: C2 is re-sent six days after its first delivery.
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    frame(spark, "calls", [call("C1", "H1"), call("C2", "H1"), call("C1", "H1")]).coalesce(1).write.mode(
+        "append"
+    ).parquet(landing)
+    streaming.stream_call_counts(spark, landing, out, copy_window="30 days").collect()
+    later = [call("C2", "H1", received=dt.datetime(2025, 3, 10)), call("C3", "H2", received=dt.datetime(2025, 3, 10))]
+    frame(spark, "calls", later).coalesce(1).write.mode("append").parquet(landing)
+    got = streaming.stream_call_counts(spark, landing, out, copy_window="30 days")
+    assert {r.hcp_id: r.call_count for r in got.collect()} == {"H1": 2, "H2": 1}
