@@ -118,6 +118,7 @@ def stream_call_plan_status(
     tiers: DataFrame,
     out_dir: str,
     rules: CallPlanRules = DEFAULT_CALL_PLAN,
+    copy_window: str | None = None,
 ) -> DataFrame:
     """Each doctor's call-plan row, updated as visits stream in, against fixed tiers.
 
@@ -131,11 +132,10 @@ def stream_call_plan_status(
     fixed = spark.read.parquet(tiers_path)
     zero = fixed.select("hcp_id", F.lit(0).cast("long").alias("actual_calls"))
     write_batch_rows(_plan_rows(fixed, zero, rules), -1, table)
-    counts = (
-        distinct_visits(feed_stream(spark, landing_dir, "calls").select("call_id", "hcp_id"))
-        .groupBy("hcp_id")
-        .agg(F.count("*").alias("actual_calls"))
+    calls = feed_stream(spark, landing_dir, "calls").select(
+        "call_id", "hcp_id", F.col("received_at").cast("timestamp").alias("received_at_ts")
     )
+    counts = distinct_visits(calls, copy_window).groupBy("hcp_id").agg(F.count("*").alias("actual_calls"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch_rows(_plan_rows(fixed, batch, rules), batch_id, table, ["hcp_id"], COMPACT_EVERY)
@@ -148,12 +148,17 @@ def stream_call_plan_status(
 
 
 def stream_late_call_alerts(
-    spark: SparkSession, landing_dir: str, out_dir: str, rules: FeedRules = DEFAULT_FEED_RULES
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    rules: FeedRules = DEFAULT_FEED_RULES,
+    copy_window: str | None = None,
 ) -> DataFrame:
     """Append one alert per call that reached the feed more than the allowed days late."""
     alerts_dir = f"{out_dir}/alerts"
+    calls = feed_stream(spark, landing_dir, "calls").filter(F.col("call_date").isNotNull())
     visits = distinct_visits(
-        feed_stream(spark, landing_dir, "calls").filter(F.col("call_date").isNotNull())
+        calls.withColumn("received_at_ts", F.col("received_at").cast("timestamp")), copy_window
     )
     delay = call_delay_micros(visits)
     alerts = visits.filter(delay > rules.lateness_days * MICROS_PER_DAY).select(
