@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,8 +130,12 @@ def approx_top_prescribers(prescriptions: DataFrame, share: float = 0.01) -> Dat
     current = current_prescriptions(prescriptions).filter(F.col("rx_count").isNotNull())
     per_pair = current.groupBy("product_id", "hcp_id").agg(F.sum("rx_count").alias("rx_estimate"))
     totals = bounded_broadcast(current.groupBy("product_id").agg(F.sum("rx_count").alias("_total")))
+    # Exact integer test rx / total >= num / den, so a doctor at exactly the share
+    # is always reported.
+    num, den = Decimal(str(share)).as_integer_ratio()
+    reaches = F.col("rx_estimate") * F.lit(den) >= F.col("_total") * F.lit(num)
     return (
         per_pair.join(totals, "product_id")
-        .filter((F.col("_total") > 0) & (F.col("rx_estimate") * F.lit(1.0) >= F.col("_total") * F.lit(share)))
+        .filter((F.col("_total") > 0) & reaches)
         .select("product_id", "hcp_id", F.col("rx_estimate").cast("long"))
     )

@@ -259,3 +259,12 @@ def test_pareto_on_no_doctors_and_on_zero_revenue(spark):
     some = spark.createDataFrame([("H1", 50), ("H2", 30), ("H3", 20), ("H4", 0)], "hcp_id string, total_revenue long")
     got = {r.threshold_pct: (r.doctors_needed, r.pct_of_doctors) for r in segmentation.doctor_revenue_pareto(some).collect()}
     assert got == {50: (1, 25.0), 80: (2, 50.0), 90: (3, 75.0)}
+
+
+def test_top_prescriber_at_exactly_one_percent_is_reported(spark):
+    from fieldforce.operators.sketches import approx_top_prescribers
+
+    # Made-up deliveries: H1 writes 3 of 300 prescriptions of P1 (exactly 1%).
+    rows = [rx("H1", "P1", "2025-01", 3), rx("H2", "P1", "2025-01", 290), rx("H3", "P1", "2025-01", 7)]
+    got = {r.hcp_id for r in approx_top_prescribers(frame(spark, "prescriptions", rows)).collect()}
+    assert got == {"H1", "H2", "H3"}
