@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,12 @@ def call_gap_action(df: DataFrame, rules: CallPlanRules = DEFAULT_CALL_PLAN) ->
     """
     actual = F.col("actual_calls")
     recommended = F.col("recommended_annual_calls")
+    # actual > tolerance x recommended, tested exactly with the tolerance as num / den.
+    num, den = Decimal(str(rules.tolerance)).as_integer_ratio()
+    over = actual * F.lit(den) > recommended * F.lit(num)
     action = (
         F.when(actual < recommended, rules.under_label)
-        .when(actual.cast("double") > recommended.cast("double") * F.lit(rules.tolerance), rules.over_label)
+        .when(over, rules.over_label)
         .otherwise(rules.on_label)
     )
     return df.withColumn("call_gap", actual - recommended).withColumn("call_plan_action", action)

@@ -268,3 +268,12 @@ def test_top_prescriber_at_exactly_one_percent_is_reported(spark):
     rows = [rx("H1", "P1", "2025-01", 3), rx("H2", "P1", "2025-01", 290), rx("H3", "P1", "2025-01", 7)]
     got = {r.hcp_id for r in approx_top_prescribers(frame(spark, "prescriptions", rows)).collect()}
     assert got == {"H1", "H2", "H3"}
+
+
+def test_over_call_test_is_exact_for_any_target(spark):
+    # 30 x 1.3 = 39 exactly: 39 calls are on target, 40 are over.
+    from fieldforce.rules import CallPlanRules
+
+    df = spark.createDataFrame([(39, 30), (40, 30), (13, 10), (14, 10)], "actual_calls long, recommended_annual_calls long")
+    got = [r.call_plan_action for r in call_plan.call_gap_action(df, CallPlanRules()).orderBy("recommended_annual_calls", "actual_calls").collect()]
+    assert got == ["ON TARGET", "OVER-CALLED - Reallocate Time", "ON TARGET", "OVER-CALLED - Reallocate Time"]
