@@ -50,14 +50,23 @@ def call_reasons(calls: DataFrame, hcps: DataFrame, reps: DataFrame, products: D
 
 def quarantine_bad_calls(calls: DataFrame, hcps: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
     """One row per (call_id, reason) for every call that fails a check."""
-    reasons = call_reasons(calls, hcps, reps, products)
+    return failed_checks(call_reasons(calls, hcps, reps, products))
+
+
+def failed_checks(reasons: DataFrame) -> DataFrame:
+    """``call_id, reason`` rows from the per-call reason arrays."""
     return reasons.select("call_id", F.explode("reasons").alias("reason"))
 
 
 def clean_calls(calls: DataFrame, hcps: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct calls that pass every check."""
-    reasons = call_reasons(calls, hcps, reps, products).filter(F.size("reasons") == 0)
-    return calls.distinct().join(reasons.select("call_id"), "call_id", "left_semi")
+    return passing_calls(calls, call_reasons(calls, hcps, reps, products))
+
+
+def passing_calls(calls: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Distinct calls whose reason array is empty."""
+    clean = reasons.filter(F.size("reasons") == 0).select("call_id")
+    return calls.distinct().join(clean, "call_id", "left_semi")
 
 
 # The seven foreign references of the feeds: (table, column, dimension, key).

@@ -29,7 +29,7 @@ from fieldforce.operators import (
 from fieldforce.plans import publish
 from fieldforce.plans.commercial import CommercialAnalysis
 from fieldforce.plans.upsert import upsert_prescriptions as merge_prescriptions
-from fieldforce.session import work_dir
+from fieldforce.session import reliable_checkpoint, work_dir
 from fieldforce.sources import files, raw, tables
 from fieldforce.sources.feeds import load_feeds
 
@@ -373,9 +373,10 @@ def quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Write failing calls with reasons and the clean calls; return the quarantine."""
     f = load_feeds(spark, folder)
     out = work_dir(spark, "call-quarantine")
-    bad = quality.quarantine_bad_calls(f.calls, f.hcps, f.reps, f.products)
-    publish.write_table(bad, f"{out}/quarantine")
-    publish.write_table(quality.clean_calls(f.calls, f.hcps, f.reps, f.products), f"{out}/calls")
+    # Checked once, then split into the quarantine and the clean calls.
+    reasons = reliable_checkpoint(quality.call_reasons(f.calls, f.hcps, f.reps, f.products))
+    publish.write_table(quality.failed_checks(reasons), f"{out}/quarantine")
+    publish.write_table(quality.passing_calls(f.calls, reasons), f"{out}/calls")
     return spark.read.parquet(f"{out}/quarantine")
 
 

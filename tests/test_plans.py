@@ -193,3 +193,15 @@ def test_call_counts_with_a_bounded_copy_window(spark, tmp_path):
     frame(spark, "calls", later).coalesce(1).write.mode("append").parquet(landing)
     got = streaming.stream_call_counts(spark, landing, out, copy_window="30 days")
     assert {r.hcp_id: r.call_count for r in got.collect()} == {"H1": 2, "H2": 1}
+
+
+def test_quarantine_and_clean_calls_partition_the_log(spark):
+    from fieldforce.operators import quality
+
+    f = load_feeds(spark, str(data_root() / "odd"))
+    reasons = quality.call_reasons(f.calls, f.hcps, f.reps, f.products)
+    bad = quality.failed_checks(reasons).select("call_id").distinct()
+    clean = quality.passing_calls(f.calls, reasons)
+    total = f.calls.select("call_id").distinct().count()
+    assert clean.count() + bad.count() == total
+    assert clean.join(bad, "call_id").count() == 0
