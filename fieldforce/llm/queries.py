@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldforce.llm import exact_dedup, host_quality, line_dedup, mixing, near_dedup, sharding
+from fieldforce.llm import (
+    byte_bpe,
+    exact_dedup,
+    host_quality,
+    line_dedup,
+    mixing,
+    near_dedup,
+    sharding,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from fieldforce.llm.shipped import vocabulary_file
+from fieldforce.session import work_dir
 
 SHARDS = 16
+TOKEN_LIMIT = 512
+END_ID = 2
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +63,41 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of every document, and whether it and its source pass."""
     judged = host_quality.judge_documents(documents(spark, folder), columns=("doc_id", "source"))
     return judged.select("row.doc_id", *host_quality.MEASURES, "base_failed", "kept")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    counted = token_counts.count_tokens(documents(spark, folder), vocabulary_file("byte_bpe_50k.json"), TOKEN_LIMIT)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and report where each one lies in them."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(documents(spark, folder), vocabulary_file("word_bpe_49k.json"), END_ID, path)
+    read = token_files.read_token_files(spark, path)
+    return read.select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~held_out)
+    scored = toxicity.score_documents(docs, model)
+    predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to, as digests."""
+    vocabulary = vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(documents(spark, folder), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
