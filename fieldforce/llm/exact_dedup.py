@@ -93,7 +93,8 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
     groups = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
     index.add(groups.select("digest", "keep_id"))
-    keepers = groups.select("digest", "group_size").join(index.entries(), "digest")
+    # Stored, so that the join below shuffles both sides and a digest with very many rows can be split.
+    keepers = stored(groups.select("digest", "group_size").join(index.entries(), "digest"), "keepers")
     judged = rows.join(keepers, "digest")
     copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
     return judged.withColumn("copy", copy).select(
