@@ -109,16 +109,22 @@ def byte_letters() -> dict[str, int]:
 
 
 class Cached(dict):
-    """A function's values by argument, computed once and dropped when there are too many."""
+    """A function's values by argument, kept while they are in use.
 
-    def __init__(self, function: Callable[[str], Any], limit: int = 1_000_000, longest: int = 64) -> None:
+    When ``limit`` values are held they become the older half; those asked for again come
+    back, and the others go when the next half is full.
+    """
+
+    def __init__(self, function: Callable[[str], Any], limit: int = 300_000, longest: int = 64) -> None:
         super().__init__()
         self.function, self.limit, self.longest = function, limit, longest
+        self.older: dict[str, Any] = {}
 
     def __missing__(self, key: str) -> Any:
-        value = self.function(key)
+        value = self.older[key] if key in self.older else self.function(key)
         if len(key) <= self.longest:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -134,7 +140,7 @@ class ByWord:
 
     def __init__(self, of_piece: Callable[[str], Any], combine: Callable[[Iterable], Any]) -> None:
         self.combine = combine
-        self.piece = Cached(of_piece, limit=500_000)
+        self.piece = Cached(of_piece)
         self.first = Cached(lambda word: self._word(word, word))
         self.later = Cached(lambda word: self._word(word, " " + word))
 

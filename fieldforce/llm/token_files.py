@@ -11,6 +11,8 @@ nothing behind.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldforce.llm import rans
+from fieldforce.llm.byte_pairs import byte_letters
 from fieldforce.llm.shipped import ship
 from fieldforce.llm.storage import stored
 from fieldforce.llm.word_arrays import slices
@@ -32,43 +35,50 @@ class WordTokenizer:
     """Encodes text with a tokenizer that drops white space and joins nothing across it.
 
     Such a tokenizer treats every word alike wherever it stands, so each distinct word is
-    encoded once and kept. Letters A-Z are lower-cased first, as the tokenizer does itself.
+    encoded once and kept while it is in use. A word of lower-case letters is one piece for
+    the tokenizer's model and goes there directly; any other takes the whole way through
+    the tokenizer.
     """
 
-    def __init__(self, content: bytes, limit: int = 1_500_000, longest: int = 64) -> None:
+    def __init__(self, content: bytes, limit: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_str(content.decode())
-        self.limit, self.longest = limit, longest
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.limit = limit
         self.known: dict[bytes, bytes] = {}
-        self.stops = {stop: self._library([stop])[0] for stop in (b".", b",")}
-
-    def _library(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words; those that end in a letter and a stop are made of the two."""
-        ended = {w for w in words if w[-1:] in self.stops and w[-2:-1].isalpha()}
-        stems = [w for w in (words - ended) | {w[:-1] for w in ended} if w not in self.known]
-        new = dict(zip(stems, self._library(stems), strict=True))
-        for w in ended:
-            stem = w[:-1]
-            new[w] = (new[stem] if stem in new else self.known[stem]) + self.stops[w[-1:]]
-        return new
-
-    @staticmethod
-    def _words(text: bytes) -> list[bytes]:
-        return text.split() if b"<|" in text else text.lower().split()  # the case of special strings matters
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as packed 32-bit integers."""
-        if len(self.known) > self.limit:
-            self.known.clear()
-        split = [self._words(text.encode()) for text in texts]
-        new = self._learn({w for words in split for w in words}.difference(self.known))
-        self.known |= new
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for w in [w for w in new if len(w) > self.longest]:
-            del self.known[w]
+        self.older: dict[bytes, bytes] = {}
+        self.stops = {stop: self._ids(stop) for stop in (b".", b",")}
+
+    def _ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        low = text.lower()
+        if low.isalpha() and "\u03a3" not in text and is_normalized("NFC", text):  # final sigma has two lower cases
+            ids = [token.id for token in self.model.tokenize(low.encode().decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}i", *ids)
+
+    def _find(self, word: bytes) -> bytes:
+        """Ids of a word that is not in ``known``; one that ends in a letter and a stop is made of the two."""
+        ids = self.older.get(word)
+        if ids is None:
+            stop = self.stops.get(word[-1:]) if word[-2:-1].isalpha() else None
+            if stop is None:
+                return self._ids(word)
+            stem = word[:-1]
+            ids = (self.known.get(stem) or self.older.get(stem) or self._ids(stem)) + stop
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of the text as packed 32-bit integers."""
+        raw = text.encode()
+        words = raw.split() if b"<|" in raw else raw.lower().split()  # the case of special strings matters
+        known = self.known
+        for word in set(words).difference(known):
+            known[word] = self._find(word)
+        out = b"".join(map(known.__getitem__, words))
+        if len(known) > self.limit:
+            self.known, self.older = {}, {word: ids for word, ids in known.items() if len(word) <= 64}
         return out
 
 
@@ -83,8 +93,8 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of_task()
-        for batch in slices(batches, "text", 1 << 22):
-            packed = [ids + end for ids in tokenizer.encode([text or "" for text in batch.column("text").to_pylist()])]
+        for batch in slices(batches, "text"):
+            packed = [tokenizer.encode(text or "") + end for text in batch.column("text").to_pylist()]
             ends = pa.array(np.cumsum([0] + [len(p) // 4 for p in packed]), pa.int32())
             ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("at"), batch.column("doc_id"), ids], names=["at", "doc_id", "ids"])
