@@ -31,6 +31,11 @@ BLOCK_IDS = 1_000_000
 _ORDER_BITS = 33  # monotonically_increasing_id: partition above, row below
 
 
+def id_width(tokenizer: Tokenizer) -> int:
+    """Bytes that an id of the tokenizer needs: 2 or 4."""
+    return 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+
 class WordTokenizer:
     """Encodes text with a tokenizer that drops white space and joins nothing across it.
 
@@ -42,6 +47,7 @@ class WordTokenizer:
 
     def __init__(self, content: bytes, limit: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_str(content.decode())
+        self.width = id_width(self.tokenizer)
         self.model = self.tokenizer.model
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.limit = limit
@@ -56,7 +62,7 @@ class WordTokenizer:
             ids = [token.id for token in self.model.tokenize(low.encode().decode("latin-1").translate(self.letters))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return pack(f"<{len(ids)}i", *ids)
+        return pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def _find(self, word: bytes) -> bytes:
         """Ids of a word that is not in ``known``; one that ends in a letter and a stop is made of the two."""
@@ -70,7 +76,7 @@ class WordTokenizer:
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids of the text as packed 32-bit integers."""
+        """Ids of the text as packed little-endian integers of ``width`` bytes."""
         raw = text.encode()
         words = raw.split() if b"<|" in raw else raw.lower().split()  # the case of special strings matters
         known = self.known
@@ -83,34 +89,39 @@ class WordTokenizer:
 
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``at`` (ascending with doc_id), ``doc_id`` and ``ids`` of ``docs(doc_id, text)``.
+    """``at`` (ascending with doc_id), ``doc_id`` and packed ``ids`` of ``docs(doc_id, text)``.
 
     ``vocabulary`` is the JSON file of a tokenizer that drops white space. ``end_id`` is
     added to every document, so null and empty texts have that one id.
     """
     tokenizer_of_task = ship(docs.sparkSession, vocabulary, WordTokenizer)
-    end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of_task()
+        end = end_id.to_bytes(tokenizer.width, "little")
         for batch in slices(batches, "text"):
             packed = [tokenizer.encode(text or "") + end for text in batch.column("text").to_pylist()]
-            ends = pa.array(np.cumsum([0] + [len(p) // 4 for p in packed]), pa.int32())
-            ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("at"), batch.column("doc_id"), ids], names=["at", "doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("at"), batch.column("doc_id"), pa.array(packed, pa.binary())], names=["at", "doc_id", "ids"])
 
     rows = docs.select("doc_id", "text").orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     rows = rows.select(F.monotonically_increasing_id().alias("at"), "doc_id", "text")
-    return rows.mapInArrow(encode, f"at bigint, doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(encode, f"at bigint, doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+
+
+def _unpacked(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of packed ids, and where each row's end."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    ids = np.frombuffer(column.buffers()[2], f"<u{width}", (ends[-1] - ends[0]) // width, ends[0])
+    return ids, (ends[1:] - ends[0]) // width
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, width: int) -> DataFrame:
     """``id`` and ``seen``: how often each id occurs in ``tokens(ids)``. One row per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            seen = np.bincount(batch.column("ids").flatten().to_numpy(zero_copy_only=False))
+            seen = np.bincount(_unpacked(batch.column("ids"), width)[0])
             total = np.pad(total, (0, max(0, len(seen) - len(total))))
             total[: len(seen)] += seen
         ids = np.flatnonzero(total)
@@ -130,7 +141,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str)
     """Encode ``docs(doc_id, text)`` and write the data set in the new folder ``path``."""
     spark = docs.sparkSession
     tokens = stored(tokenise(docs, vocabulary, end_id), "token-ids")
-    count_ids(tokens).coalesce(1).write.parquet(f"{path}/frequencies")
+    width = id_width(Tokenizer.from_file(vocabulary))
+    count_ids(tokens, width).coalesce(1).write.parquet(f"{path}/frequencies")
     table = spark.sparkContext.broadcast(_table(spark.read.parquet(f"{path}/frequencies")))
     id_type = tokens.schema["doc_id"].dataType.simpleString()
     id_arrow = pa.string() if id_type == "string" else None
@@ -151,7 +163,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str)
         held: list[tuple[int, object, np.ndarray]] = []
         size = 0
         for batch in batches:
-            ids, ends = batch.column("ids").flatten().to_numpy(), np.cumsum(batch.column("ids").value_lengths().to_numpy())
+            ids, ends = _unpacked(batch.column("ids"), width)
             for at, doc_id, start, end in zip(
                 batch.column("at").to_pylist(), batch.column("doc_id").to_pylist(), [0, *ends[:-1]], ends, strict=True
             ):
@@ -163,20 +175,21 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str)
         if held:
             yield block(held)
 
-    blocks = tokens.mapInArrow(
-        code,
-        f"part bigint, first bigint, doc_ids array<{id_type}>, lengths array<bigint>, n_ids bigint, coded binary",
-    )
+    blocks = tokens.mapInArrow(code, _block_schema(id_type))
     blocks.sortWithinPartitions("part", "first").write.partitionBy("part").parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def _block_schema(id_type: str) -> str:
+    return f"part bigint, first bigint, doc_ids array<{id_type}>, lengths array<bigint>, n_ids bigint, coded binary"
+
+
+def read_token_files(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` of every document of a data set.
 
-    ``ids`` are packed as little-endian 32-bit integers.
+    ``ids`` are packed as little-endian 32-bit integers; ``id_type`` is the type of the doc_ids.
     """
     table = spark.sparkContext.broadcast(_table(spark.read.parquet(f"{path}/frequencies")))
-    blocks = spark.read.parquet(f"{path}/blocks")
+    blocks = spark.read.schema(_block_schema(id_type)).parquet(f"{path}/blocks")
     starts = running_totals(blocks.select("first", "n_ids"), [F.col("first")], ["n_ids"]).select(
         "first", (F.col("_cum_n_ids") - F.col("n_ids")).alias("start")
     )
@@ -193,5 +206,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 packed = pa.Array.from_buffers(pa.binary(), len(begins), [None, bounds, pa.py_buffer(ids.tobytes())])
                 yield pa.RecordBatch.from_arrays([row.column("doc_ids").flatten(), begins, packed], names=["doc_id", "start", "ids"])
 
-    id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     return placed.mapInArrow(decode, f"doc_id {id_type}, start bigint, ids binary")
