@@ -45,7 +45,7 @@ class WordTokenizer:
     the tokenizer.
     """
 
-    def __init__(self, content: bytes, limit: int = 400_000) -> None:
+    def __init__(self, content: bytes, limit: int = 800_000) -> None:
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.width = id_width(self.tokenizer)
         self.model = self.tokenizer.model
