@@ -134,7 +134,10 @@ def hcp_value_clusters(
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(
         assembled
     ).transform(assembled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="_c").fit(scaled)
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="_c")
+    model = means.fit(scaled)
+    while model.summary.numIter >= means.getMaxIter():  # not settled yet
+        model = means.setMaxIter(2 * means.getMaxIter()).fit(scaled)
     assigned = model.transform(scaled).select("hcp_id", "_c")
     labelled = base.join(assigned, "hcp_id", "left")
     # One row per cluster: a bounded table, numbered by mean revenue.

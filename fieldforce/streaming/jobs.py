@@ -236,21 +236,17 @@ WEEKLY = T.StructType(
 )
 
 
-def stream_rep_weekly_calls(
-    spark: SparkSession, landing_dir: str, out_dir: str, lateness_allowance: str = "400 days"
-) -> DataFrame:
+def stream_rep_weekly_calls(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Calls and distinct doctors per rep and Monday-start week of the visit date.
 
-    The watermark on visit time lets state expire only after ``lateness_allowance``;
-    calls that arrive months late are still counted in their own week.
+    No call is too late: there is no watermark, as one visit with a date in the future
+    would make every other call late. A late call updates its own week.
     """
     table = f"{out_dir}/rep_weeks"
     calls = feed_stream(spark, landing_dir, "calls").filter(
         F.col("rep_id").isNotNull() & F.col("call_date").isNotNull()
     )
-    timed = calls.withColumn("visit_ts", F.col("call_date").cast("timestamp")).withWatermark(
-        "visit_ts", lateness_allowance
-    )
+    timed = calls.withColumn("visit_ts", F.col("call_date").cast("timestamp"))
     visits = timed.dropDuplicates(["call_id", "visit_ts"])
     weekly = visits.groupBy("rep_id", F.date_trunc("week", F.col("visit_ts")).alias("week_ts")).agg(
         F.count("*").alias("calls"), F.collect_set("hcp_id").alias("_doctors")
