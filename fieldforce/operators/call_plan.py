@@ -145,10 +145,11 @@ def rep_call_worklist(high_value: DataFrame, assignments: DataFrame, reps: DataF
     )
 
 
-def inactive_doctors(hcps: DataFrame, calls: DataFrame, priced: DataFrame) -> DataFrame:
-    """Doctors lacking visits, current prescriptions of known products, or both."""
+def inactive_doctors(hcps: DataFrame, calls: DataFrame, prescriptions: DataFrame, products: DataFrame) -> DataFrame:
+    """Doctors lacking visits, prescription rows of known products, or both."""
     called = calls.select("hcp_id").distinct().withColumn("has_calls", F.lit(True))
-    prescribing = priced.select("hcp_id").distinct().withColumn("has_prescriptions", F.lit(True))
+    known = prescriptions.join(products.select("product_id"), "product_id", "left_semi")
+    prescribing = known.select("hcp_id").distinct().withColumn("has_prescriptions", F.lit(True))
     flagged = (
         hcps.select("hcp_id", "territory")
         .join(called, "hcp_id", "left")

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldforce.operators.cleaning import alignment_pairs, current_prescriptions
-from fieldforce.session import bounded_broadcast
 
 
 def price_list(products: DataFrame) -> DataFrame:
-    """``product_id`` and ``list_price_usd``, broadcast when the catalogue is small.
+    """``product_id`` and ``list_price_usd``.
 
-    The catalogue does not grow with the facts, so this is normally broadcast and the
-    product that carries a large share of all prescriptions causes no skewed join.
+    The catalogue does not grow with the facts, so Spark normally broadcasts it by its
+    size in bytes; otherwise adaptive execution splits the most prescribed products.
     """
-    return bounded_broadcast(products.select("product_id", "list_price_usd"))
+    return products.select("product_id", "list_price_usd")
 
 
 def price_current(current: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldforce.functions.columns import month_of, pct_half_up
 from fieldforce.operators.cleaning import current_prescriptions, distinct_call_ids
-from fieldforce.session import bounded_broadcast
 
 GROUP = ("product_name", "therapeutic_area")
 MARKETING_COLUMNS = (
@@ -21,10 +20,8 @@ MARKETING_COLUMNS = (
 
 
 def catalogue(products: DataFrame) -> DataFrame:
-    """Product id, name, area and price; broadcast after a size check."""
-    return bounded_broadcast(
-        products.select("product_id", "product_name", "therapeutic_area", "list_price_usd")
-    )
+    """Product id, name, area and price."""
+    return products.select("product_id", "product_name", "therapeutic_area", "list_price_usd")
 
 
 def attach_products(current: DataFrame, products: DataFrame) -> DataFrame:
@@ -156,7 +153,7 @@ def monthly_product_rank(trend: DataFrame) -> DataFrame:
 
 def new_prescribers_by_month(prescriptions: DataFrame, products: DataFrame) -> DataFrame:
     """Doctors whose first month with a prescription of a product name is that month."""
-    names = bounded_broadcast(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     active = (
         current_prescriptions(prescriptions)
         .filter(F.col("rx_count") > 0)
@@ -168,7 +165,7 @@ def new_prescribers_by_month(prescriptions: DataFrame, products: DataFrame) -> D
 
 def product_detailing_vs_rx(calls: DataFrame, prescriptions: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and month: detailing calls and samples next to prescriptions."""
-    known = bounded_broadcast(products.select("product_id"))
+    known = products.select("product_id")
     visits = distinct_call_ids(
         calls.filter(F.col("call_date").isNotNull() & F.col("product_discussed").isNotNull()),
         "product_discussed",
@@ -209,7 +206,7 @@ def detailing_conversion(calls: DataFrame, current: DataFrame, products: DataFra
     A doctor converts when a current prescription row of the product has a positive
     count. Both sides are reduced to distinct (product, doctor) pairs before the join.
     """
-    known = bounded_broadcast(products.select("product_id"))
+    known = products.select("product_id")
     detailed = (
         calls.filter(F.col("product_discussed").isNotNull())
         .select(F.col("product_discussed").alias("product_id"), "hcp_id")
@@ -237,9 +234,10 @@ def sample_effectiveness(calls: DataFrame, current: DataFrame, products: DataFra
     prescriptions of the product over the next ``months_after`` calendar months are
     summed. Each (product, doctor, month) visit fans out to exactly ``months_after``
     target months, so the join with prescriptions is an equi-join with no pairing of
-    all months against all months.
+    all months against all months. Visit months whose follow-up goes beyond the last
+    month of ``current`` are left out, as their counts would be too low.
     """
-    known = bounded_broadcast(products.select("product_id"))
+    known = products.select("product_id")
     visits = (
         calls.filter(F.col("product_discussed").isNotNull() & F.col("call_date").isNotNull())
         .select(
@@ -255,7 +253,9 @@ def sample_effectiveness(calls: DataFrame, current: DataFrame, products: DataFra
         .agg(F.bool_or("sampled").alias("sampled"))
     )
     first_day = F.to_date(F.concat(F.col("month"), F.lit("-01")))
-    ahead = visits.select(
+    last_month = current.agg(F.max("month")).scalar()
+    followed = visits.filter(F.date_format(F.add_months(first_day, months_after), "yyyy-MM") <= last_month)
+    ahead = followed.select(
         "product_id",
         "hcp_id",
         "month",

@@ -18,16 +18,9 @@ UNKNOWN_PRODUCT = "unknown product"
 
 
 def _flag_known(df: DataFrame, column: str, dimension: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the value of ``column`` is a key of ``dimension``.
-
-    Rows with a NULL value skip the join (they can match nothing), so a mass of NULLs
-    never lands in one shuffle partition.
-    """
-    keys = dimension.select(F.col(key).alias(column)).distinct().withColumn(flag, F.lit(True))
-    present = df.filter(F.col(column).isNotNull()).join(keys, column, "left")
-    present = present.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    missing = df.filter(F.col(column).isNull()).withColumn(flag, F.lit(False))
-    return present.unionByName(missing)
+    """Add boolean ``flag``: the value of ``column`` is a ``key`` of ``dimension``, where keys are unique."""
+    keys = dimension.select(F.col(key).alias(column), F.lit(True).alias(flag))
+    return df.join(keys, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def call_reasons(calls: DataFrame, hcps: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:

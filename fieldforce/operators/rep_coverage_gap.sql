@@ -1,4 +1,4 @@
--- Alignments of known doctors to known reps of another territory.
+-- Alignments of known doctors to known reps of another known territory.
 WITH current_rx AS (
     SELECT hcp_id, product_id, month, rx_count, received_at
     FROM prescriptions
@@ -27,4 +27,4 @@ seg AS (
 pairs AS (SELECT DISTINCT hcp_id, rep_id FROM assignments)
 SELECT p.hcp_id, s.territory AS hcp_territory, p.rep_id, r.territory AS rep_territory, s.total_revenue, s.hcp_segment
 FROM pairs p JOIN seg s ON p.hcp_id = s.hcp_id JOIN reps r ON p.rep_id = r.rep_id
-WHERE s.territory IS DISTINCT FROM r.territory
+WHERE trim(s.territory) <> '' AND trim(r.territory) <> '' AND trim(s.territory) <> trim(r.territory)

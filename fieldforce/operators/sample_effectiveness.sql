@@ -1,4 +1,5 @@
--- Prescriptions in the three months after a detailing visit, with and without samples.
+-- Prescriptions in the three months after a detailing visit, with and without samples,
+-- for visit months whose follow-up the data covers.
 WITH current_rx AS (
     SELECT hcp_id, product_id, month, rx_count FROM prescriptions
     QUALIFY row_number() OVER (PARTITION BY hcp_id, product_id, month ORDER BY received_at DESC) = 1
@@ -9,6 +10,7 @@ visits AS (
     FROM calls
     WHERE product_discussed IS NOT NULL AND call_date IS NOT NULL
       AND product_discussed IN (SELECT product_id FROM products)
+      AND strftime(date_trunc('month', call_date) + INTERVAL 3 MONTH, '%Y-%m') <= (SELECT max(month) FROM prescriptions)
     GROUP BY 1, 2, 3
 ),
 per_doctor AS (

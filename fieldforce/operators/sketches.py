@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fieldforce.functions.columns import label_for_tile, month_of
 from fieldforce.operators.activity import timed_calls
 from fieldforce.operators.cleaning import current_prescriptions
+from fieldforce.operators.ranking import global_rank
 from fieldforce.rules import DEFAULT_TIERS, TierRules
-from fieldforce.session import bounded_broadcast, reliable_checkpoint
+from fieldforce.session import reliable_checkpoint
 
 # Rank accuracy of percentile_approx: rank error at most N / ACCURACY.
 ACCURACY = 10_000
@@ -30,14 +31,13 @@ def approx_revenue_tier_cuts(seg: DataFrame, tiles: int = 3) -> DataFrame:
     ).filter(F.col("cut_revenue").isNotNull())
 
 
-def approx_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS, sample_size: int = 200_000) -> DataFrame:
+def approx_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:
     """Value tiers from approximate cut points instead of a full sort.
 
     1. ``percentile_approx`` gives the revenue at each boundary (one pass).
     2. One more aggregate pass counts doctors above and at each cut value, and N.
-    3. Doctors tied at a cut value are split by ``hcp_id``: the id at the needed
-       position of the tie group is estimated from a bounded sample of the group's
-       ids (exact when the group fits in the sample).
+    3. Doctors tied at a cut value are split by ``hcp_id``: a distributed ranking of
+       the tie group alone gives the id at the needed position.
     Doctors strictly between cuts get their tier without any ordering work.
     """
     tiles = rules.tiles
@@ -69,12 +69,9 @@ def approx_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS, sample_si
         elif need >= tied:
             id_cuts.append(True)
         else:
-            fraction = min(1.0, sample_size / tied)
             group = base.filter(F.col("total_revenue") == v).select("hcp_id")
-            sample = group if fraction >= 1.0 else group.sample(fraction=fraction, seed=17)
-            ids = sorted(r[0] for r in sample.collect())
-            pick = min(len(ids) - 1, max(0, round(need / tied * len(ids)) - 1))
-            id_cuts.append(ids[pick] if ids else None)
+            ranked = global_rank(group, [F.col("hcp_id").asc()])
+            id_cuts.append(ranked.filter(F.col("_rank") == need).first()["hcp_id"])
     tile = F.lit(tiles)
     for i in reversed(range(len(cuts))):
         v, u = cuts[i], id_cuts[i]
@@ -123,13 +120,12 @@ def approx_call_duration_quantiles(calls: DataFrame) -> DataFrame:
 def approx_top_prescribers(prescriptions: DataFrame, share: float = 0.01) -> DataFrame:
     """Doctors writing at least ``share`` of a product's current prescriptions.
 
-    Per (product, doctor) sums and per-product totals are both partial aggregates of
-    the same current rows; the per-product totals (one row per product) are joined
-    back by broadcast after a size check. The reported counts are exact.
+    The per-product totals add up the sums per product and doctor, so the feed is
+    shuffled once. The reported counts are exact.
     """
     current = current_prescriptions(prescriptions).filter(F.col("rx_count").isNotNull())
     per_pair = current.groupBy("product_id", "hcp_id").agg(F.sum("rx_count").alias("rx_estimate"))
-    totals = bounded_broadcast(current.groupBy("product_id").agg(F.sum("rx_count").alias("_total")))
+    totals = per_pair.groupBy("product_id").agg(F.sum("rx_estimate").alias("_total"))
     # Exact integer test rx / total >= num / den, so a doctor at exactly the share
     # is always reported.
     num, den = Decimal(str(share)).as_integer_ratio()

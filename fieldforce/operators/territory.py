@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldforce.operators.ranking import global_rank
-from fieldforce.session import bounded_broadcast
 
 
 def doctor_hash(hcp_id: F.Column) -> F.Column:
@@ -34,7 +33,6 @@ def assign_reps(hcps: DataFrame, reps: DataFrame) -> DataFrame:
     sizes = ranked.groupBy("territory").agg(
         F.min("_rank").alias("_first"), F.count("*").alias("_count")
     )
-    sizes = bounded_broadcast(sizes)
     numbered = ranked.join(sizes, "territory").select(
         "territory", "rep_id", (F.col("_rank") - F.col("_first")).alias("_n")
     )
@@ -97,14 +95,15 @@ def territory_summary(planned: DataFrame, reps: DataFrame, top_label: str, under
 def rep_coverage_gap(tiers: DataFrame, assignments: DataFrame, reps: DataFrame) -> DataFrame:
     """Alignments of known doctors to known reps of another territory, with doctor value.
 
-    Territories compare as exact text, and a NULL territory differs from any other
-    value. High-revenue doctors served from outside their territory are the first
-    candidates for realignment.
+    Blanks around a territory don't make it another one, and alignments in which either
+    territory is unknown (NULL or blank) are left out. High-revenue doctors served from
+    outside their territory are the first candidates for realignment.
     """
     pairs = assignments.select("hcp_id", "rep_id").distinct()
     staff = reps.select("rep_id", F.col("territory").alias("rep_territory"))
     doctors = tiers.select("hcp_id", F.col("territory").alias("hcp_territory"), "total_revenue", "hcp_segment")
     joined = pairs.join(doctors, "hcp_id").join(staff, "rep_id")
-    return joined.filter(~F.col("hcp_territory").eqNullSafe(F.col("rep_territory"))).select(
+    of_doctor, of_rep = F.trim("hcp_territory"), F.trim("rep_territory")
+    return joined.filter((of_doctor != "") & (of_rep != "") & (of_doctor != of_rep)).select(
         "hcp_id", "hcp_territory", "rep_id", "rep_territory", "total_revenue", "hcp_segment"
     )

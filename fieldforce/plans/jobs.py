@@ -163,8 +163,8 @@ def rep_call_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 def inactive_doctors(spark: SparkSession, folder: str) -> DataFrame:
     """Doctors without visits, without prescriptions, or both."""
-    a = _analysis(spark, folder)
-    return call_plan.inactive_doctors(a.feeds.hcps, a.feeds.calls, a.priced)
+    f = load_feeds(spark, folder)
+    return call_plan.inactive_doctors(f.hcps, f.calls, f.prescriptions, f.products)
 
 
 def call_frequency_by_specialty(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,66 +1,44 @@
 """Keyed prescription table kept current by merging deliveries.
 
-The table is Parquet partitioned by ``month``. A merge rewrites only the month
-partitions a batch touches (dynamic partition overwrite): the stored rows of those
-months and the batch are reduced to the latest delivery per key. Latest-wins is
-idempotent, so replaying a batch, rerunning a job, or finishing a merge that stopped
-half way all end in the same table.
+A merge adds the latest delivery of each key in the batch as a partition of its own, and
+reading keeps the latest delivery of each key over all partitions. Stored rows are never
+rewritten, so a merge that stops half way loses nothing, and replaying a batch or
+rerunning a job ends in the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldforce import schemas
 from fieldforce.operators.cleaning import current_prescriptions
-from fieldforce.session import reliable_checkpoint
+from fieldforce.streaming.keyed import next_batch_id, stored_rows, write_batch_rows
 
 KEYED_COLUMNS = ("hcp_id", "product_id", "month", "rx_count", "received_at")
 
 
-def read_keyed(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The keyed table, or None when it has not been written yet."""
-    try:
-        stored = spark.read.schema(schemas.PRESCRIPTIONS).parquet(table_path)
-        stored.schema  # resolves the path
-    except AnalysisException:
-        return None
-    return stored.select(*KEYED_COLUMNS)
+def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of the keyed table; none when it has not been written yet."""
+    stored = stored_rows(spark, table_path)
+    if stored is None:
+        stored = spark.createDataFrame([], schemas.PRESCRIPTIONS)
+    return current_prescriptions(stored).select(*KEYED_COLUMNS)
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame | None:
+def merge_deliveries(
+    spark: SparkSession, deliveries: DataFrame, table_path: str, batch_id: int | None = None
+) -> None:
     """Merge a batch of prescription deliveries into the keyed table at ``table_path``.
 
-    Only the month partitions present in the batch are read and rewritten: the
-    stored table is semi-joined with the batch's months, which Spark turns into
-    dynamic partition pruning. Returns the merged rows of those months (already
-    written), or None for an empty batch.
+    A streamed batch passes its ``batch_id``, so that a replay replaces its first attempt.
     """
+    if batch_id is None:
+        batch_id = next_batch_id(spark, table_path)
     batch = current_prescriptions(deliveries.select(*KEYED_COLUMNS))
-    if batch.isEmpty():
-        return None
-    stored = read_keyed(spark, table_path)
-    if stored is None:
-        combined = batch
-    else:
-        months = batch.select("month").distinct()
-        combined = stored.join(months, "month", "left_semi").select(*KEYED_COLUMNS).unionByName(batch)
-    # Materialise the merge before overwriting the partitions it was read from.
-    merged = reliable_checkpoint(current_prescriptions(combined).select(*KEYED_COLUMNS))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_path)
-    )
-    return merged
+    write_batch_rows(batch, batch_id, table_path, current_prescriptions)
 
 
 def upsert_prescriptions(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
     """Merge ``deliveries`` into the keyed table and return the table's rows."""
     merge_deliveries(spark, deliveries, table_path)
-    stored = read_keyed(spark, table_path)
-    if stored is None:
-        return spark.createDataFrame([], schemas.PRESCRIPTIONS).select(*KEYED_COLUMNS)
-    return stored
+    return read_keyed(spark, table_path)

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and what is kept there."""
 
 from __future__ import annotations
 
@@ -6,16 +6,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Dimension tables at or under this many rows are shipped to every task instead of
-# being shuffled. A product catalogue is a few thousand rows and does not grow with
-# the number of doctors, so it always fits; anything larger goes through a
-# sort-merge join, where adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _context(spark: SparkSession):
     """The driver-side SparkContext, or None under Spark Connect (which has none)."""
@@ -64,19 +57,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking it is small enough.
-
-    Beyond the bound the DataFrame is returned unchanged and the planner joins by
-    shuffle; adaptive execution then splits any skewed key.
-    """
-    if row_count_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df

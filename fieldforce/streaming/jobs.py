@@ -2,9 +2,9 @@
 
 Every job reads its feed with ``feed_stream`` (delivery files in arrival order),
 keeps its progress in a Structured Streaming checkpoint under ``out_dir``, and
-writes results so that a replayed micro-batch changes nothing: keyed results go to
-per-batch partitions (see ``keyed``), prescription merges are latest-wins, and
-alerts use the exactly-once file sink. ``run`` drains what has arrived
+writes results so that a replayed micro-batch changes nothing: keyed results and
+merged prescriptions go to per-batch partitions (see ``keyed``), and alerts use the
+exactly-once file sink. ``run`` drains what has arrived
 (``availableNow``) and returns; the same query can run continuously with a
 processing-time trigger instead.
 
@@ -28,21 +28,25 @@ from fieldforce import schemas
 from fieldforce.functions.columns import floor_div
 from fieldforce.operators.activity import MICROS_PER_DAY, call_delay_micros
 from fieldforce.operators.call_plan import PLAN_COLUMNS, call_gap_action, recommended_calls
-from fieldforce.operators.cleaning import current_prescriptions
-from fieldforce.operators.pricing import price_current
-from fieldforce.operators.products import MARKETING_COLUMNS, attach_products, marketing_from_named
+from fieldforce.operators.cleaning import PRESCRIPTION_KEY, current_prescriptions
+from fieldforce.operators.pricing import price_list
+from fieldforce.operators.products import attach_products, marketing_from_named
 from fieldforce.operators.segmentation import HCP_COLUMNS, SEGMENTATION_COLUMNS, assign_tiers, doctor_totals
 from fieldforce.plans.upsert import KEYED_COLUMNS, merge_deliveries, read_keyed
 from fieldforce.rules import DEFAULT_CALL_PLAN, DEFAULT_FEED_RULES, DEFAULT_TIERS, CallPlanRules, FeedRules, TierRules
 from fieldforce.session import reliable_checkpoint
-from fieldforce.streaming.keyed import read_latest, write_batch_rows
-from fieldforce.streaming.sources import feed_stream
+from fieldforce.streaming.keyed import (
+    BATCH_COLUMN,
+    COMPACT_EVERY,
+    latest,
+    read_latest,
+    stored_rows,
+    write_batch_rows,
+)
+from fieldforce.streaming.sources import BYTES_PER_BATCH, feed_stream
 
 BatchFn = Callable[[DataFrame, int], None]
 
-# Keyed results get a new base snapshot every this many micro-batches.
-COMPACT_EVERY = 50
-
 
 def run(query: StreamingQuery) -> None:
     """Wait until the query has processed everything available, then surface errors."""
@@ -62,17 +66,12 @@ def _start(df: DataFrame, out_dir: str, mode: str, batch_fn: BatchFn) -> Streami
     )
 
 
-def distinct_visits(calls: DataFrame, copy_window: str | None = None) -> DataFrame:
+def distinct_visits(calls: DataFrame) -> DataFrame:
     """Streamed calls with each ``call_id`` once.
 
-    By default every ``call_id`` seen is kept as state, so a copy is dropped however
-    late it arrives. With ``copy_window`` (such as ``"30 days"``) re-sent copies are
-    assumed to arrive within that time of the first delivery (by ``received_at``);
-    state older than the window is dropped, which bounds it on very long streams.
+    Every ``call_id`` seen is kept as state, so a copy is dropped however late it arrives.
     """
-    if copy_window is None:
-        return calls.dropDuplicates(["call_id"])
-    return calls.withWatermark("received_at_ts", copy_window).dropDuplicatesWithinWatermark(["call_id"])
+    return calls.dropDuplicates(["call_id"])
 
 
 # Call counts ---------------------------------------------------------------------
@@ -85,20 +84,15 @@ def stream_call_counts(
     landing_dir: str,
     out_dir: str,
     compact_every: int = COMPACT_EVERY,
-    copy_window: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Per-doctor distinct call counts kept current as the call log streams in."""
     table = f"{out_dir}/call_counts"
-    calls = feed_stream(spark, landing_dir, "calls").select(
-        "call_id", "hcp_id", F.col("received_at").cast("timestamp").alias("received_at_ts")
-    )
-    counts = (
-        distinct_visits(calls, copy_window)
-        .groupBy("hcp_id")
-        .agg(F.count("*").alias("call_count"))
-    )
+    calls = feed_stream(spark, landing_dir, "calls", bytes_per_batch).select("call_id", "hcp_id")
+    counts = distinct_visits(calls).groupBy("hcp_id").agg(F.count("*").alias("call_count"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_rows(batch, batch_id, table, ["hcp_id"], compact_every)
+        write_batch_rows(batch, batch_id, table, latest("hcp_id"), compact_every)
 
     run(_start(counts, out_dir, "update", apply))
     return read_latest(spark, table, ["hcp_id"], CALL_COUNTS)
@@ -118,27 +112,27 @@ def stream_call_plan_status(
     tiers: DataFrame,
     out_dir: str,
     rules: CallPlanRules = DEFAULT_CALL_PLAN,
-    copy_window: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Each doctor's call-plan row, updated as visits stream in, against fixed tiers.
 
     ``tiers`` (hcp_id, territory, tile, hcp_segment) comes from a batch segmentation
-    run and is stored once; every doctor starts at zero calls, and each micro-batch
-    rewrites the rows of the doctors whose count changed.
+    run and is stored at the first start; later starts go on with the stored tiers. Every
+    doctor starts at zero calls, and each micro-batch writes the rows of the doctors
+    whose count changed.
     """
     table = f"{out_dir}/call_plan"
     tiers_path = f"{out_dir}/tiers"
-    tiers.select("hcp_id", "territory", "tile", "hcp_segment").write.mode("overwrite").parquet(tiers_path)
-    fixed = spark.read.parquet(tiers_path)
+    if stored_rows(spark, tiers_path) is None:
+        write_batch_rows(tiers.select("hcp_id", "territory", "tile", "hcp_segment"), 0, tiers_path)
+    fixed = spark.read.parquet(tiers_path).drop(BATCH_COLUMN)
     zero = fixed.select("hcp_id", F.lit(0).cast("long").alias("actual_calls"))
     write_batch_rows(_plan_rows(fixed, zero, rules), -1, table)
-    calls = feed_stream(spark, landing_dir, "calls").select(
-        "call_id", "hcp_id", F.col("received_at").cast("timestamp").alias("received_at_ts")
-    )
-    counts = distinct_visits(calls, copy_window).groupBy("hcp_id").agg(F.count("*").alias("actual_calls"))
+    calls = feed_stream(spark, landing_dir, "calls", bytes_per_batch).select("call_id", "hcp_id")
+    counts = distinct_visits(calls).groupBy("hcp_id").agg(F.count("*").alias("actual_calls"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_rows(_plan_rows(fixed, batch, rules), batch_id, table, ["hcp_id"], COMPACT_EVERY)
+        write_batch_rows(_plan_rows(fixed, batch, rules), batch_id, table, latest("hcp_id"))
 
     run(_start(counts, out_dir, "update", apply))
     return read_latest(spark, table, ["hcp_id"], schemas.CALL_PLANNING)
@@ -152,14 +146,12 @@ def stream_late_call_alerts(
     landing_dir: str,
     out_dir: str,
     rules: FeedRules = DEFAULT_FEED_RULES,
-    copy_window: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Append one alert per call that reached the feed more than the allowed days late."""
     alerts_dir = f"{out_dir}/alerts"
-    calls = feed_stream(spark, landing_dir, "calls").filter(F.col("call_date").isNotNull())
-    visits = distinct_visits(
-        calls.withColumn("received_at_ts", F.col("received_at").cast("timestamp")), copy_window
-    )
+    calls = feed_stream(spark, landing_dir, "calls", bytes_per_batch).filter(F.col("call_date").isNotNull())
+    visits = distinct_visits(calls)
     delay = call_delay_micros(visits)
     alerts = visits.filter(delay > rules.lateness_days * MICROS_PER_DAY).select(
         "call_id",
@@ -183,45 +175,39 @@ def stream_late_call_alerts(
 # Prescription upserts and product-month revenue ---------------------------------------
 
 
-def stream_prescription_upserts(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+def stream_prescription_upserts(
+    spark: SparkSession, landing_dir: str, out_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Merge streamed prescription deliveries into the keyed current table."""
     table = f"{out_dir}/current_prescriptions"
-    deliveries = feed_stream(spark, landing_dir, "prescriptions")
-    run(_start(deliveries, out_dir, "append", lambda batch, _id: merge_deliveries(batch.sparkSession, batch, table)))
-    stored = read_keyed(spark, table)
-    return stored if stored is not None else spark.createDataFrame([], schemas.PRESCRIPTIONS).select(*KEYED_COLUMNS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_deliveries(batch.sparkSession, batch, table, batch_id)
+
+    run(_start(feed_stream(spark, landing_dir, "prescriptions", bytes_per_batch), out_dir, "append", apply))
+    return read_keyed(spark, table)
 
 
 def stream_product_month_revenue(
-    spark: SparkSession, landing_dir: str, products: DataFrame, out_dir: str
+    spark: SparkSession, landing_dir: str, products: DataFrame, out_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Product-month revenue and share, recomputed for the months each batch touches.
 
-    Deliveries merge latest-wins into the keyed prescription table; the result rows
-    of the touched months are then rebuilt from that table and replace those months'
-    partitions of the result.
+    Deliveries merge latest-wins into the keyed prescription table. The touched months
+    are then summed from that table, and each month shows the rows of its last batch.
     """
     table = f"{out_dir}/current_prescriptions"
     result = f"{out_dir}/product_month"
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        merged = merge_deliveries(batch.sparkSession, batch, table)
-        if merged is None:
-            return
-        # The merged rows are every current row of the months this batch touched.
-        rows = marketing_from_named(attach_products(merged, products))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(result)
-        )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        merge_deliveries(session, batch, table, batch_id)
+        touched = read_keyed(session, table).join(batch.select("month").distinct(), "month", "left_semi")
+        rows = marketing_from_named(attach_products(touched, products))
+        write_batch_rows(rows, batch_id, result, latest("month"))
 
-    run(_start(feed_stream(spark, landing_dir, "prescriptions"), out_dir, "append", apply))
-    try:
-        return spark.read.schema(schemas.MARKETING_ANALYTICS).parquet(result).select(*MARKETING_COLUMNS)
-    except AnalysisException:  # nothing was delivered
-        return spark.createDataFrame([], schemas.MARKETING_ANALYTICS)
+    run(_start(feed_stream(spark, landing_dir, "prescriptions", bytes_per_batch), out_dir, "append", apply))
+    return read_latest(spark, result, ["month"], schemas.MARKETING_ANALYTICS)
 
 
 # Weekly rep calls ----------------------------------------------------------------
@@ -236,14 +222,16 @@ WEEKLY = T.StructType(
 )
 
 
-def stream_rep_weekly_calls(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+def stream_rep_weekly_calls(
+    spark: SparkSession, landing_dir: str, out_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Calls and distinct doctors per rep and Monday-start week of the visit date.
 
     No call is too late: there is no watermark, as one visit with a date in the future
     would make every other call late. A late call updates its own week.
     """
     table = f"{out_dir}/rep_weeks"
-    calls = feed_stream(spark, landing_dir, "calls").filter(
+    calls = feed_stream(spark, landing_dir, "calls", bytes_per_batch).filter(
         F.col("rep_id").isNotNull() & F.col("call_date").isNotNull()
     )
     timed = calls.withColumn("visit_ts", F.col("call_date").cast("timestamp"))
@@ -259,7 +247,7 @@ def stream_rep_weekly_calls(spark: SparkSession, landing_dir: str, out_dir: str)
             F.col("calls").cast("long"),
             F.size("_doctors").cast("long").alias("doctors_called"),
         )
-        write_batch_rows(rows, batch_id, table, ["rep_id", "week_start"], COMPACT_EVERY)
+        write_batch_rows(rows, batch_id, table, latest("rep_id", "week_start"))
 
     run(_start(weekly, out_dir, "update", apply))
     return read_latest(spark, table, ["rep_id", "week_start"], WEEKLY)
@@ -267,11 +255,8 @@ def stream_rep_weekly_calls(spark: SparkSession, landing_dir: str, out_dir: str)
 
 # Tier refresh --------------------------------------------------------------------
 
-DOCTOR_BUCKETS = 64
-
-
-def _bucket(column: str = "hcp_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(DOCTOR_BUCKETS)).cast("int")
+def _rx_by_doctor_and_product(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("hcp_id", "product_id").agg(F.sum("rx_count").alias("rx_count"))
 
 
 def stream_tier_refresh(
@@ -281,54 +266,54 @@ def stream_tier_refresh(
     products: DataFrame,
     out_dir: str,
     rules: TierRules = DEFAULT_TIERS,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Republish the full tier table after each batch of prescription deliveries.
 
-    State lives in two tables partitioned by doctor bucket: the current prescription
-    rows and the per-doctor totals. A batch rewrites only the buckets of the doctors
-    it touches (latest-wins merge, then totals of those buckets recomputed), so a
-    replayed batch changes nothing. Tiers rank all doctors, so the tier table is
-    rebuilt from all totals with the distributed equal-count tiling.
+    A batch stores its deliveries and by how much they change each doctor's count of each
+    product, so it writes only its own keys. Tiers rank all doctors, so the tier table is
+    rebuilt from all changes with the distributed equal-count tiling. It has two places
+    that take turns: the last complete table stays while the next one is written.
     """
-    rows_path = f"{out_dir}/current_by_doctor"
-    totals_path = f"{out_dir}/doctor_totals"
+    rows_path = f"{out_dir}/current_prescriptions"
+    changes_path = f"{out_dir}/rx_changes"
     published = f"{out_dir}/tiers"
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = current_prescriptions(batch.select(*KEYED_COLUMNS)).withColumn("bucket", _bucket())
-        if fresh.isEmpty():
-            return
-        try:
-            stored = session.read.parquet(rows_path)
-            touched = stored.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
-            combined = touched.select(*KEYED_COLUMNS).unionByName(fresh.select(*KEYED_COLUMNS))
-        except AnalysisException:  # first batch: nothing stored yet
-            combined = fresh.select(*KEYED_COLUMNS)
-        # Every current row of the touched buckets, materialised before those
-        # partitions are overwritten.
-        merged = reliable_checkpoint(current_prescriptions(combined).withColumn("bucket", _bucket()))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(rows_path)
+        fresh = reliable_checkpoint(current_prescriptions(batch.select(*KEYED_COLUMNS)))
+        old = stored_rows(session, rows_path, before=batch_id)
+        old = fresh.limit(0) if old is None else old.join(fresh, list(PRESCRIPTION_KEY), "left_semi")
+        replaced = current_prescriptions(old)
+        current = current_prescriptions(old.select(*KEYED_COLUMNS).unionByName(fresh.select(*KEYED_COLUMNS)))
+        changes = current.unionByName(replaced.withColumn("rx_count", -F.col("rx_count")))
+        write_batch_rows(fresh, batch_id, rows_path, current_prescriptions)
+        write_batch_rows(_rx_by_doctor_and_product(changes), batch_id, changes_path, _rx_by_doctor_and_product)
         totals = (
-            price_current(merged.select(*KEYED_COLUMNS), products)
+            _rx_by_doctor_and_product(stored_rows(session, changes_path))
+            .join(price_list(products), "product_id")
             .groupBy("hcp_id")
-            .agg(F.sum("revenue_usd").alias("total_revenue"), F.sum("rx_count").alias("total_rx"))
-            .withColumn("bucket", _bucket())
+            .agg(
+                F.sum(F.col("rx_count") * F.col("list_price_usd")).alias("total_revenue"),
+                F.sum("rx_count").alias("total_rx"),
+            )
+        )
+        tiers = assign_tiers(doctor_totals_from(hcps, totals), rules).select(*SEGMENTATION_COLUMNS)
+        (
+            tiers.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("long"), "place": F.lit(batch_id % 2)})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("place")
+            .parquet(published)
         )
-        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(totals_path)
-        all_totals = session.read.parquet(totals_path).select("hcp_id", "total_revenue", "total_rx")
-        tiers = assign_tiers(doctor_totals_from(hcps, all_totals), rules)
-        tiers.select(*SEGMENTATION_COLUMNS).write.mode("overwrite").parquet(published)
-
-    run(_start(feed_stream(spark, landing_dir, "prescriptions"), out_dir, "append", apply))
+
+    run(_start(feed_stream(spark, landing_dir, "prescriptions", bytes_per_batch), out_dir, "append", apply))
     try:
-        return spark.read.schema(schemas.HCP_SEGMENTATION).parquet(published)
+        tables = spark.read.parquet(published)
     except AnalysisException:  # nothing delivered yet: every doctor at zero
         return assign_tiers(doctor_totals(hcps, _empty_priced(spark)), rules).select(*SEGMENTATION_COLUMNS)
+    newest = tables.agg(F.max(BATCH_COLUMN)).first()[0]
+    return tables.filter(F.col(BATCH_COLUMN) == newest).select(*SEGMENTATION_COLUMNS)
 
 
 def doctor_totals_from(hcps: DataFrame, totals: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""A keyed result table fed by micro-batches, merged when read.
+"""A keyed table that grows batch by batch and is merged when read.
 
-Each micro-batch writes its changed rows into its own ``batch_id`` partition with
-dynamic partition overwrite, so a replayed batch replaces its own earlier attempt
-and never adds rows twice. Reading keeps, per key, the row of the highest batch.
+Each batch writes its rows into its own ``batch_id`` partition with dynamic partition
+overwrite, so a replayed batch replaces its own earlier attempt and never adds rows
+twice, and no batch touches the rows of another. A merge function makes the current
+rows of all that is stored; for results that replace earlier ones it is ``latest``.
 
 Every ``compact_every`` batches the current rows are written as a new base snapshot
 (``<table>_base/v=<batch>``). Readers take the newest snapshot plus only the batch
@@ -13,7 +14,7 @@ own version, and nothing is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,10 @@ from fieldforce.session import reliable_checkpoint
 
 BATCH_COLUMN = "batch_id"
 VERSION_COLUMN = "v"
+# Keyed tables get a new base snapshot every this many batches.
+COMPACT_EVERY = 50
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def _base_path(table_path: str) -> str:
@@ -39,31 +44,42 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return df
 
 
-def _stored_rows(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Newest snapshot plus the batch partitions written after it (with ``batch_id``)."""
+def stored_rows(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
+    """Newest snapshot plus the batch partitions written after it, or None for no table.
+
+    With ``before``, the table as it was before that batch, also while the batch is replayed.
+    """
     deltas = _read(spark, table_path)
     base = _read(spark, _base_path(table_path))
-    if base is None:
+    if before is not None:
+        deltas = deltas and deltas.filter(F.col(BATCH_COLUMN) < before)
+        base = base and base.filter(F.col(VERSION_COLUMN) < before)
+    newest = base and base.agg(F.max(VERSION_COLUMN)).first()[0]  # one number per table
+    if newest is None:
         return deltas
-    newest = base.agg(F.max(VERSION_COLUMN)).first()[0]  # one number per table
     snapshot = base.filter(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
-    if deltas is None:
-        return snapshot
-    return snapshot.unionByName(deltas.filter(F.col(BATCH_COLUMN) > newest))
+    return snapshot.unionByName(deltas.filter(F.col(BATCH_COLUMN) > newest), allowMissingColumns=True)
+
+
+def next_batch_id(spark: SparkSession, table_path: str) -> int:
+    """A number above those of all batches of the table."""
+    deltas = _read(spark, table_path)
+    newest = deltas and deltas.agg(F.max(BATCH_COLUMN)).first()[0]
+    return 0 if newest is None else newest + 1
 
 
-def _latest(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the highest batch (a key changes at most once per batch)."""
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return stored.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
+def latest(*keys: str) -> Merge:
+    """Merge function that keeps, per key, the rows of the highest batch."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+    return lambda stored: stored.withColumn("_n", F.rank().over(newest_first)).filter("_n = 1").drop("_n")
 
 
-def compact(spark: SparkSession, table_path: str, keys: Sequence[str], batch_id: int) -> None:
+def compact(spark: SparkSession, table_path: str, merge: Merge, batch_id: int) -> None:
     """Write the current rows as snapshot ``v=batch_id`` of the table."""
-    stored = _stored_rows(spark, table_path)
+    stored = stored_rows(spark, table_path, before=batch_id + 1)
     if stored is None:
         return
-    current = reliable_checkpoint(_latest(stored, keys))
+    current = reliable_checkpoint(merge(stored))
     (
         current.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -74,16 +90,11 @@ def compact(spark: SparkSession, table_path: str, keys: Sequence[str], batch_id:
 
 
 def write_batch_rows(
-    rows: DataFrame,
-    batch_id: int,
-    table_path: str,
-    keys: Sequence[str] = (),
-    compact_every: int = 0,
+    rows: DataFrame, batch_id: int, table_path: str, merge: Merge | None = None, compact_every: int = COMPACT_EVERY
 ) -> None:
     """Replace this batch's partition of the keyed table with ``rows``.
 
-    With ``compact_every`` and ``keys``, every ``compact_every``-th batch also writes
-    a new base snapshot.
+    With ``merge``, every ``compact_every``-th batch also writes a new base snapshot.
     """
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
@@ -92,14 +103,13 @@ def write_batch_rows(
         .partitionBy(BATCH_COLUMN)
         .parquet(table_path)
     )
-    if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
-        compact(rows.sparkSession, table_path, keys, batch_id)
+    if merge and batch_id > 0 and batch_id % compact_every == 0:
+        compact(rows.sparkSession, table_path, merge, batch_id)
 
 
 def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Current rows of the keyed table: per key, the row written by the latest batch."""
-    columns = [f.name for f in schema.fields]
-    stored = _stored_rows(spark, table_path)
+    """Current rows of the keyed table: per key, those written by the latest batch."""
+    stored = stored_rows(spark, table_path)
     if stored is None:
         return spark.createDataFrame([], schema)
-    return _latest(stored, keys).select(*[F.col(c).cast(schema[c].dataType) for c in columns])
+    return latest(*keys)(stored).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

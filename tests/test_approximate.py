@@ -180,7 +180,7 @@ def test_value_clusters_are_a_lloyd_fixed_point(spark, dataset):
     assert np.all(own <= dist.min(axis=1) + 1e-6)
 
 
-def test_approx_tiers_split_a_huge_tie_by_sample(spark):
+def test_approx_tiers_split_a_huge_tie(spark):
     """Two thirds of the doctors tied at zero revenue straddle a boundary (made-up data)."""
     from pyspark.sql import functions as F
 
@@ -191,7 +191,7 @@ def test_approx_tiers_split_a_huge_tie_by_sample(spark):
         F.format_string("H%06d", F.col("id")).alias("hcp_id"),
         F.when(F.col("id") % 3 != 0, F.lit(0)).otherwise(F.col("id") * 7 % 1000 + 1).cast("long").alias("total_revenue"),
     )
-    got = approx_tiers(doctors, sample_size=5_000).collect()
+    got = approx_tiers(doctors).collect()
     order = sorted(got, key=lambda r: (-r.total_revenue, r.hcp_id))
     q, m = divmod(n, 3)
     bounds = [q + (1 if m > 0 else 0), 2 * q + min(m, 2)]

@@ -174,25 +174,35 @@ def test_keyed_results_compact_and_replay_safely(spark, tmp_path):
         frame(spark, "calls", rows).coalesce(1).write.mode("append").parquet(landing)
         got = streaming.stream_call_counts(spark, landing, out, compact_every=2)
     assert {r.hcp_id: r.call_count for r in got.collect()} == {"H1": 3, "H2": 1, "H3": 1}
-    from fieldforce.streaming.keyed import compact, read_latest
+    from fieldforce.streaming.keyed import compact, latest, read_latest
 
-    compact(spark, f"{out}/call_counts", ["hcp_id"], 2)  # a replayed compaction changes nothing
+    compact(spark, f"{out}/call_counts", latest("hcp_id"), 2)  # a replayed compaction changes nothing
     again = read_latest(spark, f"{out}/call_counts", ["hcp_id"], streaming.CALL_COUNTS)
     assert sorted(again.collect()) == sorted(got.collect())
     assert spark.read.parquet(f"{out}/call_counts_base").select("v").distinct().count() >= 1
 
 
-def test_call_counts_with_a_bounded_copy_window(spark, tmp_path):
-    # Made-up deliveries: C2 is re-sent six days after its first delivery.
+def test_a_restart_keeps_the_tiers_of_the_call_plan(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    frame(spark, "calls", [call("C1", "H1"), call("C2", "H1"), call("C1", "H1")]).coalesce(1).write.mode(
-        "append"
-    ).parquet(landing)
-    streaming.stream_call_counts(spark, landing, out, copy_window="30 days").collect()
-    later = [call("C2", "H1", received=dt.datetime(2025, 3, 10)), call("C3", "H2", received=dt.datetime(2025, 3, 10))]
-    frame(spark, "calls", later).coalesce(1).write.mode("append").parquet(landing)
-    got = streaming.stream_call_counts(spark, landing, out, copy_window="30 days")
-    assert {r.hcp_id: r.call_count for r in got.collect()} == {"H1": 2, "H2": 1}
+    columns = "hcp_id string, territory string, tile int, hcp_segment string"
+    high, low = (1, "Tier 1 - High Value"), (3, "Tier 3 - Low Value")
+    for day, (first, second) in enumerate([(high, low), (low, high)]):
+        frame(spark, "calls", [call(f"C{day}", f"H{day + 1}")]).write.mode("append").parquet(landing)
+        tiers = spark.createDataFrame([("H1", "North", *first), ("H2", "North", *second)], columns)
+        got = streaming.stream_call_plan_status(spark, landing, tiers, out)
+    assert {r.hcp_id: (r.segment[:6], r.actual_calls) for r in got.collect()} == {"H1": ("Tier 1", 1), "H2": ("Tier 3", 1)}
+
+
+def test_a_stopped_merge_keeps_stored_prescriptions(spark, tmp_path):
+    # The second merge stops after its files are gone and before the new ones are in place.
+    table = str(tmp_path / "current")
+    merge_deliveries(spark, frame(spark, "prescriptions", [rx("H1", "P1", "2025-01", 5), rx("H2", "P1", "2025-01", 3)]), table, 0)
+    second = frame(spark, "prescriptions", [rx("H1", "P1", "2025-01", 9, days_late=20)])
+    merge_deliveries(spark, second, table, 1)
+    (tmp_path / "current" / "batch_id=1").rename(tmp_path / "unfinished")
+    assert {r.hcp_id: r.rx_count for r in read_keyed(spark, table).collect()} == {"H1": 5, "H2": 3}
+    merge_deliveries(spark, second, table, 1)
+    assert {r.hcp_id: r.rx_count for r in read_keyed(spark, table).collect()} == {"H1": 9, "H2": 3}
 
 
 def test_quarantine_and_clean_calls_partition_the_log(spark):
