@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("feeds", nargs="?", help="folder holding <feed>.parquet files")
     parser.add_argument("output", nargs="?", help="folder to write the result to (replaced)")
+    parser.add_argument("--tables", help="folder for the tables of a job that writes several (replaced)")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -41,11 +42,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, feeds and output are required")
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see --list")
+    if args.tables and "tables_dir" not in inspect.signature(table[args.job]).parameters:
+        parser.error(f"{args.job} writes one result; leave out --tables")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"fieldforce-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.feeds)
+    options = {"tables_dir": args.tables} if args.tables else {}
+    result = table[args.job](spark, args.feeds, **options)
     if args.format == "csv":
         from fieldforce.sources.files import write_csv
 

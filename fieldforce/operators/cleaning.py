@@ -66,3 +66,26 @@ def current_alignment(assignments: DataFrame, hcps: DataFrame, reps: DataFrame)
     return pairs.join(per_doctor, "hcp_id").select(
         "hcp_id", "rep_id", (F.col("_reps") > 1).alias("shared")
     )
+
+
+def _one_spelling(df: DataFrame, column: str) -> DataFrame:
+    """Give all values of ``column`` that differ in outer white space or case their usual spelling."""
+    trimmed = F.regexp_replace(column, r"(?U)^\s+|\s+\z", "")  # (?U): no-break spaces too
+    spelled = df.withColumn("_text", F.when(trimmed != "", trimmed)).withColumn("_key", F.lower(F.upper("_text")))
+    counts = spelled.filter(F.col("_key").isNotNull()).groupBy("_key", "_text").agg((-F.count("*")).alias("_less"))
+    usual = counts.groupBy("_key").agg(F.min(F.struct("_less", "_text"))["_text"].alias("_usual"))
+    return spelled.join(usual, "_key", "left").withColumn(column, F.col("_usual")).drop("_key", "_text", "_usual")
+
+
+def standardise_doctors(hcps: DataFrame) -> DataFrame:
+    """Every doctor with specialty and territory spelled one way, and whether that changed either.
+
+    A group of values that differ only in case takes its most frequent spelling, of equally
+    frequent ones the first in text order. Blank values become NULL.
+    """
+    given = hcps.select(
+        "hcp_id", "specialty", "territory", F.col("specialty").alias("_specialty"), F.col("territory").alias("_territory")
+    )
+    same = F.col("specialty").eqNullSafe(F.col("_specialty")) & F.col("territory").eqNullSafe(F.col("_territory"))
+    spelled = _one_spelling(_one_spelling(given, "specialty"), "territory")
+    return spelled.select("hcp_id", "specialty", "territory", (~same).alias("corrected"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from fieldforce.functions.columns import pct_half_up, round_half_even_1dp
 from fieldforce.operators.cleaning import distinct_call_ids
+from fieldforce.operators.pricing import sales_per_rep
 from fieldforce.operators.ranking import global_rank
 from fieldforce.rules import DEFAULT_PAY_PLAN, PayPlan
 
@@ -239,3 +241,35 @@ def rep_workload(planned: DataFrame, assignments: DataFrame, reps: DataFrame, ca
         done.alias("visits_to_aligned"),
         F.when(recommended > 0, pct_half_up(done, recommended)).alias("pct_of_recommended"),
     )
+
+
+def settle_payouts(
+    prescriptions: DataFrame,
+    products: DataFrame,
+    assignments: DataFrame,
+    reps: DataFrame,
+    close_time: datetime = datetime(2026, 1, 15),
+    plan: PayPlan = DEFAULT_PAY_PLAN,
+) -> DataFrame:
+    """Each rep's payout from what was delivered before ``close_time`` against that from all deliveries.
+
+    ``settlement_usd`` is what is still owed; it is negative when too much was paid.
+    """
+
+    def paid(delivered: DataFrame, when: str) -> DataFrame:
+        ic = incentive_compensation(rep_attainment(reps, sales_per_rep(delivered, products, assignments)), plan)
+        return ic.select(
+            "rep_id",
+            F.col("actual_sales_usd").alias(f"sales_{when}"),
+            F.col("incentive_payout_usd").alias(f"payout_{when}"),
+        )
+
+    at_close = prescriptions.filter(F.col("received_at") < F.lit(close_time).cast("timestamp_ntz"))
+    return paid(at_close, "at_close").join(paid(prescriptions, "final"), "rep_id").select(
+        "rep_id",
+        "sales_at_close",
+        "sales_final",
+        "payout_at_close",
+        "payout_final",
+        F.round(F.col("payout_final") - F.col("payout_at_close"), 2).alias("settlement_usd"),
+    )

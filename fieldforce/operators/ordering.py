@@ -19,6 +19,7 @@ REPORT_ORDERS = {
         F.col("product_name").asc(),
         F.col("therapeutic_area").asc_nulls_first(),
     ],
+    "segment_summary": lambda: [F.col("hcp_segment").asc()],
 }
 
 

@@ -294,3 +294,51 @@ def sample_effectiveness(calls: DataFrame, current: DataFrame, products: DataFra
         per_doc("sampled_rx_after", "sampled_doctors").alias("rx_per_sampled_doctor"),
         per_doc("unsampled_rx_after", "unsampled_doctors").alias("rx_per_unsampled_doctor"),
     )
+
+
+def prescribed(current: DataFrame, hcps: DataFrame, products: DataFrame) -> DataFrame:
+    """Current rows of known doctors and products with a count above 0, with name and revenue."""
+    written = current.filter(F.col("rx_count") > 0).join(hcps.select("hcp_id"), "hcp_id", "left_semi")
+    return attach_products(written, products)
+
+
+def lapsed_prescribers(
+    rows: DataFrame, earlier: tuple[str, str] = ("2025-01", "2025-06"), later: tuple[str, str] = ("2025-10", "2025-12")
+) -> DataFrame:
+    """Doctors who prescribed a product in the ``earlier`` months and not in the ``later`` ones.
+
+    ``rows`` are those of ``prescribed``. Products are told apart by name, so a doctor who
+    moves to another pack has not lapsed; ``first_half_revenue`` is that of the earlier months.
+    """
+    before, after = F.col("month").between(*earlier), F.col("month").between(*later)
+    per_name = rows.groupBy("hcp_id", "product_name").agg(
+        F.coalesce(F.sum(F.when(before, F.col("revenue_usd"))), F.lit(0)).cast("long").alias("first_half_revenue"),
+        F.bool_or(before).alias("_before"),
+        F.bool_or(after).alias("_after"),
+    )
+    return per_name.filter(F.col("_before") & ~F.col("_after")).drop("_before", "_after")
+
+
+def products_prescribed_together(rows: DataFrame) -> DataFrame:
+    """Pairs of product names that the same doctors prescribe, from the rows of ``prescribed``.
+
+    ``lift`` above 1 means that more doctors prescribe both than chance would give. A
+    doctor's pairs are bounded by the catalogue.
+    """
+    names = rows.select("hcp_id", "product_name").distinct()
+    doctors = names.groupBy("product_name").agg(F.count("*").alias("_doctors"))
+    first = names.withColumnRenamed("product_name", "product_a")
+    second = names.withColumnRenamed("product_name", "product_b")
+    both = (
+        first.join(second, "hcp_id")
+        .filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("doctors_both"))
+    )
+    of_a = doctors.toDF("product_a", "doctors_a")
+    of_b = doctors.toDF("product_b", "doctors_b")
+    everyone = names.agg(F.count_distinct("hcp_id")).scalar()
+    lift = F.col("doctors_both") * everyone / (F.col("doctors_a") * F.col("doctors_b"))
+    return both.join(of_a, "product_a").join(of_b, "product_b").select(
+        "product_a", "product_b", "doctors_a", "doctors_b", "doctors_both", lift.alias("lift")
+    )

@@ -2,7 +2,8 @@
 
 Every job has the signature ``job(spark, folder)``, where ``folder`` holds the six
 feeds as ``<feed>.parquet``. Jobs that write tables put them in a fresh folder under
-the session's shared checkpoint folder and return what they wrote or read back.
+the session's shared checkpoint folder, or in ``tables_dir`` where they take one, and
+return what they wrote or read back.
 """
 
 from __future__ import annotations
@@ -207,6 +208,12 @@ def rep_workload(spark: SparkSession, folder: str) -> DataFrame:
     return incentives.rep_workload(a.planned, a.feeds.assignments, a.feeds.reps, a.feeds.calls)
 
 
+def settle_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's payout at the close of the books against the final one."""
+    f = load_feeds(spark, folder)
+    return incentives.settle_payouts(f.prescriptions, f.products, f.assignments, f.reps)
+
+
 def sales_per_rep(spark: SparkSession, folder: str) -> DataFrame:
     """Credited revenue per rep id."""
     a = _analysis(spark, folder)
@@ -287,6 +294,18 @@ def sample_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     return products.sample_effectiveness(a.feeds.calls, a.current, a.feeds.products)
 
 
+def lapsed_prescribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors who prescribed a product in the first half of the year and not in the last quarter."""
+    a = _analysis(spark, folder)
+    return products.lapsed_prescribers(products.prescribed(a.current, a.feeds.hcps, a.feeds.products))
+
+
+def products_prescribed_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products prescribed by the same doctors, and how far beyond chance."""
+    a = _analysis(spark, folder)
+    return products.products_prescribed_together(products.prescribed(a.current, a.feeds.hcps, a.feeds.products))
+
+
 # Territory reports -------------------------------------------------------------
 
 
@@ -353,6 +372,11 @@ def dedupe_calls(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedupe_calls(load_feeds(spark, folder).calls)
 
 
+def standardise_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    """The doctor master with each specialty and territory spelled one way."""
+    return cleaning.standardise_doctors(load_feeds(spark, folder).hcps)
+
+
 def current_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct pairs of known doctors and reps, flagging shared doctors."""
     f = load_feeds(spark, folder)
@@ -450,19 +474,27 @@ def load_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return raw.load_raw_feeds(spark, folder, work_dir(spark, "landing"))
 
 
-def prepare_commercial_tables(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_commercial_tables(spark: SparkSession, folder: str, tables_dir: str | None = None) -> DataFrame:
     """Write the cleaned analysis tables; report rows written."""
-    return publish.prepare_commercial_tables(load_feeds(spark, folder), work_dir(spark, "prepared"))
+    return publish.prepare_commercial_tables(load_feeds(spark, folder), tables_dir or work_dir(spark, "prepared"))
 
 
-def publish_results(spark: SparkSession, folder: str) -> DataFrame:
+def publish_results(spark: SparkSession, folder: str, tables_dir: str | None = None) -> DataFrame:
     """Write the five result tables; report their rows."""
-    return publish.publish_results(_analysis(spark, folder, reuse_facts=True), work_dir(spark, "results"))
+    out = tables_dir or work_dir(spark, "results")
+    return publish.publish_results(_analysis(spark, folder, reuse_facts=True), out)
+
+
+def deliver_reports(spark: SparkSession, folder: str, tables_dir: str | None = None) -> DataFrame:
+    """Write the five results as CSV reports in reading order; list their lines."""
+    out = tables_dir or work_dir(spark, "reports")
+    return publish.deliver_reports(_analysis(spark, folder, reuse_facts=True), out)
 
 
-def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_dashboard_tables(spark: SparkSession, folder: str, tables_dir: str | None = None) -> DataFrame:
     """Publish the results, write the dashboard tables; report their rows."""
-    return publish.refresh_dashboard_tables(_analysis(spark, folder, reuse_facts=True), work_dir(spark, "dashboard"))
+    out = tables_dir or work_dir(spark, "dashboard")
+    return publish.refresh_dashboard_tables(_analysis(spark, folder, reuse_facts=True), out)
 
 
 def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from fieldforce import schemas
 from fieldforce.operators import call_plan, incentives, products, segmentation
 from fieldforce.operators.cleaning import dedupe_calls
+from fieldforce.operators.ordering import report_order
+from fieldforce.operators.ranking import global_rank
 from fieldforce.operators.scoring import potential_score
 from fieldforce.plans.commercial import CommercialAnalysis
 from fieldforce.sources.feeds import Feeds
+from fieldforce.sources.files import read_csv, write_csv
 
 RESULT_NAMES = tuple(schemas.RESULTS)
 DASHBOARD_NAMES = (
@@ -64,9 +67,8 @@ def written_counts(spark: SparkSession, out_dir: str, names: tuple[str, ...]) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_results(analysis: CommercialAnalysis, out_dir: str) -> DataFrame:
-    """Write the five result tables, all from one tiering, and return their row counts."""
-    spark = analysis.feeds.hcps.sparkSession
+def result_tables(analysis: CommercialAnalysis) -> dict[str, DataFrame]:
+    """The five result tables by name, all from one tiering."""
     results = {
         "hcp_segmentation": analysis.segmentation,
         "call_planning": analysis.call_planning,
@@ -74,8 +76,45 @@ def publish_results(analysis: CommercialAnalysis, out_dir: str) -> DataFrame:
         "marketing_analytics": analysis.marketing,
         "segment_summary": analysis.segment_summary,
     }
-    write_tables({name: df.select(*schemas.RESULTS[name].fieldNames()) for name, df in results.items()}, out_dir)
-    return written_counts(spark, out_dir, RESULT_NAMES)
+    return {name: df.select(*schemas.RESULTS[name].fieldNames()) for name, df in results.items()}
+
+
+def publish_results(analysis: CommercialAnalysis, out_dir: str) -> DataFrame:
+    """Write the five result tables and return their row counts."""
+    write_tables(result_tables(analysis), out_dir)
+    return written_counts(analysis.feeds.hcps.sparkSession, out_dir, RESULT_NAMES)
+
+
+# What a line of each report is about.
+REPORT_ITEMS = {
+    "hcp_segmentation": "hcp_id",
+    "call_planning": "hcp_id",
+    "incentive_compensation": "rep_id",
+    "marketing_analytics": "product_name",
+    "segment_summary": "hcp_segment",
+}
+
+
+def deliver_reports(analysis: CommercialAnalysis, out_dir: str) -> DataFrame:
+    """Write the five results as CSV reports, each in its reading order, and list their lines.
+
+    A report is the folder ``<out_dir>/<name>``, which replaces an earlier one; its files
+    follow each other by name. The list, read back from the files, has ``report``,
+    ``position`` (from 1) and ``item``: the doctor, rep, product or tier of the line.
+    """
+    spark = analysis.feeds.hcps.sparkSession
+    listed = []
+    for name, df in result_tables(analysis).items():
+        write_csv(report_order(df, name), f"{out_dir}/{name}")
+        # A file is read by one task from top to bottom, so its line ids ascend.
+        lines = read_csv(spark, f"{out_dir}/{name}", schemas.RESULTS[name]).select(
+            F.col(REPORT_ITEMS[name]).alias("item"),
+            F.input_file_name().alias("_file"),
+            F.monotonically_increasing_id().alias("_line"),
+        )
+        ranked = global_rank(lines, [F.col("_file").asc(), F.col("_line").asc()])
+        listed.append(ranked.select(F.lit(name).alias("report"), F.col("_rank").alias("position"), "item"))
+    return reduce(DataFrame.unionByName, listed)
 
 
 def read_results(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
