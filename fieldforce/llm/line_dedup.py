@@ -25,8 +25,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     ``n_dropped`` and ``text`` (the other lines in order, joined by line feeds).
 
     Lines are exploded as hashes with their positions; a document counts a line once, so a
-    line that every document has is summed before the shuffle. Only positions of lines to
-    drop return to the documents, whose texts move once. A null or empty text is one empty
+    line that every document has is summed before the shuffle. The common lines are written
+    before the join with them, so that Spark knows their size and can split the most frequent
+    ones. Only positions of lines to drop return to the documents, whose texts move once. A null or empty text is one empty
     line. Rows that repeat doc_id and text are one document when counting, and each gets
     its row; other columns are ignored.
     """
@@ -41,14 +42,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         ),
         "line-hashes",
     )
-    common = (
-        hashed.select("line_hash", "doc_id", "text_key")
-        .distinct()
-        .groupBy("line_hash")
-        .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") >= min_documents)
-        .select("line_hash")
-    )
+    documents = hashed.select("line_hash", "doc_id", "text_key").distinct().groupBy("line_hash").agg(F.count("*").alias("n"))
+    common = stored(documents.where(F.col("n") >= min_documents).select("line_hash"), "common-lines")
     drops = (
         hashed.join(common, "line_hash", "left_semi")
         .groupBy("doc_id", "text_key")
