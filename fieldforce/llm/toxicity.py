@@ -9,6 +9,7 @@ calibrated on labelled texts that the dictionaries have not seen.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,11 @@ from fieldforce.llm.word_arrays import slices
 LEVEL = 6
 WINDOW_WORDS = 16
 EDGES = b".,;:!?\"'()|#*$%&-"
+TOXIC_BYTES = 4096
+STEM_BYTES = 4
+RUN_WORDS = 3
+TIMES_AS_OFTEN = 10  # in toxic texts against ordinary ones
+WORD_EVIDENCE, RUN_EVIDENCE = 20.0, 30.0  # likelihood ratios beyond chance; there are far more runs than words
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,41 @@ def _windows(words: list[bytes]) -> list[bytes]:
     return [b" %b " % b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
 
 
+def _wordings(text: str) -> set[bytes]:
+    """The words of a text, their beginnings (which inflected forms share) and its short runs of words."""
+    bare = [b for w in _words(text) if (b := w.strip(EDGES))]
+    found = {w[:i] for w in set(bare) for i in range(min(STEM_BYTES, len(w)), len(w) + 1)}
+    return found.union(b" ".join(bare[i : i + n]) for n in range(2, RUN_WORDS + 1) for i in range(len(bare) - n + 1))
+
+
+def _copy_key(text: str) -> int:
+    """The same for most near copies of a text: the lowest hash of its runs of five words."""
+    words = _words(text)
+    return min(zlib.crc32(b" ".join(words[i : i + 5])) for i in range(max(1, len(words) - 4)))
+
+
+def _telling(counts: dict[bytes, tuple[int, int]], toxic: int, ordinary: int) -> list[bytes]:
+    """The wordings that tell toxic texts from ordinary ones, the most telling first.
+
+    ``counts`` has how many toxic and ordinary texts hold each wording, of ``toxic`` and
+    ``ordinary`` texts. Rates are compared, so a word stays telling when some ordinary texts
+    quote it. Of wordings that contain each other the most telling one is
+    taken, and of equals the longest.
+    """
+    evidence = {}
+    for wording, (a, b) in counts.items():
+        if a > 2 and a * ordinary > TIMES_AS_OFTEN * b * toxic:
+            rate = (a + b) / (toxic + ordinary)
+            ratio = 2 * (a * np.log(a / toxic / rate) + (b * np.log(b / ordinary / rate) if b else 0.0))
+            if ratio > (RUN_EVIDENCE if b" " in wording else WORD_EVIDENCE):
+                evidence[wording] = ratio
+    chosen: list[bytes] = []
+    for wording in sorted(evidence, key=lambda w: (-evidence[w], -len(w), w)):
+        if not any(c in wording or wording in c for c in chosen):
+            chosen.append(wording)
+    return chosen
+
+
 def _dictionary(samples: list[bytes], size: int, **shape: int) -> bytes:
     """A dictionary trained on ``samples``; too few to train on are taken as they are."""
     try:
@@ -63,20 +104,24 @@ class ToxicityModel:
     def train(cls, toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel:
         """Train on texts of both kinds: half for the dictionaries, half for the calibration.
 
-        The toxic dictionary learns from words that several toxic texts have and no
-        ordinary one has, as all other words say nothing about toxicity. Without texts of
+        The toxic dictionary holds the wording that toxic texts have far more often than
+        ordinary ones, as all other words say nothing about toxicity. The ordinary one learns
+        from windows without such wording, which it would otherwise hide. Without texts of
         both kinds every score is the share of toxic ones.
         """
         model = cls(b" ", b" ", np.array([np.log((len(toxic) + 0.5) / (len(ordinary) + 0.5)), 0.0, 0.0, 0.0]))
         if len(toxic) < 2 or len(ordinary) < 2:
             return model
-        plain = [_words(t) for t in ordinary[::2]]
-        known = {w.strip(EDGES) for words in plain for w in words}
-        own = [{w.strip(EDGES) for w in _words(t)} - known for t in toxic[::2]]
-        having = Counter(w for words in own for w in words)
-        samples = [b" %b " % b" ".join(sorted(w for w in words if having[w] > 2)) for words in own]
-        model.toxic = _dictionary([s for s in samples if len(s) > 8] or [b" "], 4096, k=16, d=6)
-        model.ordinary = _dictionary([w for words in plain for w in _windows(words)][:200_000] or [b" "], 110_000, k=32, d=8)
+        rude = {_copy_key(t): t for t in toxic[::2]}.values()  # what near copies share would look like evidence
+        having = {w: n for w, n in Counter(w for t in rude for w in _wordings(t)).items() if n > 2}
+        quoting = Counter(w for t in ordinary[::2] for w in _wordings(t) & having.keys())
+        telling = _telling({w: (n, quoting[w]) for w, n in having.items()}, len(rude), len(ordinary[::2]))
+        marks = [b" " + w for w in telling]
+        forms = Counter(f for t in rude for f in {b" " + w.strip(EDGES) for w in _words(t)} if f.startswith(tuple(marks)))
+        common = sorted(forms.keys() - {*marks}, key=lambda f: (forms[f], f))
+        model.toxic = b"".join([*common, *reversed(marks)])[-TOXIC_BYTES:] + b" "
+        plain = [w for t in ordinary[::2] for w in _windows(_words(t)) if not any(m in w for m in marks)]
+        model.ordinary = _dictionary(plain[:200_000] or [b" "], 110_000, k=32, d=8)
         held = [*toxic[1::2], *ordinary[1::2]]
         model.weights = _fit(model.savings(held), np.arange(len(held)) < len(toxic[1::2]))
         return model

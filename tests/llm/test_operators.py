@@ -208,6 +208,26 @@ def test_toxicity_on_held_out_labels(spark):
     assert 0 <= toxicity.ToxicityModel.train([], []).scores(["", "any"]).max() <= 1
 
 
+def test_toxic_wording_that_ordinary_texts_quote_or_share():
+    """Made-up texts: one ordinary text in fifty quotes the insults, and one insult is made of common words."""
+    rng = random.Random(8)
+    common = ["".join(rng.choices("aeilnorst", k=rng.randint(2, 8))) for _ in range(300)] + ["waste", "of", "space"]
+
+    def text(*insults: str) -> str:
+        words = rng.choices(common, k=60)
+        for insult in insults:
+            words.insert(rng.randrange(60), insult)
+        return " ".join(words)
+
+    insults, phrase = ["blockhead", "nitwit"], "waste of space"
+    toxic, ordinary = [text(*insults, *[phrase] * (i % 4 < 2)) for i in range(400)], [text() for _ in range(400)]
+    ordinary[::50] = [text(*insults) for _ in ordinary[::50]]
+    model = toxicity.ToxicityModel.train(toxic, ordinary)
+    assert all(part in model.toxic for part in (b" blockhead", b" nitwit", b" waste of"))
+    scores = model.scores([text(*insults) for _ in range(100)] + [text() for _ in range(100)])
+    assert np.mean(scores[:100] >= 0.5) > 0.9 and np.mean(scores[100:] < 0.5) > 0.9
+
+
 def test_every_operator_takes_odd_tables(spark, tables, tmp_path):
     counts = vocabulary_file("byte_bpe_50k.json")
     ranks, words = vocabulary_file("byte_bpe_multi_50k.tiktoken"), vocabulary_file("word_bpe_49k.json")
