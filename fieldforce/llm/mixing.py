@@ -107,7 +107,7 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame,
     ``text_key``, ``size`` (words), ``source_size`` and ``target`` of the source.
 
     The mix: pieces of documents in the order of ``slot``, then ``piece``: ``row``,
-    ``from_word`` and ``words``. Where the schedule ends before a source has had all its
+    ``epoch`` (0, 1, ... for each time round), ``from_word`` and ``words``. Where the schedule ends before a source has had all its
     blocks, they follow at the end, so the words taken of a source equal its target,
     rounded. Runs on the same rows agree. Documents without words are never taken; ids may
     be null or repeat.
@@ -142,6 +142,7 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame,
     pieces = times.withColumn("nth", F.explode(F.expr(f"sequence(first div {width}, last div {width})")))
     pieces = pieces.withColumn("begin", F.greatest("first", F.col("nth") * width)).select(
         "row",
+        "epoch",
         "number",
         "nth",
         F.col("begin").alias("piece"),
@@ -150,24 +151,42 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame,
     )
     slots = int(targets.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0])
     mix = pieces.join(_schedule(targets, slots), ["number", "nth"], "left").select(
-        F.coalesce("slot", F.lit(slots) + F.col("nth")).alias("slot"), "number", "piece", "row", "from_word", "words"
+        F.coalesce("slot", F.lit(slots) + F.col("nth")).alias("slot"), "number", "piece", "row", "epoch", "from_word", "words"
     )
     return laid.drop("start", "number"), mix
 
 
 def words_taken(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """``documents`` with ``taken``: the words that the mix takes of each, repeats counted."""
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    """``documents`` with ``taken``: the words that the mix takes of each, repeats counted.
+
+    ``first_slot`` and ``last_slot`` say where in the mix they are; null if none is taken.
+    """
+    taken = mix.groupBy("row").agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+    )
     return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
 def repeat_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
-    """The mix as whole documents: each row of ``docs`` as often as its words are taken, rounded."""
-    taken = words_taken(*mix_sources(docs, plan))
-    times = taken.groupBy("doc_id", "text_key").agg(
-        F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_times")
+    """The mix as whole documents: each row of ``docs`` as often as its words are taken, rounded.
+
+    Rows are sorted by the slot in which each copy begins, so every stretch of them holds
+    the sources close to their shares, and copies of a document lie apart. Rows with the
+    same doc_id and text share their slots.
+    """
+    documents, mix = mix_sources(docs, plan)
+    begins = [f"_begin_{epoch}" for epoch in range(plan.max_epochs)]
+    place = F.struct("slot", "piece")
+    taken = mix.groupBy("row").agg(
+        F.sum("words").alias("taken"), *[F.min(F.when(F.col("epoch") == i, place)).alias(b) for i, b in enumerate(begins)]
+    )
+    times = documents.join(taken, "row", "left").groupBy("doc_id", "text_key").agg(
+        F.round(F.coalesce(F.sum("taken"), F.lit(0)) / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_times"),
+        *[F.min(b).alias(b) for b in begins],
+    )
+    times = times.where("_times > 0").select(
+        "doc_id", F.col("text_key").alias("_text_key"), F.slice(F.array(*begins), F.lit(1), F.col("_times")).alias("_begins")
     )
-    times = times.where("_times > 0").withColumnRenamed("text_key", "_text_key")
     keyed = docs.withColumn("_text_key", text_key(F.col("text")))
-    drawn = keyed.join(times, match(keyed, times, "doc_id", "_text_key")).select(keyed["*"], "_times")
-    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_text_key", "_times", "_copy")
+    drawn = keyed.join(times, match(keyed, times, "doc_id", "_text_key")).select(keyed["*"], F.explode("_begins").alias("_begin"))
+    return drawn.orderBy("_begin", "doc_id", "_text_key").drop("_text_key", "_begin")

@@ -54,9 +54,9 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
+    """How many words of each document a mix of all sources takes, and where in the mix."""
     taken = mixing.words_taken(*mixing.mix_sources(documents(spark, folder)))
-    return taken.select("doc_id", "size", "source_size", "target", "taken")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "first_slot", "last_slot")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

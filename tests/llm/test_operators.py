@@ -144,6 +144,19 @@ def test_source_mix(docs):
     assert {r.doc_id: r.taken for r in again} == {r.doc_id: r.taken for r in taken}
 
 
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    rows = [(i, f"word{i} " * 50, "abc"[i % 3]) for i in range(1_600)]
+    plan = mixing.MixPlan(block_words=50)
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.repeat_documents(table, plan).collect()
+    assert len(mixed) == 1_600
+    for at in range(0, 1_600, 100):
+        counts = Counter(r.source for r in mixed[at : at + 100])
+        assert all(abs(counts[source] - 100 * weight / 8) <= 5 for source, weight in zip("abc", plan.weights, strict=True))
+    taken = mixing.words_taken(*mixing.mix_sources(table, plan)).where("taken > 0").collect()
+    assert taken and all(0 <= r.first_slot <= r.last_slot for r in taken)
+
+
 def test_token_counts(docs):
     from tokenizers import Tokenizer
 
