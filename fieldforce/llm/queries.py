@@ -10,7 +10,6 @@ from fieldforce.llm import (
     exact_dedup,
     host_quality,
     line_dedup,
-    merkle,
     mixing,
     near_dedup,
     sharding,
@@ -19,7 +18,6 @@ from fieldforce.llm import (
     toxicity,
 )
 from fieldforce.llm.shipped import vocabulary_file
-from fieldforce.llm.storage import stored
 from fieldforce.session import work_dir
 
 SHARDS = 16
@@ -103,27 +101,3 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-
-
-def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """The Merkle proof of every document, checked on copies of which some were tampered with."""
-    docs = documents(spark, folder)
-    hit = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    fields = ("doc_id", "source", "lang", "n_chars", "text")
-    copy = [F.when(hit, F.col(c) + 1).otherwise(F.col(c)) if c == "n_chars" else c for c in fields]
-    rows = stored(
-        docs.select("doc_id", "lang", merkle.row_digest(*fields).alias("leaf"), merkle.row_digest(*copy).alias("copy")), "leaves"
-    )
-    proved = merkle.merkle_manifest(rows, part="lang", order="doc_id", digest="leaf")
-    folded = merkle.fold_proof(F.col("row.copy"), F.col("proof"), F.col("sides"))
-    siblings = F.array_join(F.transform("proof", merkle.hex_text), "")
-    checked = proved.withColumn("folded", folded)
-    return checked.select(
-        "row.doc_id",
-        merkle.hex_text(F.col("row.leaf")).alias("leaf"),
-        merkle.hex_text(F.col("subroot")).alias("subroot"),
-        merkle.hex_text(F.col("root")).alias("root"),
-        F.sha2(siblings, 256).alias("proof_sha256"),
-        merkle.hex_text(F.col("folded")).alias("folded_root"),
-        (F.col("folded") == F.col("root")).alias("verified"),
-    )
