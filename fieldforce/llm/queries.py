@@ -10,6 +10,7 @@ from fieldforce.llm import (
     exact_dedup,
     host_quality,
     line_dedup,
+    main_text,
     mixing,
     near_dedup,
     sharding,
@@ -101,3 +102,9 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts, forms and comments."""
+    texts = main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
