@@ -17,6 +17,7 @@ from fieldforce.operators import (
     activity,
     call_plan,
     cleaning,
+    completeness,
     incentives,
     pricing,
     products,
@@ -26,6 +27,7 @@ from fieldforce.operators import (
     segmentation,
     sketches,
     territory,
+    visits,
 )
 from fieldforce.plans import publish
 from fieldforce.plans.commercial import CommercialAnalysis
@@ -521,3 +523,25 @@ def upsert_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole prescription feed into a fresh keyed table and return it."""
     table = work_dir(spark, "prescriptions-current")
     return merge_prescriptions(spark, load_feeds(spark, folder).prescriptions, table)
+
+
+# Visits and completeness ---------------------------------------------------------
+
+
+def revenue_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's revenue grew and was revised as deliveries came in."""
+    feeds = load_feeds(spark, folder)
+    return completeness.revenue_completeness(feeds.prescriptions, feeds.products)
+
+
+def visit_revenue_by_rep(spark: SparkSession, folder: str) -> DataFrame:
+    """Prescription revenue credited to the visits that presented the product beforehand."""
+    a = _analysis(spark, folder)
+    return visits.visit_revenue_by_rep(cleaning.dedupe_calls(a.feeds.calls), a.priced)
+
+
+def plan_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's visit calendar, level over each rep's months."""
+    a = _analysis(spark, folder)
+    alignment = cleaning.current_alignment(a.feeds.assignments, a.feeds.hcps, a.feeds.reps)
+    return visits.plan_visits(a.tiers, alignment, year=2026)
