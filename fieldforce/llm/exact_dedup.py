@@ -9,8 +9,11 @@ the index; unseen digests are appended. Texts themselves are never shuffled.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,45 +35,63 @@ def text_digest(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The index kept in folder ``path`` (shared storage) and the table name that reads it by bucket."""
+    """The index kept in folder ``path`` on shared storage, with the settings that it was started with."""
 
     spark: SparkSession
     path: str
-    table: str
+    id_type: str
+    buckets: int
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 200) -> DigestIndex:
         """Open the index in ``path``, or start an empty one there.
 
-        Give an existing index the number of buckets that it was started with. Buckets
-        should hold about 128 MB each at the expected size; a row takes about 40 bytes.
+        ``id_type`` and ``buckets`` count for a new index only; an existing one keeps its own.
+        Buckets should hold about 128 MB each at the expected size; a row takes about 40 bytes.
         """
+        settings = f"{path}/settings"
+        try:
+            id_type, buckets = spark.read.parquet(settings).select("id_type", "buckets").first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            started = spark.range(1).select(F.lit(id_type).alias("id_type"), F.lit(int(buckets)).alias("buckets"))
+            started.coalesce(1).write.parquet(settings)
+        return cls(spark, path, id_type, buckets)
+
+    @contextmanager
+    def _by_bucket(self) -> Iterator[str]:
+        """Name of a table that reads and writes the entries by bucket, in the catalogue for this use only."""
         table = f"digest_index_{uuid.uuid4().hex[:12]}"
-        spark.sql(
-            f"CREATE TABLE {table} (digest BINARY, keep_id {id_type}) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+        self.spark.sql(
+            f"CREATE TABLE {table} (digest BINARY, keep_id {self.id_type}) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}/entries'"
         )
-        return cls(spark, path, table)
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")  # the files stay
 
     def add(self, batch: DataFrame) -> None:
         """Append the digests of ``batch(digest, keep_id)``, one row each, that the index lacks."""
-        known = self.spark.table(self.table)
-        new = batch.join(known.select("digest").hint("merge"), "digest", "left_anti").select("digest", "keep_id")
-        buckets = self.spark.sql(f"DESCRIBE EXTENDED {self.table}").where("col_name = 'Num Buckets'").first()[1]
-        fresh = stored(new, "new-digests")  # the table that is read is also written
-        (
-            fresh.repartition(int(buckets), "digest")
-            .write.bucketBy(int(buckets), "digest")
-            .sortBy("digest")
-            .format("parquet")
-            .mode("append")
-            .saveAsTable(self.table)
-        )
+        with self._by_bucket() as table:
+            known = self.spark.table(table).select("digest")
+            new = batch.join(known.hint("merge"), "digest", "left_anti").select("digest", "keep_id")
+            fresh = stored(new, "new-digests")  # the table that is read is also written
+            (
+                fresh.repartition(self.buckets, "digest")
+                .write.bucketBy(self.buckets, "digest")
+                .sortBy("digest")
+                .format("parquet")
+                .mode("append")
+                .saveAsTable(table)
+            )
 
     def entries(self) -> DataFrame:
         """All entries, read by path: a join on a digest with very many copies can then be split."""
-        self.spark.catalog.refreshByPath(self.path)
-        return self.spark.read.schema(self.spark.table(self.table).schema).parquet(self.path)
+        path = f"{self.path}/entries"
+        self.spark.catalog.refreshByPath(path)
+        return self.spark.read.schema(f"digest binary, keep_id {self.id_type}").parquet(path)
 
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
