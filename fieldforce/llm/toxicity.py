@@ -3,12 +3,13 @@
 Two zstandard dictionaries are trained, one on ordinary and one on toxic text. Every
 window of a text is compressed with the ordinary one alone and with the toxic one in front
 of it; what the second saves is evidence of toxic wording and is close to nothing
-elsewhere. The savings of a text's windows are turned into a probability with thresholds
-calibrated on labelled texts that the dictionaries have not seen.
+elsewhere. The savings of a text's windows are turned into a probability with weights
+calibrated on labelled texts whose toxic wording was left out of the dictionary.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from fieldforce.llm.word_arrays import slices
 
-LEVEL = 6
-WINDOW_WORDS = 16
+LEVEL = 12  # lower ones miss the longer of two matches, which is what telling words differ by
+WINDOW_WORDS = 8
 EDGES = b".,;:!?\"'()|#*$%&-"
-TOXIC_BYTES = 4096
+FOLDS = 4
 STEM_BYTES = 4
 RUN_WORDS = 3
 TIMES_AS_OFTEN = 10  # in toxic texts against ordinary ones
@@ -34,11 +35,10 @@ WORD_EVIDENCE, RUN_EVIDENCE = 20.0, 30.0  # likelihood ratios beyond chance; the
 
 @dataclass(frozen=True)
 class TrainingSample:
-    """Bounds of what is collected to train on: rows of each label, and characters of each text."""
+    """Bounds of what is collected to train on: rows of each label. Their texts are whole."""
 
     toxic: int = 3_000
     ordinary: int = 6_000
-    chars: int = 20_000
 
 
 def _words(text: str) -> list[bytes]:
@@ -92,6 +92,37 @@ def _dictionary(samples: list[bytes], size: int, **shape: int) -> bytes:
         return b"".join(samples)[:size]
 
 
+@dataclass
+class _Part:
+    """Labelled texts, and how many of them hold each wording; near copies of a toxic text count once."""
+
+    toxic: list[str]
+    ordinary: list[str]
+
+    def __post_init__(self) -> None:
+        self.unlike = {_copy_key(t): t for t in self.toxic}.values()  # what near copies share would look like evidence
+        self.in_toxic = Counter(w for t in self.unlike for w in _wordings(t))
+
+    def compare(self, wordings: set[bytes]) -> None:
+        """Count only ``wordings``, in the ordinary texts too."""
+        self.in_toxic = Counter({w: n for w, n in self.in_toxic.items() if w in wordings})
+        self.in_ordinary = Counter(w for t in self.ordinary for w in _wordings(t) & wordings)
+
+
+def _marks(parts: Sequence[_Part]) -> tuple[list[bytes], list[bytes]]:
+    """The wording that toxic texts have far more often than ordinary ones, and its forms in full, rarest first."""
+    having, quoting = sum((p.in_toxic for p in parts), Counter()), sum((p.in_ordinary for p in parts), Counter())
+    counts = {w: (n, quoting[w]) for w, n in having.items()}
+    marks = [b" " + w for w in _telling(counts, sum(len(p.unlike) for p in parts), sum(len(p.ordinary) for p in parts))]
+    words = ({b" " + w.strip(EDGES) for w in _words(t)} for p in parts for t in p.unlike)
+    forms = Counter(f for own in words for f in own if f.startswith(tuple(marks)))
+    return marks, sorted(forms.keys() - {*marks}, key=lambda f: (forms[f], f))
+
+
+def _toxic_dictionary(marks: list[bytes], forms: list[bytes]) -> bytes:
+    return b"".join([*forms, *reversed(marks)]) + b" "
+
+
 @dataclass
 class ToxicityModel:
     """Two dictionaries and the weights that make a probability of a text's savings."""
@@ -102,29 +133,33 @@ class ToxicityModel:
 
     @classmethod
     def train(cls, toxic: Sequence[str], ordinary: Sequence[str]) -> ToxicityModel:
-        """Train on texts of both kinds: half for the dictionaries, half for the calibration.
+        """Train on whole texts of both kinds.
 
-        The toxic dictionary holds the wording that toxic texts have far more often than
-        ordinary ones, as all other words say nothing about toxicity. The ordinary one learns
-        from windows without such wording, which it would otherwise hide. Without texts of
-        both kinds every score is the share of toxic ones.
+        The toxic dictionary holds telling wording only, as all other words say nothing about
+        toxicity. The ordinary one learns from windows without such wording, which it would
+        otherwise hide. All texts feed both. For the weights, a text's savings are measured with
+        toxic wording learnt without it: the texts are cut into ``FOLDS`` parts, near copies in
+        the same one. Without texts of both kinds every score is the share of toxic ones.
         """
-        model = cls(b" ", b" ", np.array([np.log((len(toxic) + 0.5) / (len(ordinary) + 0.5)), 0.0, 0.0, 0.0]))
+        none = np.array([np.log((len(toxic) + 0.5) / (len(ordinary) + 0.5)), 0.0, 0.0, 0.0])
         if len(toxic) < 2 or len(ordinary) < 2:
-            return model
-        rude = {_copy_key(t): t for t in toxic[::2]}.values()  # what near copies share would look like evidence
-        having = {w: n for w, n in Counter(w for t in rude for w in _wordings(t)).items() if n > 2}
-        quoting = Counter(w for t in ordinary[::2] for w in _wordings(t) & having.keys())
-        telling = _telling({w: (n, quoting[w]) for w, n in having.items()}, len(rude), len(ordinary[::2]))
-        marks = [b" " + w for w in telling]
-        forms = Counter(f for t in rude for f in {b" " + w.strip(EDGES) for w in _words(t)} if f.startswith(tuple(marks)))
-        common = sorted(forms.keys() - {*marks}, key=lambda f: (forms[f], f))
-        model.toxic = b"".join([*common, *reversed(marks)])[-TOXIC_BYTES:] + b" "
-        plain = [w for t in ordinary[::2] for w in _windows(_words(t)) if not any(m in w for m in marks)]
-        model.ordinary = _dictionary(plain[:200_000] or [b" "], 110_000, k=32, d=8)
-        held = [*toxic[1::2], *ordinary[1::2]]
-        model.weights = _fit(model.savings(held), np.arange(len(held)) < len(toxic[1::2]))
-        return model
+            return cls(b" ", b" ", none)
+        folds = [[(t, _copy_key(t) % FOLDS) for t in texts] for texts in (toxic, ordinary)]
+        parts = [_Part(*([t for t, fold in texts if fold == i] for texts in folds)) for i in range(FOLDS)]
+        found = sum((p.in_toxic for p in parts), Counter())
+        for part in parts:
+            part.compare({w for w, n in found.items() if n > 2})
+        marks, forms = _marks(parts)
+        marked = re.compile(b"|".join(map(re.escape, marks)) or b"(?!)")
+        plain = [w for t in ordinary for w in _windows(_words(t)) if not marked.search(w)]
+        usual = _dictionary(plain or [b" "], 110_000, k=32, d=8)
+        savings = []
+        for part in parts:
+            learnt = _toxic_dictionary(*_marks([p for p in parts if p is not part]))
+            own = [*part.toxic, *part.ordinary]
+            savings.append(cls(usual, learnt, none).savings(own) if own else np.empty((0, len(none))))
+        positive = np.concatenate([np.repeat([True, False], [len(p.toxic), len(p.ordinary)]) for p in parts])
+        return cls(usual, _toxic_dictionary(marks, forms), _fit(np.concatenate(savings), positive))
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         """With the ordinary dictionary, and with the toxic one in front of it."""
@@ -179,7 +214,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, usable: Column, sample:
         for label, n in ((1, sample.toxic), (0, sample.ordinary))
     ]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most as many rows as the sample has
-    texts = docs.select("doc_id", F.substring("text", 1, sample.chars).alias("text")).join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     rows = sorted({(r.text or "", r.toxic) for r in texts.select("text", "toxic").toLocalIterator()})
     order = np.random.Generator(np.random.PCG64(7)).permutation(len(rows))
     by_label = {label: [rows[i][0] for i in order if rows[i][1] == label] for label in (0, 1)}
