@@ -26,6 +26,7 @@ class Encoder:
     def __init__(self, pairs: BytePairs) -> None:
         self.pairs = pairs
         self.lengths = list(map(len, pairs.tokens))
+        self.reach = max(self.lengths)
         self.shorter = [self._shorter(token) for token in pairs.tokens]
         self.encode = ByWord(lambda piece: self._packed(piece.encode()), b"".join)
 
@@ -40,10 +41,10 @@ class Encoder:
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece of at least one byte."""
         fits, lengths, shorter = self.pairs.fits, self.lengths, self.shorter
-        longest, letters = self.pairs.automaton.iter_long, piece.decode("latin-1")
+        longest, letters, reach = self.pairs.automaton.iter_long, piece.decode("latin-1"), self.reach
         ids: list[int] = []
         dead: set[int] = set()
-        at, token = 0, next(longest(letters))[1][0]
+        at, token = 0, next(longest(letters[:reach]))[1][0]
         while at < len(piece):
             while token >= 0 and (at + lengths[token] in dead or (ids and not fits[ids[-1]][token])):
                 token = shorter[token]
@@ -51,7 +52,7 @@ class Encoder:
                 ids.append(token)
                 at += lengths[token]
                 if at < len(piece):
-                    token = next(longest(letters, at))[1][0]
+                    token = next(longest(letters[at : at + reach]))[1][0]  # a search reads all it is given
             else:  # step back and try the next shorter token there
                 dead.add(at)
                 last = ids.pop()

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldforce.llm.storage import match, stored
+from fieldforce.llm.storage import free_name, match, stored
 from fieldforce.session import work_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -137,12 +137,13 @@ def new_index(spark: SparkSession, docs: DataFrame, buckets: int = 200) -> Diges
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
     verdicts = stored(exact_duplicates(docs, index), "exact-verdicts")
-    kept = verdicts.where("kept").select("doc_id", F.col("digest").alias("_digest"))
-    keyed = docs.withColumn("_digest", text_digest(F.col("text")))
-    left = keyed.join(kept, match(keyed, kept, "doc_id", "_digest"), "left_semi")
-    repeated = verdicts.groupBy("doc_id", "digest").count().where("count > 1").select("doc_id", F.col("digest").alias("_digest"))
+    digest = free_name(docs, "_digest")
+    kept = verdicts.where("kept").select("doc_id", F.col("digest").alias(digest))
+    keyed = docs.withColumn(digest, text_digest(F.col("text")))
+    left = keyed.join(kept, match(keyed, kept, "doc_id", digest), "left_semi")
+    repeated = verdicts.groupBy("doc_id", "digest").count().where("count > 1").select("doc_id", F.col("digest").alias(digest))
     if not repeated.isEmpty():  # rows that repeat id and text: only these are grouped with their texts
-        again = match(left, repeated, "doc_id", "_digest")
-        once = left.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "_digest"])
+        again = match(left, repeated, "doc_id", digest)
+        once = left.join(repeated, again, "left_semi").dropDuplicates(["doc_id", digest])
         left = left.join(repeated, again, "left_anti").unionByName(once)
-    return left.drop("_digest")
+    return left.drop(digest)

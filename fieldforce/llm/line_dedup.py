@@ -52,7 +52,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     found = rows.join(drops, match(rows, drops, "doc_id", "text_key"), "left").select(
         rows["doc_id"], lines.alias("lines"), F.coalesce("positions", F.array().cast("array<int>")).alias("positions")
     )
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("positions", i))
+    # Looked up by position: the time grows with the lines, not with lines times dropped ones.
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("positions"))
+    kept = F.transform(left, lambda i: F.get("lines", i))
     return found.select(
         "doc_id",
         F.size("lines").cast("bigint").alias("n_lines"),

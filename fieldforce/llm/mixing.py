@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldforce.llm.storage import match, stored, text_key
+from fieldforce.llm.storage import free_name, match, stored, text_key
 from fieldforce.operators.ranking import rank_within_groups, running_totals
 
 GOLDEN = 0.6180339887498949
@@ -184,9 +184,10 @@ def repeat_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
         F.round(F.coalesce(F.sum("taken"), F.lit(0)) / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_times"),
         *[F.min(b).alias(b) for b in begins],
     )
+    key, begin = free_name(docs, "_text_key"), free_name(docs, "_begin")
     times = times.where("_times > 0").select(
-        "doc_id", F.col("text_key").alias("_text_key"), F.slice(F.array(*begins), F.lit(1), F.col("_times")).alias("_begins")
+        "doc_id", F.col("text_key").alias(key), F.slice(F.array(*begins), F.lit(1), F.col("_times")).alias(begin)
     )
-    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
-    drawn = keyed.join(times, match(keyed, times, "doc_id", "_text_key")).select(keyed["*"], F.explode("_begins").alias("_begin"))
-    return drawn.orderBy("_begin", "doc_id", "_text_key").drop("_text_key", "_begin")
+    keyed = docs.withColumn(key, text_key(F.col("text")))
+    drawn = keyed.join(times, match(keyed, times, "doc_id", key)).select(keyed["*"], F.explode(times[begin]).alias(begin))
+    return drawn.orderBy(begin, "doc_id", key).drop(key, begin)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fieldforce.llm.components import connected_components
 from fieldforce.llm.sketches import band_keys, sketch_sets
-from fieldforce.llm.storage import match, stored, text_key
+from fieldforce.llm.storage import free_name, match, stored, text_key
 from fieldforce.llm.word_arrays import TextBytes, Words, mix, shingle_sets, slices
 
 BANDS, ROWS = 32, 4
@@ -83,9 +83,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5)
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """``docs`` without the rows that :func:`near_duplicates` does not keep; all columns stay."""
     gone = near_duplicates(docs, percent, shingle_words).where("NOT kept").select("doc_id", "text_key").distinct()
-    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
-    gone = gone.withColumnRenamed("text_key", "_text_key")
-    return keyed.join(gone, match(keyed, gone, "doc_id", "_text_key"), "left_anti").drop("_text_key")
+    key = free_name(docs, "_text_key")
+    keyed, gone = docs.withColumn(key, text_key(F.col("text"))), gone.withColumnRenamed("text_key", key)
+    return keyed.join(gone, match(keyed, gone, "doc_id", key), "left_anti").drop(key)
 
 
 def _features(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -25,6 +26,7 @@ from fieldforce.llm import (
     token_files,
     toxicity,
 )
+from fieldforce.llm.byte_pairs import BytePairs
 from fieldforce.llm.components import connected_components
 from fieldforce.llm.shipped import vocabulary_file
 from tests.llm import plain
@@ -212,12 +214,40 @@ def test_rans_round_trip_parts_and_damage():
         rans.decode(block[:-40] + bytes(4) + block[-36:], table)
 
 
+def test_long_texts_take_time_in_line_with_their_length(spark):
+    """A document of 100,000 common lines, and a word of 200,000 letters."""
+    lines = "\n".join(str(i) for i in range(100_000))
+    table = spark.createDataFrame([(i, lines + f"\nown {i}") for i in range(3)], "doc_id int, text string")
+    started = time.monotonic()
+    got = line_dedup.drop_common_lines(table, min_documents=3).collect()
+    assert sorted((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in got) == [
+        (i, 100_001, 100_000, f"own {i}") for i in range(3)
+    ]
+    encoder = byte_bpe.Encoder(BytePairs([bytes([b]) for b in range(256)] + [b"ab", b"abab"]))
+    assert encoder.encode_piece(b"ab" * 100_000) == [257] * 50_000
+    assert time.monotonic() - started < 40  # minutes, if every line or token led to a search of the whole text
+
+
+def test_columns_of_the_same_name_as_working_ones_stay(spark):
+    schema = "doc_id int, text string, source string, _digest string, _Text_Key string, _begin string"
+    table = spark.createDataFrame([(1, "a b c", "s", "x", "y", "z"), (2, "a b c", "s", "x", "y", "z")], schema)
+    for kept in (
+        exact_dedup.drop_exact_duplicates(table, exact_dedup.new_index(spark, table, buckets=2)),
+        near_dedup.drop_near_duplicates(table),
+        mixing.repeat_documents(table),
+    ):
+        assert kept.columns == table.columns
+        assert {tuple(r)[3:] for r in kept.collect()} == {("x", "y", "z")}
+
+
 def test_toxicity_on_held_out_labels(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    """Also recall: as few texts are toxic, a model that finds none is right most of the time."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     model = toxicity.train_on_labels(docs, labels, F.col("doc_id") % 4 != 0)
     held = toxicity.score_documents(docs, model).join(labels, "doc_id").where("doc_id % 4 = 0").collect()
-    assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.93
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.95
+    assert np.mean([r.score >= 0.5 for r in held if r.toxic]) > 0.75
     assert 0 <= toxicity.ToxicityModel.train([], []).scores(["", "any"]).max() <= 1
 
 
