@@ -19,6 +19,7 @@ from fieldforce.operators import (
     cleaning,
     completeness,
     incentives,
+    outlook,
     pricing,
     products,
     quality,
@@ -27,6 +28,7 @@ from fieldforce.operators import (
     segmentation,
     sketches,
     territory,
+    uptake,
     visits,
 )
 from fieldforce.plans import publish
@@ -545,3 +547,37 @@ def plan_visits(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
     alignment = cleaning.current_alignment(a.feeds.assignments, a.feeds.hcps, a.feeds.reps)
     return visits.plan_visits(a.tiers, alignment, year=2026)
+
+
+# Outlook and uptake ----------------------------------------------------------------
+
+
+def forecast_doctor_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each doctor's prescriptions of the last quarter, forecast from before it, and the actual ones."""
+    a = _analysis(spark, folder, reuse_facts=True)
+    return outlook.forecast_prescriptions(a.feeds.hcps, a.feeds.calls, a.priced, first_month="2025-10")
+
+
+def prescription_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors whose monthly prescriptions moved to another level during the year."""
+    a = _analysis(spark, folder)
+    return outlook.prescription_breaks(a.feeds.hcps, a.priced, first_month="2025-01")
+
+
+def time_to_first_prescription(spark: SparkSession, folder: str) -> DataFrame:
+    """How long doctors take to prescribe a product after it was first presented to them."""
+    a = _analysis(spark, folder)
+    return uptake.time_to_first_prescription(a.feeds.calls, a.current, a.feeds.products)
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products that each doctor is likeliest to take up next."""
+    a = _analysis(spark, folder)
+    return uptake.recommend_products(a.feeds.hcps, a.current, a.feeds.products, first_month="2025-10")
+
+
+def reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors that each product was presented to, by month, quarter and year, from stored monthly sketches."""
+    feeds = load_feeds(spark, folder)
+    stored = uptake.store_monthly_reach(feeds.calls, feeds.products, work_dir(spark, "monthly-reach"))
+    return uptake.reach_by_period(stored)
