@@ -119,7 +119,8 @@ def hcp_value_clusters(
     Both features are log-scaled (revenue and volume have long right tails) and
     standardised, then Spark ML's distributed k-means groups them. Clusters are
     numbered 1..k by their mean revenue, highest first. Doctors without a volume
-    get no cluster. ``tol`` is the centre movement at which the iterations stop.
+    get no cluster. ``tol`` is the centre movement at which the iterations stop. Without
+    any doctor to group the result has no clusters.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -130,6 +131,10 @@ def hcp_value_clusters(
         F.log1p(F.greatest(F.col("total_revenue").cast("double"), F.lit(0.0))).alias("log_revenue"),
         F.log1p(F.greatest(F.col("patient_volume_monthly").cast("double"), F.lit(0.0))).alias("log_volume"),
     )
+    if feats.isEmpty():
+        return base.withColumn("value_cluster", F.lit(None).cast("long")).select(
+            "hcp_id", "total_revenue", "patient_volume_monthly", "hcp_segment", "value_cluster"
+        )
     assembled = VectorAssembler(inputCols=["log_revenue", "log_volume"], outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(
         assembled

@@ -130,8 +130,8 @@ class PreparedAnalysis(CommercialAnalysis):
         cls, spark, prefix: str, assignments: DataFrame | None = None, **rules
     ) -> PreparedAnalysis:
         """Analyses over the named tables ``<prefix>products``, ``reps``, ``hcps``,
-        ``calls`` and ``prescriptions``; ``assignments`` is only needed by reports
-        that look at the alignment itself."""
+        ``calls`` and ``prescriptions``; ``assignments`` is only needed by results
+        that look at the alignment itself, which raise an error without it."""
         from fieldforce import schemas
 
         def base(name: str) -> DataFrame:
@@ -142,7 +142,7 @@ class PreparedAnalysis(CommercialAnalysis):
             products=base("products"),
             reps=base("reps"),
             hcps=base("hcps"),
-            assignments=assignments if assignments is not None else spark.createDataFrame([], schemas.ASSIGNMENTS),
+            assignments=assignments,
             calls=base("calls"),
             prescriptions=empty_rx,
         )
@@ -153,6 +153,12 @@ class PreparedAnalysis(CommercialAnalysis):
             **rules,
         )
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        if self.feeds.assignments is None:
+            raise ValueError("credited sales need the alignment: pass assignments to from_tables")
+        return super().sales
+
     @cached_property
     def current(self) -> DataFrame:
         return self.prepared_prescriptions.select("hcp_id", "product_id", "month", "rx_count")

@@ -28,7 +28,7 @@ class Feeds:
     products: DataFrame
     reps: DataFrame
     hcps: DataFrame
-    assignments: DataFrame
+    assignments: DataFrame | None  # None where an analysis does without it
     calls: DataFrame
     prescriptions: DataFrame
 

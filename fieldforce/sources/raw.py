@@ -50,18 +50,20 @@ def land_feed(spark: SparkSession, name: str, source: str, out_dir: str) -> tupl
 def load_raw_feeds(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Land all six feeds of ``folder`` as named tables under ``out_dir``; report the counts.
 
-    One row per feed: rows read, rows loaded (rows in the landed table) and rows
-    rejected (rows in its quarantine); nothing is trimmed, re-cased or de-duplicated.
+    One row per feed: rows read (counted in the feed itself, so that a lost row shows),
+    rows loaded (rows in the landed table) and rows rejected (rows in its quarantine);
+    nothing is trimmed, re-cased or de-duplicated.
     """
     parts = []
     for name in FEED_NAMES:
         landed, rejected = land_feed(spark, name, feed_path(folder, name), out_dir)
         loaded = landed.agg(F.count("*").alias("rows_loaded"))
         bad = rejected.agg(F.count("*")).scalar()
+        read = read_feed(spark, feed_path(folder, name), name).agg(F.count("*")).scalar()
         parts.append(
             loaded.select(
                 F.lit(name).alias("table_name"),
-                (F.col("rows_loaded") + bad).alias("rows_read"),
+                read.alias("rows_read"),
                 "rows_loaded",
                 bad.alias("rows_rejected"),
             )

@@ -201,3 +201,10 @@ def test_approx_tiers_split_a_huge_tie(spark):
             assert min(abs(pos - n / 3), abs(pos - 2 * n / 3)) <= 0.01 * n
     sizes = [sum(1 for r in got if r.hcp_segment.startswith(f"Tier {t}")) for t in (1, 2, 3)]
     assert all(abs(s - n / 3) <= 0.01 * n + 1 for s in sizes)
+
+
+def test_no_doctors_have_no_clusters(spark):
+    from fieldforce.operators.scoring import hcp_value_clusters
+
+    seg = spark.createDataFrame([], "hcp_id string, total_revenue long, patient_volume_monthly long, hcp_segment string")
+    assert hcp_value_clusters(seg).collect() == []

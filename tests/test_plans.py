@@ -156,6 +156,8 @@ def test_publishing_from_prepared_tables_matches_the_feeds(spark, folder, tmp_pa
     raw_out, prep_out = str(tmp_path / "raw"), str(tmp_path / "prep")
     publish.publish_results(CommercialAnalysis(feeds), raw_out)
     publish.publish_results(PreparedAnalysis.from_tables(spark, "prepd_"), prep_out)
+    with pytest.raises(ValueError, match="alignment"):
+        PreparedAnalysis.from_tables(spark, "prepd_").sales
     for name in publish.RESULT_NAMES:
         a = sorted(spark.read.parquet(f"{raw_out}/{name}").collect())
         b = sorted(spark.read.parquet(f"{prep_out}/{name}").collect())
