@@ -138,3 +138,17 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     for g in groups:
         joined = joined.drop(firsts[g])
     return joined.withColumn(name, F.col("_rank") - F.col("_first") + F.lit(1)).drop("_rank", "_total", "_first")
+
+
+def running_sum_within_groups(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], column: str, name: str = "before"
+) -> DataFrame:
+    """Add ``name``: the sum of ``column`` over the rows of the group that come earlier in ``order``.
+
+    ``column`` holds no negative numbers and no nulls, nor do ``groups`` hold nulls. As in
+    ``rank_within_groups``, a group with many rows is spread over many sort partitions.
+    """
+    summed = running_totals(df, [F.col(g).asc() for g in groups] + list(order), [column])
+    summed = summed.withColumn("_earlier", F.col(f"_cum_{column}") - F.col(column))
+    starts = summed.groupBy(*groups).agg(F.min("_earlier").alias("_start"))
+    return summed.join(starts, list(groups)).select(*df.columns, (F.col("_earlier") - F.col("_start")).alias(name))

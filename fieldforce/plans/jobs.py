@@ -23,9 +23,11 @@ from fieldforce.operators import (
     pricing,
     products,
     quality,
+    realignment,
     reports,
     scoring,
     segmentation,
+    sequences,
     sketches,
     territory,
     uptake,
@@ -549,6 +551,20 @@ def plan_visits(spark: SparkSession, folder: str) -> DataFrame:
     return visits.plan_visits(a.tiers, alignment, year=2026)
 
 
+def reallocate_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's surplus visits moved from over-called to under-called doctors."""
+    a = _analysis(spark, folder)
+    alignment = cleaning.current_alignment(a.feeds.assignments, a.feeds.hcps, a.feeds.reps)
+    return realignment.reallocate_visits(a.planned, alignment, a.call_rules)
+
+
+def balance_territories(spark: SparkSession, folder: str) -> DataFrame:
+    """Doctors realigned so that the reps of a territory have equal visit loads."""
+    a = _analysis(spark, folder)
+    alignment = cleaning.current_alignment(a.feeds.assignments, a.feeds.hcps, a.feeds.reps)
+    return realignment.balance_territories(a.tiers, alignment, a.feeds.reps, a.call_rules)
+
+
 # Outlook and uptake ----------------------------------------------------------------
 
 
@@ -570,6 +586,12 @@ def time_to_first_prescription(spark: SparkSession, folder: str) -> DataFrame:
     return uptake.time_to_first_prescription(a.feeds.calls, a.current, a.feeds.products)
 
 
+def visit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products presented, in order, before doctors' first prescriptions of a product."""
+    a = _analysis(spark, folder)
+    return sequences.visit_sequences(a.feeds.calls, a.current, a.feeds.products)
+
+
 def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five products that each doctor is likeliest to take up next."""
     a = _analysis(spark, folder)
