@@ -32,13 +32,13 @@ from fieldforce.operators.cleaning import PRESCRIPTION_KEY, current_prescription
 from fieldforce.operators.pricing import price_list
 from fieldforce.operators.products import attach_products, marketing_from_named
 from fieldforce.operators.segmentation import HCP_COLUMNS, SEGMENTATION_COLUMNS, assign_tiers, doctor_totals
-from fieldforce.plans.upsert import KEYED_COLUMNS, merge_deliveries, read_keyed
+from fieldforce.plans.upsert import KEYED_COLUMNS, merge_deliveries, month_part, read_keyed
 from fieldforce.rules import DEFAULT_CALL_PLAN, DEFAULT_FEED_RULES, DEFAULT_TIERS, CallPlanRules, FeedRules, TierRules
-from fieldforce.session import reliable_checkpoint
 from fieldforce.streaming.keyed import (
     BATCH_COLUMN,
     COMPACT_EVERY,
     latest,
+    parts_of_batch,
     read_latest,
     stored_rows,
     write_batch_rows,
@@ -172,6 +172,58 @@ def stream_late_call_alerts(
     return spark.read.parquet(alerts_dir)
 
 
+# Doctors without a visit ----------------------------------------------------------
+
+UNVISITED = T.StructType(
+    [
+        T.StructField("hcp_id", T.StringType()),
+        T.StructField("last_visit", T.DateType()),
+        T.StructField("next_visit", T.DateType()),
+    ]
+)
+
+
+def unvisited_doctors(spark: SparkSession, out_dir: str, max_gap_days: int = 90) -> DataFrame:
+    """The alerts that follow from the calls streamed into ``out_dir`` so far.
+
+    Can be read at any time, also while the stream runs.
+    """
+    gaps = read_latest(spark, f"{out_dir}/visit_gaps", ["hcp_id"], UNVISITED)
+    log_end = gaps.agg(F.max("last_visit")).first()[0]  # every doctor's last visit is stored
+    due = F.date_diff(F.lit(log_end).cast("date"), "last_visit") > max_gap_days
+    return gaps.filter(F.col("next_visit").isNotNull() | due)
+
+
+def stream_unvisited_doctors(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    max_gap_days: int = 90,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """One alert for each time a doctor went more than ``max_gap_days`` without a visit.
+
+    The state of a doctor is the set of days with a visit, so copies add nothing and a late
+    call counts on its day: the doctor's gaps are written anew, which corrects or withdraws
+    alerts that are already out. A doctor's last visit is stored whether or not it is long
+    ago, and becomes an alert as soon as the log has moved on far enough, without another
+    call to the doctor.
+    """
+    calls = feed_stream(spark, landing_dir, "calls", bytes_per_batch).filter(F.col("call_date").isNotNull())
+    days = calls.groupBy("hcp_id").agg(F.collect_set("call_date").alias("days"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.select("hcp_id", F.array_sort("days").alias("last_visit"))
+        later = F.slice("last_visit", F.lit(2), F.size("last_visit"))
+        visits = ordered.withColumn("next_visit", later).select("hcp_id", F.inline(F.arrays_zip("last_visit", "next_visit")))
+        gap = F.date_diff("next_visit", "last_visit")
+        rows = visits.filter(F.col("next_visit").isNull() | (gap > max_gap_days))
+        write_batch_rows(rows, batch_id, f"{out_dir}/visit_gaps", latest("hcp_id"))
+
+    run(_start(days, out_dir, "update", apply))
+    return unvisited_doctors(spark, out_dir, max_gap_days)
+
+
 # Prescription upserts and product-month revenue ---------------------------------------
 
 
@@ -194,7 +246,8 @@ def stream_product_month_revenue(
     """Product-month revenue and share, recomputed for the months each batch touches.
 
     Deliveries merge latest-wins into the keyed prescription table. The touched months
-    are then summed from that table, and each month shows the rows of its last batch.
+    are then summed from that table, which is split by month, and each month shows the rows
+    of its last batch.
     """
     table = f"{out_dir}/current_prescriptions"
     result = f"{out_dir}/product_month"
@@ -202,7 +255,7 @@ def stream_product_month_revenue(
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         merge_deliveries(session, batch, table, batch_id)
-        touched = read_keyed(session, table).join(batch.select("month").distinct(), "month", "left_semi")
+        touched = read_keyed(session, table, parts_of_batch(session, table, batch_id))
         rows = marketing_from_named(attach_products(touched, products))
         write_batch_rows(rows, batch_id, result, latest("month"))
 
@@ -271,7 +324,7 @@ def stream_tier_refresh(
     """Republish the full tier table after each batch of prescription deliveries.
 
     A batch stores its deliveries and by how much they change each doctor's count of each
-    product, so it writes only its own keys. Tiers rank all doctors, so the tier table is
+    product, so it writes only its own keys and reads earlier deliveries only of its months. Tiers rank all doctors, so the tier table is
     rebuilt from all changes with the distributed equal-count tiling. It has two places
     that take turns: the last complete table stays while the next one is written.
     """
@@ -281,13 +334,15 @@ def stream_tier_refresh(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = reliable_checkpoint(current_prescriptions(batch.select(*KEYED_COLUMNS)))
-        old = stored_rows(session, rows_path, before=batch_id)
+        fresh = current_prescriptions(batch.select(*KEYED_COLUMNS))
+        write_batch_rows(fresh, batch_id, rows_path, current_prescriptions, part=month_part())
+        months = parts_of_batch(session, rows_path, batch_id)
+        fresh = fresh.limit(0) if not months else session.read.parquet(rows_path).filter(F.col(BATCH_COLUMN) == batch_id)
+        old = stored_rows(session, rows_path, before=batch_id, parts=months) if months else None
         old = fresh.limit(0) if old is None else old.join(fresh, list(PRESCRIPTION_KEY), "left_semi")
         replaced = current_prescriptions(old)
         current = current_prescriptions(old.select(*KEYED_COLUMNS).unionByName(fresh.select(*KEYED_COLUMNS)))
         changes = current.unionByName(replaced.withColumn("rx_count", -F.col("rx_count")))
-        write_batch_rows(fresh, batch_id, rows_path, current_prescriptions)
         write_batch_rows(_rx_by_doctor_and_product(changes), batch_id, changes_path, _rx_by_doctor_and_product)
         totals = (
             _rx_by_doctor_and_product(stored_rows(session, changes_path))
