@@ -24,6 +24,11 @@ def catalogue(products: DataFrame) -> DataFrame:
     return products.select("product_id", "product_name", "therapeutic_area", "list_price_usd")
 
 
+def product_names(products: DataFrame) -> DataFrame:
+    """Product id, name and area."""
+    return products.select("product_id", *GROUP)
+
+
 def attach_products(current: DataFrame, products: DataFrame) -> DataFrame:
     """Current rows of known products with name, area, price and ``revenue_usd``.
 

@@ -23,7 +23,7 @@ from fieldforce.rules import (
     PayPlan,
     TierRules,
 )
-from fieldforce.session import reliable_checkpoint
+from fieldforce.session import stored
 from fieldforce.sources.feeds import Feeds
 
 
@@ -33,8 +33,8 @@ class CommercialAnalysis:
     tier_rules: TierRules = field(default=DEFAULT_TIERS)
     call_rules: CallPlanRules = field(default=DEFAULT_CALL_PLAN)
     pay_plan: PayPlan = field(default=DEFAULT_PAY_PLAN)
-    # Materialise the priced current prescriptions once, in the shared checkpoint
-    # folder, when several results will read them.
+    # Store the priced current prescriptions once, in the shared checkpoint folder,
+    # when several results will read them.
     reuse_facts: bool = False
 
     @cached_property
@@ -43,22 +43,22 @@ class CommercialAnalysis:
         return current_prescriptions(self.feeds.prescriptions)
 
     @cached_property
-    def named(self) -> DataFrame:
-        """Current rows of known products with name, area, price and revenue.
+    def priced(self) -> DataFrame:
+        """Current rows of known products with price and revenue.
 
-        With ``reuse_facts`` the rows are written once to the shared checkpoint
-        folder: every later result reads that copy in parallel instead of scanning
-        and de-duplicating the raw feed again, and a lost executor does not force a
-        recomputation from the feed.
+        With ``reuse_facts`` these narrow rows are written once as Parquet: every later
+        result reads only the columns it needs from that copy, instead of scanning and
+        de-duplicating the raw feed again.
         """
-        named = products.attach_products(self.current, self.feeds.products)
-        return reliable_checkpoint(named) if self.reuse_facts else named
+        priced = pricing.price_current(self.current, self.feeds.products)
+        return stored(priced, "priced-prescriptions") if self.reuse_facts else priced
 
     @cached_property
-    def priced(self) -> DataFrame:
-        return self.named.select(
-            "hcp_id", "product_id", "month", "rx_count", "list_price_usd", "revenue_usd"
-        )
+    def named(self) -> DataFrame:
+        """The priced rows with product name and area."""
+        if not self.reuse_facts:
+            return products.attach_products(self.current, self.feeds.products)
+        return self.priced.join(products.product_names(self.feeds.products), "product_id")
 
     @cached_property
     def doctor_revenue(self) -> DataFrame:
@@ -165,8 +165,7 @@ class PreparedAnalysis(CommercialAnalysis):
 
     @cached_property
     def named(self) -> DataFrame:
-        names = products.catalogue(self.feeds.products).select("product_id", "product_name", "therapeutic_area")
-        return self.prepared_prescriptions.join(names, "product_id")
+        return self.prepared_prescriptions.join(products.product_names(self.feeds.products), "product_id")
 
     @cached_property
     def priced(self) -> DataFrame:
