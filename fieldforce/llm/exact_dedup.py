@@ -17,8 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldforce.llm.storage import free_name, match, stored
-from fieldforce.session import work_dir
+from fieldforce.llm.storage import free_name, match
+from fieldforce.session import stored, work_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 

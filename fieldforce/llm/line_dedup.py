@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldforce.llm.storage import match, stored, text_key
+from fieldforce.llm.storage import match, text_key
+from fieldforce.session import stored
 
 BLANKS = " \t\n\v\f\r"
 

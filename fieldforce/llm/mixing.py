@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldforce.llm.storage import free_name, match, stored, text_key
+from fieldforce.llm.storage import free_name, match, text_key
 from fieldforce.operators.ranking import rank_within_groups, running_totals
+from fieldforce.session import stored
 
 GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from fieldforce.llm.components import connected_components
 from fieldforce.llm.sketches import band_keys, sketch_sets
-from fieldforce.llm.storage import free_name, match, stored, text_key
+from fieldforce.llm.storage import free_name, match, text_key
 from fieldforce.llm.word_arrays import TextBytes, Words, mix, shingle_sets, slices
+from fieldforce.session import stored
 
 BANDS, ROWS = 32, 4
 BLOCK_CLASSES = 2_000

@@ -1,24 +1,10 @@
-"""Intermediate tables in the shared folder, and keys that tell documents apart."""
+"""Working columns, and keys that tell documents apart."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldforce.session import work_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
-
-    Later passes read the same rows, only the columns they need, and a lost executor
-    costs no recomputation of what came before. The folder is new for each call and
-    stays until the user clears the shared folder, as results are read from it lazily.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until ``df`` has no column of that name in any case."""
