@@ -191,20 +191,30 @@ def _buckets(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links among ``sets`` (sorted, distinct values) that connect all linked ones, at most n - 1."""
+    """Links among ``sets`` (sorted, distinct values) that connect all linked ones, at most n - 1.
+
+    A set is compared only with those that no earlier link joins it to, so the work on a
+    group of near copies grows with their number, not with its square.
+    """
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
     distinct, values = np.unique(np.concatenate(sets), return_inverse=True)
     part = np.arange(len(sets))
     marked = np.zeros(len(distinct), dtype=np.int32)
     links = []
     for i in range(len(sets) - 1):
-        own = values[starts[i] : starts[i] + sizes[i]]
+        apart = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
+        if not len(apart):
+            continue
+        if len(apart) == len(sets) - i - 1:
+            others = values[starts[i + 1] :]
+        else:
+            others = np.concatenate([values[starts[j] : starts[j + 1]] for j in apart])
+        own = values[starts[i] : starts[i + 1]]
         marked[own] = 1
-        common = np.add.reduceat(marked[values[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
+        common = np.add.reduceat(marked[others], np.cumsum(sizes[apart]) - sizes[apart])
         marked[own] = 0
-        linked = 100 * common >= percent * (sizes[i] + sizes[i + 1 :] - common)
-        for j in np.flatnonzero(linked & (part[i + 1 :] != part[i])) + i + 1:
+        for j in apart[100 * common >= percent * (sizes[i] + sizes[apart] - common)]:
             if part[j] != part[i]:
                 links.append((i, int(j)))
                 part[part == part[j]] = part[i]

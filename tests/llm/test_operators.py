@@ -95,6 +95,33 @@ def test_blocks_of_a_large_bucket_lose_no_link(docs, monkeypatch):
     assert got == plain.near(PAIRS)
 
 
+def test_links_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(7)
+    for _ in range(60):
+        base = [rng.choice(400, 40, replace=False) for _ in range(4)]
+        sets = [np.unique(np.where(rng.random(40) < 0.1, rng.integers(0, 400, 40), base[i % 4])).astype(np.uint64) for i in range(25)]
+        part = list(range(25))
+        for i in range(25):
+            for j in range(i):
+                common = len(np.intersect1d(sets[i], sets[j]))
+                if 4 * common >= 3 * (len(sets[i]) + len(sets[j]) - common):
+                    part = [part[i] if x == part[j] else x for x in part]
+        found = list(range(25))
+        links = near_dedup.spanning_links(sets, 75)
+        for i, j in links:
+            found = [found[i] if x == found[j] else x for x in found]
+        groups = lambda p: {frozenset(k for k in range(25) if p[k] == x) for x in p}
+        assert groups(found) == groups(part) and len(links) == 25 - len(set(part))
+
+
+def test_near_copies_take_time_in_line_with_their_number():
+    """6,000 sets that differ in one value: 18 million pairs, but one round of comparisons joins them."""
+    sets = [np.append(np.arange(2_000), 5_000 + i).astype(np.uint64) for i in range(6_000)]
+    started = time.monotonic()
+    assert len(near_dedup.spanning_links(sets, 75)) == 5_999
+    assert time.monotonic() - started < 20
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert dict(connected_components(links).collect()) == {i: 0 for i in range(41)} | {100: 100, 101: 100}
