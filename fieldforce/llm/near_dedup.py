@@ -193,8 +193,8 @@ def _buckets(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links among ``sets`` (sorted, distinct values) that connect all linked ones, at most n - 1.
 
-    A set is compared only with those that no earlier link joins it to, so the work on a
-    group of near copies grows with their number, not with its square.
+    Once links join a set to half of the later ones, it is compared with the others only, so
+    the work on a group of near copies grows with their number, not with its square.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -206,8 +206,8 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
         apart = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
         if not len(apart):
             continue
-        if len(apart) == len(sets) - i - 1:
-            others = values[starts[i + 1] :]
+        if 2 * len(apart) > len(sets) - i - 1:
+            apart, others = np.arange(i + 1, len(sets)), values[starts[i + 1] :]
         else:
             others = np.concatenate([values[starts[j] : starts[j + 1]] for j in apart])
         own = values[starts[i] : starts[i + 1]]
