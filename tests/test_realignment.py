@@ -3,11 +3,13 @@
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
+from pathlib import Path
 
 import pytest
 
 from fieldforce.operators.sequences import visit_sequences
 from fieldforce.plans import jobs
+from fieldforce.session import checkpoint_dir
 from fieldforce.sources.feeds import load_feeds
 from tests.conftest import data_root
 from tests.helpers import call, frame, rx
@@ -134,3 +136,15 @@ def test_sequences_need_later_days_before_the_first_month(spark):
     current = frame(spark, "prescriptions", [rx("H1", "P1", "2025-03", 4), rx("H1", "P1", "2025-01", 0), rx("H2", "P1", "2025-03", 4)])
     got = {tuple(r) for r in visit_sequences(frame(spark, "calls", calls), current, products).collect()}
     assert got == {("Cardiozen", "Cardiozen", "Cardiozen", None, 1, 1.0), ("Cardiozen", "Neurolux", "Cardiozen", None, 1, 1.0)}
+
+
+def test_rare_sequences_are_left_out_but_count_for_the_lift(spark):
+    """Made-up starts: one of two with Cardiozen and one of fifty with Neurolux follow the same two visits."""
+    products = frame(spark, "products", [("P1", "Cardiozen", "Cardiology", 10), ("P2", "Neurolux", "Neurology", 10)])
+    calls = [call(f"C{h}{d}", h, day=date(2025, 1, d), product=f"P{d}") for h in ("H0", "N0") for d in (1, 2)]
+    sold = [rx(f"H{i}", "P1", "2025-03", 4) for i in range(2)] + [rx(f"N{i}", "P2", "2025-03", 4) for i in range(50)]
+    got = visit_sequences(frame(spark, "calls", calls), frame(spark, "prescriptions", sold), products, min_pct=3).collect()
+    assert [tuple(r) for r in got] == [("Cardiozen", "Cardiozen", "Neurolux", None, 1, pytest.approx((1 / 2) / (2 / 52)))]
+    folders = Path(checkpoint_dir(spark).removeprefix("file:")).glob("fieldforce-frequent-presentations-*")
+    newest = max(folders, key=lambda f: f.stat().st_mtime_ns)
+    assert {r.product_name for r in spark.read.parquet(str(newest)).collect()} == {"Cardiozen"}
