@@ -15,20 +15,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fieldforce.llm.byte_pairs import BytePairs, ByWord
+from fieldforce.llm.byte_pairs import BytePairs, ByWord, ranked_tokens
 from fieldforce.llm.shipped import ship
 from fieldforce.llm.word_arrays import slices
 
 
 class Encoder:
-    """Encodes texts to token ids, as packed 32-bit integers, and back."""
+    """Encodes texts to token ids, as packed 32-bit integers."""
 
     def __init__(self, pairs: BytePairs) -> None:
         self.pairs = pairs
         self.lengths = list(map(len, pairs.tokens))
         self.reach = max(self.lengths)
         self.shorter = [self._shorter(token) for token in pairs.tokens]
-        self.encode = ByWord(lambda piece: self._packed(piece.encode()), b"".join)
+        self.encode = ByWord(lambda piece: self._packed(piece.encode()), b"".join, limit=150_000)
 
     def _shorter(self, token: bytes) -> int:
         """The longest other token that ``token`` begins with, or -1."""
@@ -59,10 +59,6 @@ class Encoder:
                 at, token = at - lengths[last], shorter[last]
         return ids
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.pairs.tokens.__getitem__, ids.tolist()))
-
 
 def _encoder(content: bytes) -> Encoder:
     return Encoder(BytePairs.from_ranks(content))
@@ -91,16 +87,16 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded(doc_id, ids)`` with ``decoded``: the bytes that the ids stand for (null: none)."""
-    encoder_of_task = ship(encoded.sparkSession, vocabulary, _encoder)
+    tokens_of_task = ship(encoded.sparkSession, vocabulary, ranked_tokens)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of_task()
+        token = tokens_of_task().__getitem__
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids, lengths = part.column("ids").flatten().to_numpy(), part.column("ids").value_lengths().fill_null(0).to_numpy()
                 ends = np.cumsum(lengths)
-                texts = [encoder.decode(ids[end - n : end]) for end, n in zip(ends, lengths, strict=True)]
+                texts = [b"".join(map(token, ids[end - n : end].tolist())) for end, n in zip(ends, lengths, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("ids"), pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"]
                 )

@@ -20,6 +20,12 @@ import regex
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
+def ranked_tokens(content: bytes) -> list[bytes]:
+    """The tokens of a rank file by number."""
+    ranks = {int(n): base64.b64decode(token) for token, n in map(bytes.split, content.splitlines())}
+    return [ranks[i] for i in range(len(ranks))]
+
+
 class BytePairs:
     """A vocabulary whose token numbers are also the order of the merges, bytes first."""
 
@@ -37,8 +43,7 @@ class BytePairs:
     @classmethod
     def from_ranks(cls, content: bytes) -> BytePairs:
         """From a rank file: a line for each token, its bytes in base64 and its number."""
-        ranks = {int(n): base64.b64decode(token) for token, n in map(bytes.split, content.splitlines())}
-        return cls([ranks[i] for i in range(len(ranks))])
+        return cls(ranked_tokens(content))
 
     @classmethod
     def from_merges(cls, content: bytes) -> BytePairs:
@@ -135,14 +140,15 @@ class ByWord:
 
     ``PIECES`` never matches across a space that stands between two other characters, so
     text between such spaces can be looked up as a whole. ``combine`` makes one value of
-    several. Texts with white space beside a space are split into pieces outright.
+    several. Texts with white space beside a space are split into pieces outright. ``limit``
+    bounds the values kept of each kind.
     """
 
-    def __init__(self, of_piece: Callable[[str], Any], combine: Callable[[Iterable], Any]) -> None:
+    def __init__(self, of_piece: Callable[[str], Any], combine: Callable[[Iterable], Any], limit: int = 300_000) -> None:
         self.combine = combine
-        self.piece = Cached(of_piece)
-        self.first = Cached(lambda word: self._word(word, word))
-        self.later = Cached(lambda word: self._word(word, " " + word))
+        self.piece = Cached(of_piece, limit)
+        self.first = Cached(lambda word: self._word(word, word), limit)
+        self.later = Cached(lambda word: self._word(word, " " + word), limit)
 
     def _word(self, word: str, text: str) -> Any:
         if not word or word[0].isspace() or word[-1].isspace():
