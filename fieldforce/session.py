@@ -18,6 +18,12 @@ def _context(spark: SparkSession):
         return None
 
 
+def tasks_at_once(spark: SparkSession) -> int | None:
+    """How many tasks the cluster runs at once now; None under Spark Connect, which does not tell."""
+    context = _context(spark)
+    return None if context is None else context.defaultParallelism
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

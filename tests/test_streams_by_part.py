@@ -3,7 +3,14 @@
 from datetime import date, datetime
 
 from fieldforce.plans.upsert import merge_deliveries, read_keyed
-from fieldforce.streaming.jobs import stream_product_month_revenue, stream_unvisited_doctors, unvisited_doctors
+from fieldforce.streaming.jobs import (
+    MIN_STATE_PARTS,
+    PARTITIONS,
+    stream_call_counts,
+    stream_product_month_revenue,
+    stream_unvisited_doctors,
+    unvisited_doctors,
+)
 from fieldforce.streaming.keyed import parts_of_batch
 from tests.helpers import call, frame, rx
 
@@ -51,3 +58,18 @@ def test_alerts_come_without_another_call_and_are_withdrawn(spark, tmp_path):
     late = call("C6", "H1", day=date(2025, 4, 1), received=datetime(2025, 8, 1))
     assert after(late) == {("H1", date(2025, 4, 1), date(2025, 7, 1))}
     assert after(call("C7", "H1", day=date(2025, 5, 1))) == set()
+
+
+def test_state_has_no_more_parts_than_tasks_at_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    frame(spark, "calls", [call(f"C{i}", f"H{i % 7}") for i in range(50)]).write.parquet(landing)
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, "40")
+    try:
+        counts = stream_call_counts(spark, landing, str(tmp_path / "out"))
+        assert spark.conf.get(PARTITIONS) == "40"
+    finally:
+        spark.conf.set(PARTITIONS, before)
+    assert sum(r.call_count for r in counts.collect()) == 50
+    parts = [p for p in (tmp_path / "out/_checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTS)
