@@ -108,3 +108,29 @@ def test_quarters_come_from_stored_months(spark, tmp_path):
     stored = uptake.store_monthly_reach(frame(spark, "calls", calls), products, str(tmp_path / "reach"))
     got = {r.period: r.doctors_reached_approx for r in uptake.reach_by_period(stored).collect()}
     assert got == {"2025-01": 10, "2025-02": 20, "2025-05": 30, "2025-Q1": 20, "2025-Q2": 30, "2025": 30}
+
+
+def test_scores_stay_with_their_doctor_and_slices_change_nothing(spark):
+    own = spark.createDataFrame([(f"H{i}", f"P{(i * 7 + k * k) % 15:02d}") for i in range(40) for k in range(4)], "hcp_id string, product_name string").distinct()
+    shares = spark.createDataFrame(
+        [(f"P{a:02d}", f"P{b:02d}", (a * b % 11 + 1) / 12) for a in range(15) for b in range(15) if a != b],
+        "other string, product_name string, share double",
+    )
+    sums, mine = defaultdict(float), {tuple(r) for r in own.collect()}
+    by_other = defaultdict(list)
+    for r in shares.collect():
+        by_other[r.other].append(r)
+    for doctor_id, name in mine:
+        for r in by_other[name]:
+            if (doctor_id, r.product_name) not in mine:
+                sums[doctor_id, r.product_name] += r.share
+    want = set()
+    for h in {h for h, _ in mine}:
+        ranked = sorted((-round(s, 9), name) for (d, name), s in sums.items() if d == h)
+        want |= {(h, name) for _, name in ranked[:3]}
+    whole = uptake.best_scored(own, shares, 3)
+    assert {(r.hcp_id, r.product_name) for r in whole.collect()} == want
+    plan = whole.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # only the doctors are dealt out, not their scores
+    sliced = uptake._first(uptake.best_scored(own, shares, 3, shares_at_once=50), 3)
+    assert {(r.hcp_id, r.product_name) for r in sliced.collect()} == want
