@@ -93,10 +93,14 @@ def latest(*keys: str) -> Merge:
 
 
 def _write(rows: DataFrame, path: str, column: str, number: int, part: Column | None) -> None:
-    """Replace the folders of ``column=number`` that ``rows`` has rows for."""
+    """Replace the folders of ``column=number`` that ``rows`` has rows for.
+
+    The rows of a part are brought together first, as else every task writes a file for every part.
+    """
     labels = {column: F.lit(number).cast("long")} | ({} if part is None else {PART_COLUMN: part})
+    labelled = rows.withColumns(labels)
     (
-        rows.withColumns(labels)
+        (labelled if part is None else labelled.hint("rebalance", F.col(PART_COLUMN)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*labels)

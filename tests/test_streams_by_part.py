@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from fieldforce.plans.upsert import merge_deliveries, read_keyed
 from fieldforce.streaming.jobs import (
     MIN_STATE_PARTS,
@@ -11,7 +13,7 @@ from fieldforce.streaming.jobs import (
     stream_unvisited_doctors,
     unvisited_doctors,
 )
-from fieldforce.streaming.keyed import parts_of_batch
+from fieldforce.streaming.keyed import parts_of_batch, write_batch_rows
 from tests.helpers import call, frame, rx
 
 
@@ -60,6 +62,13 @@ def test_alerts_come_without_another_call_and_are_withdrawn(spark, tmp_path):
     assert after(call("C7", "H1", day=date(2025, 5, 1))) == set()
 
 
+def test_a_batch_writes_few_files_for_a_part(spark, tmp_path):
+    rows = spark.range(1200, numPartitions=8).withColumn("month_no", F.col("id") % 12)
+    write_batch_rows(rows, 0, str(tmp_path / "table"), part=F.col("month_no").cast("int"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 1200
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == 12
+
+
 def test_state_has_no_more_parts_than_tasks_at_once(spark, tmp_path):
     landing = str(tmp_path / "landing")
     frame(spark, "calls", [call(f"C{i}", f"H{i % 7}") for i in range(50)]).write.parquet(landing)
