@@ -59,11 +59,12 @@ class PrefixCounter:
                     return chars
                 budget, chars = budget - 1, chars + len(self.special)
             for piece in PIECES.finditer(part):
-                counts = self.prefix_counts(piece[0].encode())
-                if counts[-1] > budget:
+                n_tokens = self.by_word.piece[piece[0]]
+                if n_tokens > budget:
+                    counts = self.prefix_counts(piece[0].encode())
                     ends = range(0 if piece[0][0] == "'" else len(piece[0]) - 1, 0, -1)
                     return chars + next((n for n in ends if counts[len(piece[0][:n].encode())] <= budget), 0)
-                budget, chars = budget - counts[-1], chars + len(piece[0])
+                budget, chars = budget - n_tokens, chars + len(piece[0])
         return chars
 
 

@@ -198,6 +198,17 @@ def test_token_counts(docs):
         assert count(text[: r.fitting_chars]) <= 20
 
 
+def test_a_budget_uses_the_counts_of_known_pieces():
+    with open(vocabulary_file("byte_bpe_50k.json"), "rb") as file:
+        counter = token_counts.PrefixCounter(BytePairs.from_merges(file.read()))
+    worked_out = []
+    plain_counts = counter.prefix_counts
+    counter.prefix_counts = lambda piece: worked_out.append(piece) or plain_counts(piece)
+    text = "one two " * 500
+    assert text[: counter.fitting_chars(text, 301)].split() == ["one", "two"] * 150 + ["one"]
+    assert len(worked_out) <= 4  # "one", " one", " two" and the piece that goes beyond the budget
+
+
 def test_byte_bpe(docs):
     import tiktoken
 
