@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldforce.session import dealt_by
+
 PRESCRIPTION_KEY = ("hcp_id", "product_id", "month")
 
 
@@ -20,11 +22,11 @@ def current_prescriptions(prescriptions: DataFrame) -> DataFrame:
     a late-arriving older delivery never wins; re-sent copies (equal in key and
     ``received_at``) collapse. A null count of the latest delivery stays null.
 
-    ``max_by`` is a plain hash aggregate, so copies and restatements are merged on the
-    map side before the one shuffle on the full key, which spreads a hot doctor or
-    product over many tasks.
+    The rows are dealt out by doctor first: few of them are copies or restatements, so
+    merging before the shuffle would hold nearly every row in memory for nothing. What is
+    summed per doctor afterwards needs no further shuffle.
     """
-    return prescriptions.groupBy(*PRESCRIPTION_KEY).agg(
+    return dealt_by(prescriptions, "hcp_id").groupBy(*PRESCRIPTION_KEY).agg(
         F.max_by("rx_count", "received_at").alias("rx_count"),
         F.max("received_at").alias("received_at"),
     )

@@ -24,6 +24,15 @@ def tasks_at_once(spark: SparkSession) -> int | None:
     return None if context is None else context.defaultParallelism
 
 
+def dealt_by(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out by ``columns`` over as many parts as ``spark.sql.shuffle.partitions`` says.
+
+    For steps that keep a large table of groups in memory. Left to itself, Spark joins parts
+    by their compressed size, and a task's groups can take thirty times as much memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldforce.operators.call_plan import calls_per_hcp
+from fieldforce.operators.products import lapsed_prescribers, prescribed
 from fieldforce.plans import jobs, publish
 from fieldforce.plans.commercial import CommercialAnalysis
 from fieldforce.plans.upsert import merge_deliveries, read_keyed
 from fieldforce.sources.feeds import load_feeds
 from fieldforce.streaming import jobs as streaming
 from tests.conftest import data_root
-from tests.helpers import call, frame, rx
+from tests.helpers import call, doctor, feeds, frame, rx
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,27 @@ def test_catalogue_is_broadcast(spark, folder, capsys):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def _shuffles(df) -> int:
+    """Shuffles by key in the plan."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def _few_prescriptions(spark):
+    # Made-up deliveries: one restated, one sent twice, one of an unknown doctor.
+    rows = [rx("H1", "P1", "2025-01", 5), rx("H1", "P1", "2025-01", 7, days_late=3), rx("H1", "P2", "2025-02", 2),
+            rx("H2", "P1", "2025-11", 4), rx("H2", "P2", "2025-01", 1), rx("H2", "P2", "2025-01", 1), rx("H9", "P1", "2025-01", 8)]
+    few = feeds(spark, hcps=[doctor("H1"), doctor("H2")], prescriptions=rows,
+                products=[("P1", "Avo", "Heart", 10), ("P2", "Bex", "Heart", 3)])
+    return replace(few, hcps=F.broadcast(few.hcps), products=F.broadcast(few.products))
+
+
+def test_lapsed_prescribers_deal_out_the_facts_once(spark):
+    few = _few_prescriptions(spark)
+    lapsed = lapsed_prescribers(prescribed(CommercialAnalysis(few).current, few.hcps, few.products))
+    assert {tuple(r) for r in lapsed.collect()} == {("H1", "Avo", 70), ("H1", "Bex", 6), ("H2", "Bex", 3)}
+    assert _shuffles(lapsed.select("*")) == 1
+
+
 def test_publish_rerun_replaces_tables(spark, folder, tmp_path):
     analysis = CommercialAnalysis(load_feeds(spark, folder))
     out = str(tmp_path / "results")
