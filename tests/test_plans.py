@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldforce.operators.call_plan import calls_per_hcp
 from fieldforce.operators.products import lapsed_prescribers, prescribed
+from fieldforce.operators.segmentation import hcp_monthly_revenue
 from fieldforce.plans import jobs, publish
 from fieldforce.plans.commercial import CommercialAnalysis
 from fieldforce.plans.upsert import merge_deliveries, read_keyed
@@ -71,6 +72,15 @@ def test_lapsed_prescribers_deal_out_the_facts_once(spark):
     assert _shuffles(lapsed.select("*")) == 1
 
 
+def test_monthly_revenue_deals_out_the_facts_once(spark):
+    few = _few_prescriptions(spark)
+    monthly = hcp_monthly_revenue(few.hcps, CommercialAnalysis(few).priced)
+    assert {tuple(r) for r in monthly.collect()} == {
+        ("H1", "2025-01", 7, 70), ("H1", "2025-02", 2, 6), ("H2", "2025-11", 4, 40), ("H2", "2025-01", 1, 3)
+    }
+    assert _shuffles(monthly.select("*")) == 1
+
+
 def test_publish_rerun_replaces_tables(spark, folder, tmp_path):
     analysis = CommercialAnalysis(load_feeds(spark, folder))
     out = str(tmp_path / "results")
