@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldforce.functions.columns import month_of, pct_half_up
 from fieldforce.operators.cleaning import current_prescriptions, distinct_call_ids
+from fieldforce.session import stored
 
 GROUP = ("product_name", "therapeutic_area")
 MARKETING_COLUMNS = (
@@ -328,9 +329,10 @@ def products_prescribed_together(rows: DataFrame) -> DataFrame:
     """Pairs of product names that the same doctors prescribe, from the rows of ``prescribed``.
 
     ``lift`` above 1 means that more doctors prescribe both than chance would give. A
-    doctor's pairs are bounded by the catalogue.
+    doctor's pairs are bounded by the catalogue. Who prescribes what is read four times, so
+    it is worked out once and stored.
     """
-    names = rows.select("hcp_id", "product_name").distinct()
+    names = stored(rows.select("hcp_id", "product_name").distinct(), "prescribed-names")
     doctors = names.groupBy("product_name").agg(F.count("*").alias("_doctors"))
     first = names.withColumnRenamed("product_name", "product_a")
     second = names.withColumnRenamed("product_name", "product_b")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldforce.operators.call_plan import calls_per_hcp
-from fieldforce.operators.products import lapsed_prescribers, prescribed
+from fieldforce.operators.products import lapsed_prescribers, prescribed, products_prescribed_together
 from fieldforce.operators.segmentation import hcp_monthly_revenue
 from fieldforce.plans import jobs, publish
 from fieldforce.plans.commercial import CommercialAnalysis
@@ -81,6 +81,13 @@ def test_monthly_revenue_deals_out_the_facts_once(spark):
     assert _shuffles(monthly.select("*")) == 1
 
 
+def test_prescribed_pairs_read_the_facts_once(spark):
+    few = _few_prescriptions(spark)
+    pairs = products_prescribed_together(prescribed(CommercialAnalysis(few).current, few.hcps, few.products))
+    assert [tuple(r) for r in pairs.collect()] == [("Avo", "Bex", 2, 2, 2, 1.0)]
+    assert "received_at" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_publish_rerun_replaces_tables(spark, folder, tmp_path):
     analysis = CommercialAnalysis(load_feeds(spark, folder))
     out = str(tmp_path / "results")
