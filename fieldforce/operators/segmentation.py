@@ -9,6 +9,7 @@ from fieldforce.functions.columns import label_for_tile, pct_half_up
 from fieldforce.operators.pricing import price_prescriptions, revenue_per_doctor
 from fieldforce.operators.ranking import equal_count_tiles, running_totals
 from fieldforce.rules import DEFAULT_TIERS, TierRules
+from fieldforce.session import stored
 
 HCP_COLUMNS = (
     "hcp_id",
@@ -74,8 +75,12 @@ def assign_tiers(doctors: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFr
 
 
 def segment_doctors(hcps: DataFrame, priced: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:
-    """Doctors with totals, ``tile`` and ``hcp_segment``: the one shared tiering."""
-    return assign_tiers(doctor_totals(hcps, priced), rules)
+    """Doctors with totals, ``tile`` and ``hcp_segment``: the one shared tiering.
+
+    The totals are stored first, as a distributed sort reads its input twice: once for the
+    bounds of its parts.
+    """
+    return assign_tiers(stored(doctor_totals(hcps, priced), "doctor-totals"), rules)
 
 
 def segmentation_view(tiers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from fieldforce.operators import segmentation
 from fieldforce.operators.call_plan import calls_per_hcp
 from fieldforce.operators.products import lapsed_prescribers, prescribed, products_prescribed_together
 from fieldforce.operators.segmentation import hcp_monthly_revenue
@@ -88,6 +89,14 @@ def test_prescribed_pairs_read_the_facts_once(spark):
     assert "received_at" not in pairs._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_tiering_sorts_stored_totals(spark, monkeypatch):
+    few = _few_prescriptions(spark)
+    given = []
+    monkeypatch.setattr(segmentation, "assign_tiers", lambda totals, rules: given.append(totals) or totals)
+    segmentation.segment_doctors(few.hcps, CommercialAnalysis(few).priced)
+    assert _shuffles(given[0]) == 0  # sorting reads its input twice
+
+
 def test_publish_rerun_replaces_tables(spark, folder, tmp_path):
     analysis = CommercialAnalysis(load_feeds(spark, folder))
     out = str(tmp_path / "results")
