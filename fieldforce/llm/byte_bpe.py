@@ -8,8 +8,8 @@ not tried again, so the time is linear in the piece.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +28,14 @@ class Encoder:
         self.lengths = list(map(len, pairs.tokens))
         self.reach = max(self.lengths)
         self.shorter = [self._shorter(token) for token in pairs.tokens]
-        self.encode = ByWord(lambda piece: self._packed(piece.encode()), b"".join, limit=150_000)
+        self.encode = ByWord(lambda piece: self._packed(piece.encode()), b"".join, limit=300_000)
 
     def _shorter(self, token: bytes) -> int:
         """The longest other token that ``token`` begins with, or -1."""
         return next((self.pairs.number[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.pairs.number), -1)
 
     def _packed(self, piece: bytes) -> bytes:
-        ids = self.encode_piece(piece)
-        return pack(f"<{len(ids)}i", *ids)
+        return array("i", self.encode_piece(piece)).tobytes()
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece of at least one byte."""
@@ -44,19 +43,22 @@ class Encoder:
         longest, letters, reach = self.pairs.automaton.iter_long, piece.decode("latin-1"), self.reach
         ids: list[int] = []
         dead: set[int] = set()
-        at, token = 0, next(longest(letters[:reach]))[1][0]
-        while at < len(piece):
-            while token >= 0 and (at + lengths[token] in dead or (ids and not fits[ids[-1]][token])):
+        at, size, token = 0, len(piece), next(longest(letters[:reach]))[1][0]
+        after = None  # what may follow the last token
+        while at < size:
+            while token >= 0 and ((after is not None and not after[token]) or (dead and at + lengths[token] in dead)):
                 token = shorter[token]
             if token >= 0:
                 ids.append(token)
+                after = fits[token]
                 at += lengths[token]
-                if at < len(piece):
+                if at < size:
                     token = next(longest(letters[at : at + reach]))[1][0]  # a search reads all it is given
             else:  # step back and try the next shorter token there
                 dead.add(at)
                 last = ids.pop()
                 at, token = at - lengths[last], shorter[last]
+                after = fits[ids[-1]] if ids else None
         return ids
 
 

@@ -153,7 +153,7 @@ class ByWord:
     def _word(self, word: str, text: str) -> Any:
         if not word or word[0].isspace() or word[-1].isspace():
             return None
-        return self.whole(text)
+        return self.piece[text] if word.isascii() and word.isalpha() else self.whole(text)
 
     def whole(self, text: str) -> Any:
         return self.combine(map(self.piece.__getitem__, PIECES.findall(text)))
@@ -161,4 +161,7 @@ class ByWord:
     def __call__(self, text: str) -> Any:
         words = text.split(" ")
         values = [self.first[words[0]], *map(self.later.__getitem__, words[1:])]
-        return self.whole(text) if None in values else self.combine(values)
+        try:
+            return self.combine(values)
+        except TypeError:  # a None among them, which neither joins nor adds up
+            return self.whole(text)
