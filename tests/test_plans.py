@@ -97,6 +97,13 @@ def test_tiering_sorts_stored_totals(spark, monkeypatch):
     assert _shuffles(given[0]) == 0  # sorting reads its input twice
 
 
+def test_keyed_table_is_merged_after_the_shuffle(spark, tmp_path):
+    # Made-up deliveries. Merging before the shuffle would hold nearly every row in memory.
+    merge_deliveries(spark, frame(spark, "prescriptions", [rx("H1", "P1", "2025-01", 5), rx("H2", "P1", "2025-02", 3)]), str(tmp_path / "t"))
+    plan = read_keyed(spark, str(tmp_path / "t"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
+
+
 def test_publish_rerun_replaces_tables(spark, folder, tmp_path):
     analysis = CommercialAnalysis(load_feeds(spark, folder))
     out = str(tmp_path / "results")
