@@ -9,6 +9,7 @@ from fieldforce.operators.call_plan import recommended_calls
 from fieldforce.operators.ranking import rank_within_groups, running_sum_within_groups
 from fieldforce.operators.territory import assign_reps
 from fieldforce.rules import DEFAULT_CALL_PLAN, CallPlanRules
+from fieldforce.session import stored
 
 
 def reallocate_visits(planned: DataFrame, alignment: DataFrame, rules: CallPlanRules = DEFAULT_CALL_PLAN) -> DataFrame:
@@ -86,6 +87,7 @@ def balance_territories(
     loads = staff.join(sizes, "territory").join(
         kept.groupBy(F.col("new_rep_id").alias("rep_id")).agg(F.sum("visits").alias("load")), "rep_id", "left"
     ).withColumn("load", F.coalesce("load", F.lit(0)))
+    loads = stored(loads, "rep-loads")  # one row per rep; each turn would else repeat all before it
     for visits in sorted(set(rules.per_tier), reverse=True):
         room = F.expr(f"(all_visits - load * rep_count) div (rep_count * {visits})")
         places = loads.where("load * rep_count <= all_visits").select(
@@ -99,6 +101,8 @@ def balance_territories(
         plan = plan.unionByName(placed.select(*columns))
         added = placed.groupBy(F.col("new_rep_id").alias("rep_id")).agg(F.sum("visits").alias("added"))
         loads = loads.join(added, "rep_id", "left").withColumn("load", F.col("load") + F.coalesce("added", F.lit(0))).drop("added")
+        if visits != min(rules.per_tier):
+            loads = stored(loads, "rep-loads")
 
     elsewhere = doctors.join(sizes.select("territory"), "territory", "left_anti")
     any_rep = assign_reps(elsewhere, reps).select("hcp_id", F.col("rep_id").alias("new_rep_id"))

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from fieldforce.operators import realignment
 from fieldforce.operators.sequences import visit_sequences
 from fieldforce.plans import jobs
-from fieldforce.session import checkpoint_dir
+from fieldforce.session import checkpoint_dir, stored
 from fieldforce.sources.feeds import load_feeds
 from tests.conftest import data_root
 from tests.helpers import call, frame, rx
@@ -51,6 +52,17 @@ def test_surplus_visits_move_to_the_doctors_who_lack_most(spark, folder):
     assert want and {r.hcp_id: tuple(r)[1:] for r in got} == want and len(got) == len(want)
 
 
+def test_each_turn_starts_from_stored_loads(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(realignment, "stored", lambda df, purpose: kept.append(stored(df, purpose)) or kept[-1])
+    tiers = spark.createDataFrame([(f"H{i}", "North", 1) for i in range(4)], "hcp_id string, territory string, tile int")
+    alignment = spark.createDataFrame([(f"H{i}", "R1") for i in range(4)], "hcp_id string, rep_id string")
+    reps = frame(spark, "reps", [("R1", "Ann", "North", 1.0, 1), ("R2", "Bo", "North", 1.0, 1)])
+    plan = realignment.balance_territories(tiers, alignment, reps).collect()
+    assert Counter(r.new_rep_id for r in plan) == {"R1": 2, "R2": 2}
+    assert [len(loads.collect()) for loads in kept] == [2, 2, 2]  # one for each of the three visit targets
+
+
 def test_territories_are_level_and_few_doctors_move(spark, folder):
     feeds = load_feeds(spark, folder)
     home = {r.hcp_id: r.territory for r in feeds.hcps.collect()}
