@@ -28,7 +28,7 @@ class Encoder:
         self.lengths = list(map(len, pairs.tokens))
         self.reach = max(self.lengths)
         self.shorter = [self._shorter(token) for token in pairs.tokens]
-        self.encode = ByWord(lambda piece: self._packed(piece.encode()), b"".join, limit=300_000)
+        self.encode = ByWord(lambda piece: self._packed(piece.encode()), b"".join, limit=450_000)
 
     def _shorter(self, token: bytes) -> int:
         """The longest other token that ``token`` begins with, or -1."""
